@@ -134,3 +134,75 @@ def sector_age_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
         "sector_id", bands.alias("bands"), persons.alias("band_persons"), "population",
         diff.alias("difference"), ((bands == 10) & (diff == 0)).alias("complete"),
     )
+
+
+# DuckDB statements of the census indicators (brute-force distance to every
+# valid site, so they do not depend on the grid join).
+_SECTOR_PAIRS_SQL = """
+sites AS (SELECT area_id, latitude AS clat, longitude AS clng, radius FROM study_areas
+          WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND radius > 0),
+sec AS (SELECT DISTINCT * FROM sectors),
+pairs AS (SELECT sites.area_id, sec.* FROM sec CROSS JOIN sites
+          WHERE NOT isnan(sec.latitude) AND NOT isnan(sec.longitude)
+            AND sec.latitude BETWEEN -90 AND 90 AND sec.longitude BETWEEN -180 AND 180
+            AND 2 * 6371008.8 * asin(sqrt(least(1, pow(sin(radians(sites.clat - sec.latitude) / 2), 2)
+                + cos(radians(sec.latitude)) * cos(radians(sites.clat))
+                * pow(sin(radians(sites.clng - sec.longitude) / 2), 2)))) <= sites.radius)"""
+
+POPULATION_TOTAL_SQL = f"""
+WITH {_SECTOR_PAIRS_SQL}
+SELECT a.area_id, CAST(count(p.sector_id) AS BIGINT) AS sectors,
+       CAST(coalesce(sum(p.population), 0) AS BIGINT) AS population,
+       CAST(coalesce(sum(p.households), 0) AS BIGINT) AS households
+FROM study_areas a LEFT JOIN pairs p USING (area_id) GROUP BY a.area_id
+"""
+
+POPULATION_DENSITY_SQL = f"""
+WITH {_SECTOR_PAIRS_SQL}
+SELECT a.area_id, coalesce(sum(p.area_m2), 0) / 1e6 AS land_km2,
+       CASE WHEN coalesce(sum(p.area_m2), 0) > 0 THEN sum(p.population) / (sum(p.area_m2) / 1e6) END AS density
+FROM study_areas a LEFT JOIN pairs p USING (area_id) GROUP BY a.area_id
+"""
+
+INCOME_INDICATORS_SQL = f"""
+WITH {_SECTOR_PAIRS_SQL}, r AS (SELECT * FROM pairs WHERE income_total IS NOT NULL)
+SELECT a.area_id, CAST(count(r.sector_id) AS BIGINT) AS reporting_sectors,
+       CAST(coalesce(sum(r.income_total), 0) AS DECIMAL(28,2)) AS income_total,
+       CASE WHEN sum(r.population) <> 0 THEN CAST(sum(r.income_total) AS DOUBLE) / sum(r.population) END AS per_person,
+       CASE WHEN sum(r.households) <> 0
+            THEN CAST(sum(CASE WHEN r.households IS NOT NULL THEN r.income_total END) AS DOUBLE) / sum(r.households) END
+            AS per_household
+FROM study_areas a LEFT JOIN r USING (area_id) GROUP BY a.area_id
+"""
+
+AGE_DISTRIBUTION_SQL = f"""
+WITH {_SECTOR_PAIRS_SQL},
+ages AS (SELECT DISTINCT * FROM sector_ages WHERE persons IS NOT NULL),
+b AS (SELECT p.area_id, g.age_from, sum(g.persons) AS persons FROM pairs p JOIN ages g USING (sector_id)
+      GROUP BY 1, 2)
+SELECT area_id, age_from, CAST(persons AS BIGINT) AS persons,
+       CASE WHEN sum(persons) OVER (PARTITION BY area_id) <> 0
+            THEN persons / sum(persons) OVER (PARTITION BY area_id) END AS share
+FROM b
+"""
+
+ZONE_WEIGHTS_SQL = f"""
+WITH {_SECTOR_PAIRS_SQL},
+z AS (SELECT zone_id, sum(population) AS zone_population FROM sec GROUP BY 1),
+i AS (SELECT area_id, zone_id, sum(population) AS inside_population FROM pairs GROUP BY 1, 2)
+SELECT i.area_id, i.zone_id, CAST(inside_population AS BIGINT) AS inside_population,
+       CAST(zone_population AS BIGINT) AS zone_population,
+       CASE WHEN zone_population <> 0 THEN inside_population / zone_population END AS weight
+FROM i JOIN z USING (zone_id)
+"""
+
+SECTOR_AGE_CONSISTENCY_SQL = """
+WITH sec AS (SELECT sector_id, max(population) AS population FROM (SELECT DISTINCT * FROM sectors) GROUP BY 1),
+ages AS (SELECT sector_id, count(DISTINCT age_from) AS bands, sum(persons) AS band_persons
+         FROM (SELECT DISTINCT * FROM sector_ages) GROUP BY 1)
+SELECT s.sector_id, CAST(coalesce(bands, 0) AS BIGINT) AS bands,
+       CAST(coalesce(band_persons, 0) AS BIGINT) AS band_persons, s.population,
+       CAST(s.population - coalesce(band_persons, 0) AS BIGINT) AS difference,
+       coalesce(bands, 0) = 10 AND s.population - coalesce(band_persons, 0) = 0 AS complete
+FROM sec s LEFT JOIN ages USING (sector_id)
+"""

@@ -136,3 +136,71 @@ def vehicles_per_capita(spark: SparkSession, base_dir: str) -> DataFrame:
         "area_id", "vehicles", "population",
         F.try_divide(F.col("vehicles"), F.when(F.col("population") != 0, F.col("population").cast("double"))).alias("per_capita"),
     )
+
+
+# DuckDB statements of the fleet estimates over tables registered under their names.
+_WEIGHTS_SQL = """
+sites AS (SELECT area_id, latitude AS clat, longitude AS clng, radius FROM study_areas
+          WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND radius > 0),
+sec AS (SELECT DISTINCT * FROM sectors),
+pairs AS (SELECT sites.area_id, sec.* FROM sec CROSS JOIN sites
+          WHERE NOT isnan(sec.latitude) AND NOT isnan(sec.longitude)
+            AND 2 * 6371008.8 * asin(sqrt(least(1, pow(sin(radians(sites.clat - sec.latitude) / 2), 2)
+                + cos(radians(sec.latitude)) * cos(radians(sites.clat))
+                * pow(sin(radians(sites.clng - sec.longitude) / 2), 2)))) <= sites.radius),
+z AS (SELECT zone_id, sum(population) AS zpop FROM sec GROUP BY 1),
+w AS (SELECT p.area_id, p.zone_id, sum(p.population) / any_value(z.zpop) AS w
+      FROM pairs p JOIN z USING (zone_id) WHERE z.zpop <> 0 GROUP BY 1, 2)"""
+
+_TYPE_SQL = ("CASE WHEN trim(regexp_replace(vehicle_type, '\\s+', ' ', 'g')) = '' OR vehicle_type IS NULL "
+             "THEN 'unknown' ELSE lower(trim(regexp_replace(vehicle_type, '\\s+', ' ', 'g'))) END")
+
+CLEAN_FLEET_SQL = f"""
+SELECT zone_id, {_TYPE_SQL} AS vehicle_type,
+       CASE WHEN model_year BETWEEN 1900 AND 2026 THEN model_year END AS model_year,
+       CAST(sum(vehicles) AS BIGINT) AS vehicles
+FROM fleet GROUP BY 1, 2, 3
+"""
+
+FLEET_SIZE_SQL = f"""
+WITH {_WEIGHTS_SQL},
+zv AS (SELECT zone_id, sum(vehicles) AS v FROM fleet GROUP BY 1),
+e AS (SELECT w.area_id, sum(zv.v * w.w) AS vehicles FROM w JOIN zv USING (zone_id) GROUP BY 1)
+SELECT a.area_id, coalesce(e.vehicles, 0) AS vehicles,
+       CASE WHEN a.latitude BETWEEN -90 AND 90 AND a.longitude BETWEEN -180 AND 180 AND a.radius > 0
+            THEN coalesce(e.vehicles, 0) / (pi() * a.radius * a.radius / 1e6) END AS vehicles_per_km2
+FROM study_areas a LEFT JOIN e USING (area_id)
+"""
+
+VEHICLE_AGE_SQL = f"""
+WITH {_WEIGHTS_SQL},
+k AS (SELECT zone_id, vehicles, greatest(2026 - model_year, 0) AS age FROM fleet
+      WHERE model_year BETWEEN 1900 AND 2026),
+e AS (SELECT w.area_id, sum(k.vehicles * w.w) AS wv, sum(k.vehicles * k.age * w.w) AS wva,
+             sum(CASE WHEN k.age >= 10 THEN k.vehicles * w.w ELSE 0 END) AS wvo
+      FROM w JOIN k USING (zone_id) GROUP BY 1)
+SELECT a.area_id, CASE WHEN wv <> 0 THEN wva / wv END AS mean_age, CASE WHEN wv <> 0 THEN wvo / wv END AS old_share
+FROM study_areas a LEFT JOIN e USING (area_id)
+"""
+
+FLEET_COMPOSITION_SQL = f"""
+WITH {_WEIGHTS_SQL},
+t AS (SELECT zone_id, {_TYPE_SQL} AS vehicle_type, sum(vehicles) AS v FROM fleet GROUP BY 1, 2),
+e AS (SELECT w.area_id, t.vehicle_type, sum(t.v * w.w) AS vehicles FROM w JOIN t USING (zone_id) GROUP BY 1, 2)
+SELECT area_id, vehicle_type, vehicles,
+       CASE WHEN sum(vehicles) OVER (PARTITION BY area_id) <> 0
+            THEN vehicles / sum(vehicles) OVER (PARTITION BY area_id) END AS share
+FROM e
+"""
+
+FLEET_MODEL_YEAR_PROFILE_SQL = """
+WITH y AS (SELECT zone_id, model_year, CAST(sum(vehicles) AS BIGINT) AS vehicles FROM fleet
+           WHERE model_year BETWEEN 1900 AND 2026 GROUP BY 1, 2)
+SELECT zone_id, model_year, vehicles,
+       CASE WHEN sum(vehicles) OVER (PARTITION BY zone_id) <> 0
+            THEN vehicles / sum(vehicles) OVER (PARTITION BY zone_id) END AS share,
+       CASE WHEN sum(vehicles) OVER (PARTITION BY zone_id) <> 0
+            THEN sum(vehicles) OVER (PARTITION BY zone_id ORDER BY model_year DESC)
+                 / sum(vehicles) OVER (PARTITION BY zone_id) END AS cumulative_share
+FROM y
+"""

@@ -402,3 +402,59 @@ def compact_response_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Inputs(spark, base_dir)
     return compact_pages(t.response_pages, counts=True).select(
         *PAGE_KEY, "body", "fetched_at", "copies", "fetches")
+
+
+# DuckDB statement of the replayed collector tables: page compaction, a
+# recursive walk of next-page tokens, strict typed field access and
+# first-hit-wins per (area_id, place_id). ``{dataset}`` and ``{tag}`` select the table.
+_COLLECT_SQL = """
+WITH RECURSIVE
+pg AS (SELECT area_id, dataset, search_ord, request_token, body, fetched_at FROM response_pages
+       WHERE dataset = '{dataset}'
+       QUALIFY row_number() OVER (PARTITION BY area_id, dataset, search_ord, request_token
+                                  ORDER BY fetched_at DESC, body DESC NULLS LAST) = 1),
+t AS (SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS j FROM pg),
+tk AS (SELECT *, CASE WHEN json_type(j, '$.next_page_token') = 'VARCHAR'
+                      THEN nullif(json_extract_string(j, '$.next_page_token'), '') END AS nxt FROM t),
+chain(area_id, dataset, search_ord, request_token, nxt, page_number, visited) AS (
+  SELECT area_id, dataset, search_ord, request_token, nxt, 1, [''] FROM tk WHERE request_token IS NULL
+  UNION ALL
+  SELECT tk.area_id, tk.dataset, tk.search_ord, tk.request_token, tk.nxt, c.page_number + 1,
+         list_append(c.visited, tk.request_token)
+  FROM chain c JOIN tk ON tk.area_id = c.area_id AND tk.dataset = c.dataset AND tk.search_ord = c.search_ord
+                       AND tk.request_token = c.nxt
+  WHERE NOT list_contains(c.visited, tk.request_token)),
+pages AS (SELECT c.area_id, c.dataset, c.search_ord, c.page_number, tk.j FROM chain c JOIN tk
+          ON tk.area_id = c.area_id AND tk.dataset = c.dataset AND tk.search_ord = c.search_ord
+          AND tk.request_token IS NOT DISTINCT FROM c.request_token),
+idx AS (SELECT *, unnest(range(CASE WHEN json_type(j, '$.results') = 'ARRAY'
+                                    THEN CAST(json_array_length(j, '$.results') AS BIGINT) ELSE 0 END)) AS pos FROM pages),
+el AS (SELECT area_id, dataset, search_ord, page_number, pos,
+              json_extract(j, '$.results[' || pos || ']') AS e FROM idx),
+hits AS (SELECT area_id, search_ord, page_number, pos,
+  CASE WHEN json_type(e, '$.place_id') = 'VARCHAR' THEN json_extract_string(e, '$.place_id') END AS place_id,
+  CASE WHEN json_type(e, '$.name') = 'VARCHAR' THEN json_extract_string(e, '$.name') END AS name,
+  CASE WHEN json_type(e, '$.vicinity') = 'VARCHAR' THEN json_extract_string(e, '$.vicinity') END AS address,
+  CASE WHEN json_type(e, '$.rating') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract(e, '$.rating') AS DOUBLE) END AS rating,
+  CASE WHEN json_type(e, '$.user_ratings_total') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        AND CAST(json_extract(e, '$.user_ratings_total') AS DOUBLE)
+            = floor(CAST(json_extract(e, '$.user_ratings_total') AS DOUBLE))
+       THEN CAST(CAST(json_extract(e, '$.user_ratings_total') AS DOUBLE) AS BIGINT) END AS user_ratings_total,
+  CASE WHEN json_type(e, '$.business_status') = 'VARCHAR'
+       THEN json_extract_string(e, '$.business_status') END AS business_status,
+  CASE WHEN json_type(e, '$.geometry.location.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract(e, '$.geometry.location.lat') AS DOUBLE) END AS latitude,
+  CASE WHEN json_type(e, '$.geometry.location.lng') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract(e, '$.geometry.location.lng') AS DOUBLE) END AS longitude
+  FROM el WHERE json_type(e) <> 'NULL'),
+firsts AS (SELECT * FROM hits QUALIFY row_number() OVER (PARTITION BY area_id, place_id
+                                                          ORDER BY search_ord, page_number, pos) = 1)
+SELECT f.area_id, s.{tag_col} AS {tag}, f.place_id, f.name, f.address, f.rating, f.user_ratings_total,
+       f.business_status, f.latitude, f.longitude
+FROM firsts f LEFT JOIN (SELECT DISTINCT dataset, search_ord, keyword, place_type FROM searches
+                         WHERE dataset = '{dataset}') s USING (search_ord)
+"""
+
+COLLECT_COMPETITORS_SQL = _COLLECT_SQL.format(dataset="competitors", tag_col="keyword", tag="keyword_used")
+COLLECT_WORKSHOPS_SQL = _COLLECT_SQL.format(dataset="workshops", tag_col="place_type", tag="business_type")

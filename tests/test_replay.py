@@ -120,3 +120,13 @@ def test_empty_token_is_present_but_ends_chain(spark):
     pages = pages_df(spark, [(0, None, body([place("A")], token="")), (0, "", body([place("B")]))])
     reached = r.reachable_pages(pages).collect()
     assert len(reached) == 1 and reached[0].next_page_token == ""
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("job,sql", [(r.collect_competitors, r.COLLECT_COMPETITORS_SQL),
+                                     (r.collect_workshops, r.COLLECT_WORKSHOPS_SQL)],
+                         ids=["competitors", "workshops"])
+def test_collect_matches_oracle(spark, request, which, job, sql):
+    from conftest import assert_same_rows, duck
+    base = request.getfixturevalue(which)
+    assert_same_rows(job(spark, base), duck(base, sql))

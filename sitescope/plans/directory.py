@@ -16,6 +16,8 @@ from sitescope.functions.geo import haversine_m, valid_point, valid_site
 from sitescope.functions.text import name_contains
 from sitescope.operators.dedup import latest_per_key
 from sitescope.operators.radius_join import within_radius
+from sitescope.session import cut_lineage, fresh_output_dir
+from sitescope.sources.raw_csv import write_csv
 from sitescope.sources.tables import Inputs
 
 PLACE_COLUMNS = [
@@ -128,14 +130,25 @@ def reference_area(spark: SparkSession, base_dir: str, dataset: str, tag: str, t
     return inside.select(F.col("tag").alias(tag_name), *PLACE_COLUMNS)
 
 
-def reference_area_competitors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Auto-parts competitors within 2,500 m of the collectors' fixed study centre."""
-    return reference_area(spark, base_dir, "competitors", "keyword", "keyword_used")
+def save_and_report(rows: DataFrame, out_dir: str, title: str, preview: int = 5) -> DataFrame:
+    """Save ``rows`` as CSV with a header (replacing earlier output) and print the count and a preview."""
+    rows = cut_lineage(rows)
+    write_csv(rows, out_dir)
+    print(f"{title}: {rows.count()} rows saved to {out_dir}")
+    rows.show(preview, truncate=40)
+    return rows
 
 
-def reference_area_workshops(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Car-repair workshops within 2,500 m of the collectors' fixed study centre."""
-    return reference_area(spark, base_dir, "workshops", "place_type", "business_type")
+def reference_area_competitors(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Auto-parts competitors within 2,500 m of the collectors' fixed study centre, saved as CSV."""
+    rows = reference_area(spark, base_dir, "competitors", "keyword", "keyword_used")
+    return save_and_report(rows, out_dir or fresh_output_dir(spark, "reference_competitors"), "competitors")
+
+
+def reference_area_workshops(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Car-repair workshops within 2,500 m of the collectors' fixed study centre, saved as CSV."""
+    rows = reference_area(spark, base_dir, "workshops", "place_type", "business_type")
+    return save_and_report(rows, out_dir or fresh_output_dir(spark, "reference_workshops"), "workshops")
 
 
 def within_radius_places(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ OLD_FROM = 10
 def vehicle_type(c: str | Column = "vehicle_type") -> Column:
     """Trimmed, lower-cased vehicle type; NULL or empty as 'unknown'."""
     col = F.col(c) if isinstance(c, str) else c
-    t = F.lower(F.trim(F.regexp_replace(col, r"(?U)\s+", " ")))
+    t = F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
     return F.when(t.isNull() | (t == ""), F.lit("unknown")).otherwise(t)
 
 
@@ -152,8 +152,8 @@ z AS (SELECT zone_id, sum(population) AS zpop FROM sec GROUP BY 1),
 w AS (SELECT p.area_id, p.zone_id, sum(p.population) / any_value(z.zpop) AS w
       FROM pairs p JOIN z USING (zone_id) WHERE z.zpop <> 0 GROUP BY 1, 2)"""
 
-_TYPE_SQL = ("CASE WHEN trim(regexp_replace(vehicle_type, '\\s+', ' ', 'g')) = '' OR vehicle_type IS NULL "
-             "THEN 'unknown' ELSE lower(trim(regexp_replace(vehicle_type, '\\s+', ' ', 'g'))) END")
+_TYPE_SQL = ("CASE WHEN regexp_replace(vehicle_type, '^\\s+|\\s+$', '', 'g') = '' OR vehicle_type IS NULL "
+             "THEN 'unknown' ELSE lower(regexp_replace(vehicle_type, '^\\s+|\\s+$', '', 'g')) END")
 
 CLEAN_FLEET_SQL = f"""
 SELECT zone_id, {_TYPE_SQL} AS vehicle_type,

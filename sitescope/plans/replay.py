@@ -28,7 +28,8 @@ from sitescope.functions import pages as P
 from sitescope.functions.text import is_open
 from sitescope.operators.chains import follow_chains
 from sitescope.operators.dedup import first_per_key, latest_per_key
-from sitescope.session import cut_lineage
+from sitescope.session import cut_lineage, fresh_output_dir
+from sitescope.sources.raw_csv import write_csv
 from sitescope.sources.tables import Inputs
 
 PAGE_KEY = ["area_id", "dataset", "search_ord", "request_token"]
@@ -147,16 +148,22 @@ def collect(pages: DataFrame, searches: DataFrame, dataset: str) -> DataFrame:
     return firsts.select("area_id", F.col("tag").alias(TAG_NAMES[dataset]), *PLACE_FIELDS)
 
 
-def collect_competitors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Competitors table replayed from the archive: first hit of each place per site."""
+def collect_and_save(spark: SparkSession, base_dir: str, dataset: str, out_dir: str | None = None) -> DataFrame:
+    """Replay one dataset, save it as CSV with a header (replacing earlier output), return its rows."""
     t = Inputs(spark, base_dir)
-    return collect(t.response_pages, t.searches, "competitors")
+    rows = cut_lineage(collect(t.response_pages, t.searches, dataset))
+    write_csv(rows, out_dir or fresh_output_dir(spark, dataset))
+    return rows
 
 
-def collect_workshops(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Workshops table replayed from the archive: first hit of each place per site."""
-    t = Inputs(spark, base_dir)
-    return collect(t.response_pages, t.searches, "workshops")
+def collect_competitors(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Competitors table replayed from the archive: first hit of each place per site, saved as CSV."""
+    return collect_and_save(spark, base_dir, "competitors", out_dir)
+
+
+def collect_workshops(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Workshops table replayed from the archive: first hit of each place per site, saved as CSV."""
+    return collect_and_save(spark, base_dir, "workshops", out_dir)
 
 
 def search_requests(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ from sitescope.session import fresh_output_dir
 from sitescope.sources.tables import RESPONSE_PAGES, read_table
 
 AREA_SHARDS = 64
-LOG_SCHEMA = T.StructType([*RESPONSE_PAGES.fields, T.StructField("shard", T.IntegerType())])
+LOG_SCHEMA = T.StructType([*RESPONSE_PAGES.fields, T.StructField("batch_id", T.LongType()),
+                           T.StructField("shard", T.IntegerType())])
 COMPETITOR_COLUMNS = ["area_id", "keyword_used", *R.PLACE_FIELDS]
 ROW_KEY = ["area_id", "dataset", "search_ord", "request_token", "fetched_at", "_body_hash"]
 
@@ -79,13 +80,15 @@ def run_incremental_collect(spark: SparkSession, source: str, searches: DataFram
     log_dir, table_dir = f"{root}/page_log", f"{root}/competitors"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("dataset") == "competitors").withColumn("shard", _shard("area_id"))
-        rows.write.mode("overwrite").partitionBy("shard").parquet(f"{log_dir}/batch_id={batch_id}")
+        rows = batch.where(F.col("dataset") == "competitors").withColumn("shard", _shard("area_id")).persist()
         shards = [r["shard"] for r in rows.select("shard").distinct().collect()]
+        if shards:
+            rows.write.mode("overwrite").partitionBy("shard").parquet(f"{log_dir}/batch_id={batch_id}")
+        rows.unpersist()
         if not shards:
             return
-        log = spark.read.schema(LOG_SCHEMA).parquet(f"{log_dir}/batch_id=*")
-        pages = log.where(F.col("shard").isin(shards)).drop("shard")
+        log = spark.read.schema(LOG_SCHEMA).parquet(log_dir)
+        pages = log.where(F.col("shard").isin(shards)).drop("shard", "batch_id")
         current = (R.collect(pages, searches, "competitors")
                    .withColumn("shard", _shard("area_id")).withColumn("_sentinel", F.lit(False)))
         # One marker row per affected shard, so a shard whose rows all vanished is still replaced.

@@ -138,7 +138,7 @@ def sector_age_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # DuckDB statements of the census indicators (brute-force distance to every
 # valid site, so they do not depend on the grid join).
-_SECTOR_PAIRS_SQL = """
+SECTOR_PAIRS_SQL = """
 sites AS (SELECT area_id, latitude AS clat, longitude AS clng, radius FROM study_areas
           WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND radius > 0),
 sec AS (SELECT DISTINCT * FROM sectors),
@@ -150,7 +150,7 @@ pairs AS (SELECT sites.area_id, sec.* FROM sec CROSS JOIN sites
                 * pow(sin(radians(sites.clng - sec.longitude) / 2), 2)))) <= sites.radius)"""
 
 POPULATION_TOTAL_SQL = f"""
-WITH {_SECTOR_PAIRS_SQL}
+WITH {SECTOR_PAIRS_SQL}
 SELECT a.area_id, CAST(count(p.sector_id) AS BIGINT) AS sectors,
        CAST(coalesce(sum(p.population), 0) AS BIGINT) AS population,
        CAST(coalesce(sum(p.households), 0) AS BIGINT) AS households
@@ -158,14 +158,14 @@ FROM study_areas a LEFT JOIN pairs p USING (area_id) GROUP BY a.area_id
 """
 
 POPULATION_DENSITY_SQL = f"""
-WITH {_SECTOR_PAIRS_SQL}
+WITH {SECTOR_PAIRS_SQL}
 SELECT a.area_id, coalesce(sum(p.area_m2), 0) / 1e6 AS land_km2,
        CASE WHEN coalesce(sum(p.area_m2), 0) > 0 THEN sum(p.population) / (sum(p.area_m2) / 1e6) END AS density
 FROM study_areas a LEFT JOIN pairs p USING (area_id) GROUP BY a.area_id
 """
 
 INCOME_INDICATORS_SQL = f"""
-WITH {_SECTOR_PAIRS_SQL}, r AS (SELECT * FROM pairs WHERE income_total IS NOT NULL)
+WITH {SECTOR_PAIRS_SQL}, r AS (SELECT * FROM pairs WHERE income_total IS NOT NULL)
 SELECT a.area_id, CAST(count(r.sector_id) AS BIGINT) AS reporting_sectors,
        CAST(coalesce(sum(r.income_total), 0) AS DECIMAL(28,2)) AS income_total,
        CASE WHEN sum(r.population) <> 0 THEN CAST(sum(r.income_total) AS DOUBLE) / sum(r.population) END AS per_person,
@@ -176,7 +176,7 @@ FROM study_areas a LEFT JOIN r USING (area_id) GROUP BY a.area_id
 """
 
 AGE_DISTRIBUTION_SQL = f"""
-WITH {_SECTOR_PAIRS_SQL},
+WITH {SECTOR_PAIRS_SQL},
 ages AS (SELECT DISTINCT * FROM sector_ages WHERE persons IS NOT NULL),
 b AS (SELECT p.area_id, g.age_from, sum(g.persons) AS persons FROM pairs p JOIN ages g USING (sector_id)
       GROUP BY 1, 2)
@@ -187,7 +187,7 @@ FROM b
 """
 
 ZONE_WEIGHTS_SQL = f"""
-WITH {_SECTOR_PAIRS_SQL},
+WITH {SECTOR_PAIRS_SQL},
 z AS (SELECT zone_id, sum(population) AS zone_population FROM sec GROUP BY 1),
 i AS (SELECT area_id, zone_id, sum(population) AS inside_population FROM pairs GROUP BY 1, 2)
 SELECT i.area_id, i.zone_id, CAST(inside_population AS BIGINT) AS inside_population,

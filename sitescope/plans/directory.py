@@ -26,9 +26,9 @@ PLACE_COLUMNS = [
 ]
 
 # The collectors' fixed study area: centre (degrees) and radius (metres).
-REFERENCE_LATITUDE = -23.675394
-REFERENCE_LONGITUDE = -46.788774
-REFERENCE_RADIUS_M = 2500
+STUDY_CENTRE_LATITUDE = -23.675394
+STUDY_CENTRE_LONGITUDE = -46.788774
+STUDY_CENTRE_RADIUS_M = 2500
 
 
 def current_places(places: DataFrame, with_history: bool = False) -> DataFrame:
@@ -121,12 +121,12 @@ def nearby_workshops(spark: SparkSession, base_dir: str) -> DataFrame:
     return nearby_search(t.places, t.study_areas, t.searches, "workshops", "place_type", "business_type")
 
 
-def reference_area(spark: SparkSession, base_dir: str, dataset: str, tag: str, tag_name: str) -> DataFrame:
+def study_centre_search(spark: SparkSession, base_dir: str, dataset: str, tag: str, tag_name: str) -> DataFrame:
     """One dataset for the collectors' fixed study centre (no distance column)."""
     t = Inputs(spark, base_dir)
     matched = search_matches(current_places(t.places), t.searches, dataset, tag)
-    dist = haversine_m("latitude", "longitude", F.lit(REFERENCE_LATITUDE), F.lit(REFERENCE_LONGITUDE))
-    inside = matched.where(valid_point("latitude", "longitude") & (dist <= REFERENCE_RADIUS_M))
+    dist = haversine_m("latitude", "longitude", F.lit(STUDY_CENTRE_LATITUDE), F.lit(STUDY_CENTRE_LONGITUDE))
+    inside = matched.where(valid_point("latitude", "longitude") & (dist <= STUDY_CENTRE_RADIUS_M))
     return inside.select(F.col("tag").alias(tag_name), *PLACE_COLUMNS)
 
 
@@ -141,14 +141,14 @@ def save_and_report(rows: DataFrame, out_dir: str, title: str, preview: int = 5)
 
 def reference_area_competitors(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Auto-parts competitors within 2,500 m of the collectors' fixed study centre, saved as CSV."""
-    rows = reference_area(spark, base_dir, "competitors", "keyword", "keyword_used")
-    return save_and_report(rows, out_dir or fresh_output_dir(spark, "reference_competitors"), "competitors")
+    rows = study_centre_search(spark, base_dir, "competitors", "keyword", "keyword_used")
+    return save_and_report(rows, out_dir or fresh_output_dir(spark, "study_centre_competitors"), "competitors")
 
 
 def reference_area_workshops(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Car-repair workshops within 2,500 m of the collectors' fixed study centre, saved as CSV."""
-    rows = reference_area(spark, base_dir, "workshops", "place_type", "business_type")
-    return save_and_report(rows, out_dir or fresh_output_dir(spark, "reference_workshops"), "workshops")
+    rows = study_centre_search(spark, base_dir, "workshops", "place_type", "business_type")
+    return save_and_report(rows, out_dir or fresh_output_dir(spark, "study_centre_workshops"), "workshops")
 
 
 def within_radius_places(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -250,7 +250,7 @@ ON (s.keyword IS NULL AND c.name IS NOT NULL)
 """
 
 
-def _reference_sql(dataset: str, tag_expr: str, tag_name: str) -> str:
+def _study_centre_sql(dataset: str, tag_expr: str, tag_name: str) -> str:
     hav = _HAV.format(lat1="c.latitude", lng1="c.longitude", lat2="-23.675394", lng2="-46.788774")
     return f"""
 WITH {_CURRENT_PLACES},
@@ -265,5 +265,5 @@ WHERE {_PLACE_OK} AND {hav} <= 2500
 """
 
 
-REFERENCE_AREA_COMPETITORS_SQL = _reference_sql("competitors", "s.keyword", "keyword_used")
-REFERENCE_AREA_WORKSHOPS_SQL = _reference_sql("workshops", "s.place_type", "business_type")
+STUDY_CENTRE_COMPETITORS_SQL = _study_centre_sql("competitors", "s.keyword", "keyword_used")
+STUDY_CENTRE_WORKSHOPS_SQL = _study_centre_sql("workshops", "s.place_type", "business_type")

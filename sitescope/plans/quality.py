@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sitescope.functions import pages as P
 from sitescope.functions.geo import valid_point
-from sitescope.session import fresh_output_dir
+from sitescope.session import cut_lineage, fresh_output_dir
 from sitescope.sources.tables import SCHEMAS, Inputs, check_schema, read_table
 
 PAGE_COLUMNS = ["area_id", "dataset", "search_ord", "request_token", "body", "fetched_at"]
@@ -50,20 +50,26 @@ def response_page_report(pages: DataFrame) -> DataFrame:
         *PAGE_COLUMNS, status.alias("status"), problem.alias("problem"), bad.alias("bad_results"), "copies")
 
 
-def validate_response_pages(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Every distinct archive row checked; rows with a problem go to quarantine with their body."""
-    report = response_page_report(Inputs(spark, base_dir).response_pages)
-    target = quarantine_dir or fresh_output_dir(spark, "response_pages_quarantine")
-    write_quarantine(report.where(F.col("problem").isNotNull()), target)
+def validate_response_pages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every distinct archive row checked.
+
+    Rows with a problem go, with their body, to ``out_dir/quarantine``; the
+    other rows are passed on unchanged (repeats included) to ``out_dir/passed``
+    for the replay jobs.
+    """
+    report = cut_lineage(response_page_report(Inputs(spark, base_dir).response_pages))
+    target = out_dir or fresh_output_dir(spark, "response_pages_checked")
+    write_quarantine(report.where(F.col("problem").isNotNull()), f"{target}/quarantine")
+    usable_response_pages(report).write.mode("overwrite").parquet(f"{target}/passed")
     return report.select("area_id", "dataset", "search_ord", "request_token", "fetched_at",
                          "status", "problem", "bad_results", "copies")
 
 
-def usable_response_pages(pages: DataFrame) -> DataFrame:
-    """Archive rows without a problem, passed on unchanged (repeats included)."""
-    ok = response_page_report(pages).where(F.col("problem").isNull()).select(*PAGE_COLUMNS)
-    same = reduce(lambda a, b: a & b, [F.col(f"p.{c}").eqNullSafe(F.col(f"o.{c}")) for c in PAGE_COLUMNS])
-    return pages.alias("p").join(ok.alias("o"), same, "left_semi")
+def usable_response_pages(report: DataFrame) -> DataFrame:
+    """Archive rows without a problem, as they were read: each distinct row repeated ``copies`` times."""
+    ok = report.where(F.col("problem").isNull())
+    return ok.select(*PAGE_COLUMNS, F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(
+        *PAGE_COLUMNS)
 
 
 def study_area_problems(areas: DataFrame) -> DataFrame:

@@ -357,8 +357,11 @@ def status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def chain_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per site and search: rows, page keys, first page, reachable pages, orphans, loops, failures."""
-    t = Inputs(spark, base_dir)
-    raw = t.response_pages
+    return chain_integrity_of(Inputs(spark, base_dir).response_pages)
+
+
+def chain_integrity_of(raw: DataFrame) -> DataFrame:
+    """Chain integrity of every (area, dataset, search) present in the raw archive rows."""
     keys = compact_pages(raw, counts=True).groupBy(*SEARCH_KEY).agg(
         F.sum("copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("page_keys"),
@@ -370,9 +373,14 @@ def chain_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("reachable"),
         F.max(failed_page).alias("failed"),
     )
-    nxt = reached.select(*SEARCH_KEY, F.nullif("next_page_token", F.lit("")).alias("request_token")).where(
-        F.col("request_token").isNotNull())
-    back = (nxt.join(reached.select(*SEARCH_KEY, "request_token"), [*SEARCH_KEY, "request_token"], "left_semi")
+    # A loop is a token naming a page that is already in the chain: its target
+    # was reached at the same or an earlier level. A token naming the next page
+    # (reached one level later) is the normal link.
+    nxt = reached.select(*SEARCH_KEY, F.nullif("next_page_token", F.lit("")).alias("request_token"),
+                         F.col("page_number").alias("_from")).where(F.col("request_token").isNotNull())
+    back = (nxt.join(reached.select(*SEARCH_KEY, "request_token", F.col("page_number").alias("_to")),
+                     [*SEARCH_KEY, "request_token"])
+            .where(F.col("_to") <= F.col("_from"))
             .select(*SEARCH_KEY).distinct().withColumn("loops", F.lit(True)))
     return (
         keys.join(reach, SEARCH_KEY, "left").join(back, SEARCH_KEY, "left")
@@ -404,11 +412,32 @@ def competitor_trend_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def compact_response_archive(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The archive compacted to one row per page request: the latest fetch, with copy counts."""
+ARCHIVE_COLUMNS = [*PAGE_KEY, "body", "fetched_at", "copies", "fetches"]
+
+
+def compact_archive(rows: DataFrame) -> DataFrame:
+    """One row per page key with ``copies`` and ``fetches``; accepts raw or compacted rows.
+
+    Raw archive rows count one copy each and their distinct fetch times. Rows
+    that already carry ``copies`` and ``fetches`` (a compacted archive) add
+    their counts, so compacting a compacted archive returns it unchanged and a
+    compacted archive plus newly arrived raw rows compacts in one pass.
+    """
+    if "copies" not in rows.columns:
+        return compact_pages(rows, counts=True).select(*ARCHIVE_COLUMNS)
+    return latest_per_key(
+        rows.select(*ARCHIVE_COLUMNS).withColumnRenamed("copies", "_c").withColumnRenamed("fetches", "_f"),
+        PAGE_KEY, ["fetched_at"],
+        [F.sum("_c").cast("bigint").alias("copies"), F.sum("_f").cast("bigint").alias("fetches")],
+    ).select(*ARCHIVE_COLUMNS)
+
+
+def compact_response_archive(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the archive compacted to one row per page request (latest fetch, copy counts) and read it back."""
     t = Inputs(spark, base_dir)
-    return compact_pages(t.response_pages, counts=True).select(
-        *PAGE_KEY, "body", "fetched_at", "copies", "fetches")
+    target = out_dir or fresh_output_dir(spark, "response_pages_compacted")
+    compact_archive(t.response_pages).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select(*ARCHIVE_COLUMNS)
 
 
 # DuckDB statement of the replayed collector tables: page compaction, a
@@ -465,3 +494,40 @@ FROM firsts f LEFT JOIN (SELECT DISTINCT dataset, search_ord, keyword, place_typ
 
 COLLECT_COMPETITORS_SQL = _COLLECT_SQL.format(dataset="competitors", tag_col="keyword", tag="keyword_used")
 COLLECT_WORKSHOPS_SQL = _COLLECT_SQL.format(dataset="workshops", tag_col="place_type", tag="business_type")
+
+# DuckDB statement of the chain integrity report: the same compaction and
+# recursive walk as above, with a loop being a token that names a page
+# already visited on the chain.
+CHAIN_INTEGRITY_SQL = """
+WITH RECURSIVE
+pg AS (SELECT area_id, dataset, search_ord, request_token, body, fetched_at FROM response_pages
+       QUALIFY row_number() OVER (PARTITION BY area_id, dataset, search_ord, request_token
+                                  ORDER BY fetched_at DESC, body DESC NULLS LAST) = 1),
+t AS (SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS j FROM pg),
+tk AS (SELECT *, CASE WHEN json_type(j, '$.next_page_token') = 'VARCHAR'
+                      THEN nullif(json_extract_string(j, '$.next_page_token'), '') END AS nxt,
+              CASE WHEN json_type(j, '$.status') = 'VARCHAR' THEN json_extract_string(j, '$.status') END AS status
+       FROM t),
+chain(area_id, dataset, search_ord, request_token, nxt, page_number, visited) AS (
+  SELECT area_id, dataset, search_ord, request_token, nxt, 1, [''] FROM tk WHERE request_token IS NULL
+  UNION ALL
+  SELECT tk.area_id, tk.dataset, tk.search_ord, tk.request_token, tk.nxt, c.page_number + 1,
+         list_append(c.visited, tk.request_token)
+  FROM chain c JOIN tk ON tk.area_id = c.area_id AND tk.dataset = c.dataset AND tk.search_ord = c.search_ord
+                       AND tk.request_token = c.nxt
+  WHERE NOT list_contains(c.visited, tk.request_token)),
+reached AS (SELECT c.area_id, c.dataset, c.search_ord, c.nxt, c.visited, tk.j, tk.status FROM chain c JOIN tk
+            ON tk.area_id = c.area_id AND tk.dataset = c.dataset AND tk.search_ord = c.search_ord
+            AND tk.request_token IS NOT DISTINCT FROM c.request_token),
+r AS (SELECT area_id, dataset, search_ord, count(*) AS reachable,
+             bool_or(c.nxt IS NOT NULL AND list_contains(c.visited, c.nxt)) AS loops,
+             bool_or(j IS NULL OR status IS NULL OR status NOT IN ('OK', 'ZERO_RESULTS')) AS failed
+      FROM reached c GROUP BY ALL),
+k AS (SELECT area_id, dataset, search_ord, count(*) AS page_keys, bool_or(request_token IS NULL) AS has_first_page
+      FROM pg GROUP BY ALL),
+n AS (SELECT area_id, dataset, search_ord, count(*) AS rows FROM response_pages GROUP BY ALL)
+SELECT n.area_id, n.dataset, n.search_ord, n.rows, k.page_keys, k.has_first_page,
+       coalesce(r.reachable, 0) AS reachable, k.page_keys - coalesce(r.reachable, 0) AS orphans,
+       coalesce(r.loops, false) AS loops, coalesce(r.failed, false) AS failed
+FROM n JOIN k USING (area_id, dataset, search_ord) LEFT JOIN r USING (area_id, dataset, search_ord)
+"""

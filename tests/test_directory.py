@@ -12,13 +12,13 @@ CASES = [
     (d.within_radius_sectors, d.WITHIN_RADIUS_SECTORS_SQL),
     (d.filter_type_job, d.FILTER_TYPE_SQL),
     (d.match_keywords_job, d.MATCH_KEYWORDS_SQL),
-    (d.reference_area_competitors, d.REFERENCE_AREA_COMPETITORS_SQL),
-    (d.reference_area_workshops, d.REFERENCE_AREA_WORKSHOPS_SQL),
+    (d.reference_area_competitors, d.STUDY_CENTRE_COMPETITORS_SQL),
+    (d.reference_area_workshops, d.STUDY_CENTRE_WORKSHOPS_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_matches_oracle(spark, request, which, job, sql):
+def test_matches_duckdb_statement(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), duck(base, sql))

@@ -126,7 +126,42 @@ def test_empty_token_is_present_but_ends_chain(spark):
 @pytest.mark.parametrize("job,sql", [(r.collect_competitors, r.COLLECT_COMPETITORS_SQL),
                                      (r.collect_workshops, r.COLLECT_WORKSHOPS_SQL)],
                          ids=["competitors", "workshops"])
-def test_collect_matches_oracle(spark, request, which, job, sql):
+def test_collect_matches_duckdb_statement(spark, request, which, job, sql):
     from conftest import assert_same_rows, duck
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), duck(base, sql))
+
+
+def test_chain_integrity_flags_only_back_pointers(spark):
+    pages = pages_df(spark, [
+        (0, None, body([place("A")], token="t1")),
+        (0, "t1", body([place("B")], token="t2")),
+        (0, "t2", body([place("C")])),                 # plain three-page chain
+        (1, None, body([place("D")], token="u1")),
+        (1, "u1", body([place("E")], token="u2")),
+        (1, "u2", body([place("F")], token="u1")),     # points back to page 2
+        (2, None, body([place("G")], token="v1")),
+        (2, "v1", body(status="UNKNOWN_ERROR", drop_results=True)),
+        (2, "orphan", body([place("H")])),
+    ])
+    got = {x.search_ord: x for x in r.chain_integrity_of(pages).collect()}
+    assert (got[0].reachable, got[0].orphans, got[0].loops, got[0].failed) == (3, 0, False, False)
+    assert (got[1].reachable, got[1].orphans, got[1].loops, got[1].failed) == (3, 0, True, False)
+    assert (got[2].reachable, got[2].orphans, got[2].loops, got[2].failed) == (2, 1, False, True)
+
+
+def test_compacting_a_compacted_archive_changes_nothing(spark, sf001, scratch):
+    first = r.compact_response_archive(spark, sf001, f"{scratch}/once")
+    again = r.compact_archive(first)
+    cols = r.ARCHIVE_COLUMNS
+    assert first.select(*cols).exceptAll(again.select(*cols)).count() == 0
+    assert again.select(*cols).exceptAll(first.select(*cols)).count() == 0
+    raw = spark.read.parquet(f"{sf001}/response_pages.parquet")
+    assert first.agg({"copies": "sum"}).first()[0] == raw.count()
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_chain_integrity_matches_duckdb_statement(spark, request, which):
+    from conftest import assert_same_rows, duck
+    base = request.getfixturevalue(which)
+    assert_same_rows(r.chain_integrity_report(spark, base), duck(base, r.CHAIN_INTEGRITY_SQL))

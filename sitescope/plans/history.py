@@ -40,27 +40,31 @@ def current_from_history(history: DataFrame) -> DataFrame:
 
 
 def upsert_current_places(spark: SparkSession, batch: DataFrame, table_dir: str) -> DataFrame:
-    """Merge ``batch`` into the snapshot history kept under ``table_dir`` and rewrite the current table.
+    """Merge ``batch`` into the snapshot history kept under ``table_dir`` and derive the current table.
 
-    Each merge writes a new history version next to the previous one (never
-    overwriting what it reads), then the current table derived from it.
+    Each merge writes version N+1 of the history and of the current table
+    next to version N (never overwriting what it reads or what a reader may
+    still be scanning), then moves the ``latest`` pointer to N+1.
     """
-    versions_dir = f"{table_dir}/history"
-    history, version = None, 0
+    version, history = 0, None
     try:
-        pointer = spark.read.parquet(f"{table_dir}/history_latest")
+        pointer = spark.read.parquet(f"{table_dir}/latest").first()
     except AnalysisException:
         pointer = None
     if pointer is not None:
-        history_path = pointer.first()["path"]
-        history = spark.read.schema(PLACES).parquet(history_path)
-        version = int(history_path.rsplit("=", 1)[1]) + 1
-    new_path = f"{versions_dir}/v={version}"
-    merge_snapshots(history, batch).write.mode("overwrite").parquet(new_path)
-    spark.createDataFrame([(new_path,)], "path string").write.mode("overwrite").parquet(f"{table_dir}/history_latest")
-    current = current_from_history(spark.read.schema(PLACES).parquet(new_path))
-    current.write.mode("overwrite").parquet(f"{table_dir}/current")
-    return spark.read.parquet(f"{table_dir}/current")
+        history = spark.read.schema(PLACES).parquet(f"{table_dir}/history/v={pointer['version']}")
+        version = pointer["version"] + 1
+    history_path, current_path = f"{table_dir}/history/v={version}", f"{table_dir}/current/v={version}"
+    merge_snapshots(history, batch).write.mode("overwrite").parquet(history_path)
+    current_from_history(spark.read.schema(PLACES).parquet(history_path)).write.mode("overwrite").parquet(current_path)
+    spark.createDataFrame([(version,)], "version bigint").write.mode("overwrite").parquet(f"{table_dir}/latest")
+    return read_current_places(spark, table_dir)
+
+
+def read_current_places(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest version of the current-places table kept under ``table_dir``."""
+    version = spark.read.parquet(f"{table_dir}/latest").first()["version"]
+    return spark.read.parquet(f"{table_dir}/current/v={version}")
 
 
 def places_current_upsert(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -71,22 +75,60 @@ def places_current_upsert(spark: SparkSession, base_dir: str, table_dir: str | N
     return upsert_current_places(spark, places, target)
 
 
-def places_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every change of rating, review count or status between consecutive snapshots of a place."""
-    snaps = merge_snapshots(None, Inputs(spark, base_dir).places)
-    w = Window.partitionBy("place_id").orderBy("collected_at")
-    prev = snaps.select(
+# Width of the time buckets a place's snapshot history is split into (seconds).
+CHANGE_BUCKET_SECONDS = 3600
+CHANGE_FIELDS = ["rating", "user_ratings_total", "business_status"]
+
+
+def change_log(places: DataFrame, bucket_seconds: int = CHANGE_BUCKET_SECONDS) -> DataFrame:
+    """Changes of rating, review count or status between consecutive snapshots of each place.
+
+    A place's snapshots are split into time buckets so that a place with a
+    very long history is spread over many tasks: the previous snapshot is
+    found by ``lag`` inside each (place, bucket), and for the first snapshot
+    of a bucket it is the last snapshot of the place's previous non-empty
+    bucket, carried by a window over one summary row per (place, bucket).
+    """
+    snap = F.struct("collected_at", *CHANGE_FIELDS)
+    bucket = F.floor(F.unix_micros("collected_at") / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    snaps = (merge_snapshots(None, places).select("place_id", "collected_at", *CHANGE_FIELDS)
+             .withColumn("_b", bucket))
+    in_bucket = snaps.withColumn(
+        "_prev", F.lag(snap).over(Window.partitionBy("place_id", "_b").orderBy("collected_at")))
+    carried = (snaps.groupBy("place_id", "_b").agg(F.max(snap).alias("_last"))
+               .select("place_id", "_b", F.lag("_last").over(Window.partitionBy("place_id").orderBy("_b"))
+                       .alias("_carry")))
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    rows = in_bucket.join(carried, ["place_id", "_b"]).select(
         "place_id", "collected_at",
-        F.lag("collected_at").over(w).alias("prev_collected_at"),
-        F.lag("rating").over(w).alias("rating_before"), F.col("rating").alias("rating_after"),
-        F.lag("user_ratings_total").over(w).alias("reviews_before"),
-        F.col("user_ratings_total").alias("reviews_after"),
-        F.lag("business_status").over(w).alias("status_before"),
-        F.col("business_status").alias("status_after"),
+        prev["collected_at"].alias("prev_collected_at"),
+        prev["rating"].alias("rating_before"), F.col("rating").alias("rating_after"),
+        prev["user_ratings_total"].alias("reviews_before"), F.col("user_ratings_total").alias("reviews_after"),
+        prev["business_status"].alias("status_before"), F.col("business_status").alias("status_after"),
     )
     changed = (
         ~F.col("rating_before").eqNullSafe(F.col("rating_after"))
         | ~F.col("reviews_before").eqNullSafe(F.col("reviews_after"))
         | ~F.col("status_before").eqNullSafe(F.col("status_after"))
     )
-    return prev.where(F.col("prev_collected_at").isNotNull() & changed)
+    return rows.where(F.col("prev_collected_at").isNotNull() & changed)
+
+
+def places_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every change of rating, review count or status between consecutive snapshots of a place."""
+    return change_log(Inputs(spark, base_dir).places)
+
+
+# DuckDB statement of the change log: one window over each place's whole history.
+PLACES_CHANGE_LOG_SQL = """
+WITH s AS (SELECT DISTINCT ON (place_id, collected_at) place_id, collected_at, rating, user_ratings_total,
+                  business_status FROM places),
+l AS (SELECT place_id, collected_at, lag(collected_at) OVER w AS prev_collected_at,
+             lag(rating) OVER w AS rating_before, rating AS rating_after,
+             lag(user_ratings_total) OVER w AS reviews_before, user_ratings_total AS reviews_after,
+             lag(business_status) OVER w AS status_before, business_status AS status_after
+      FROM s WINDOW w AS (PARTITION BY place_id ORDER BY collected_at))
+SELECT * FROM l
+WHERE prev_collected_at IS NOT NULL AND (rating_before IS DISTINCT FROM rating_after
+      OR reviews_before IS DISTINCT FROM reviews_after OR status_before IS DISTINCT FROM status_after)
+"""

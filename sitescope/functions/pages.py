@@ -58,16 +58,33 @@ def element_is_null(e: Column) -> Column:
     return e.isNull() | F.is_variant_null(e)
 
 
-def element_mistyped(e: Column) -> Column:
-    """An element holding a collector field of the wrong JSON type."""
-    bad_string = [present(e, p) & (json_type(e, p) != "STRING") for p in STRING_FIELDS.values()]
-    bad_number = [present(e, p) & ~json_type(e, p).rlike(NUMERIC_TYPE) for p in NUMBER_FIELDS.values()]
-    out = bad_string[0]
-    for c in bad_string[1:] + bad_number:
+def field_types(e: Column) -> Column:
+    """A struct of the JSON type names of the collector fields of one result element.
+
+    Each type is looked up once; checks that need several types read this
+    struct instead of navigating the element again (lambda bodies over arrays
+    are evaluated without common-subexpression elimination).
+    """
+    return F.struct(*[json_type(e, p).alias(k) for k, p in {**STRING_FIELDS, **NUMBER_FIELDS}.items()])
+
+
+def types_mistyped(t: Column) -> Column:
+    """True when a ``field_types`` struct holds a present field of the wrong JSON type."""
+    def wrong(name: str, fits: Column) -> Column:
+        return t[name].isNotNull() & (t[name] != "VOID") & ~fits
+    checks = [wrong(k, t[k] == "STRING") for k in STRING_FIELDS]
+    checks += [wrong(k, t[k].rlike(NUMERIC_TYPE)) for k in NUMBER_FIELDS]
+    out = checks[0]
+    for c in checks[1:]:
         out = out | c
     return out
 
 
+def element_mistyped(e: Column) -> Column:
+    """An element holding a collector field of the wrong JSON type."""
+    return types_mistyped(field_types(e))
+
+
 def element_unusable(e: Column) -> Column:
     """An element that is NULL, not an object, lacks a string place_id, or holds a
     non-numeric rating/latitude/longitude or a review count that is not a whole number."""

@@ -65,7 +65,8 @@ def parse_bodies(pages: DataFrame) -> DataFrame:
         .withColumn("next_page_token", F.when(obj, P.string_at(v, "$.next_page_token")))
         .withColumn("results", F.when(obj, F.try_variant_get(v, "$.results", "array<variant>")))
     )
-    mistyped = F.exists(F.col("results"), lambda e: F.coalesce(P.element_mistyped(e), F.lit(False)))
+    types = F.transform(F.col("results"), P.field_types)
+    mistyped = F.exists(types, lambda t: F.coalesce(P.types_mistyped(t), F.lit(False)))
     return parsed.withColumn(
         "is_corrupt", ~F.col("is_object") | F.coalesce(mistyped, F.lit(False))
     ).drop("_v", "body")
@@ -90,23 +91,32 @@ def reachable_pages(pages: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return parsed.join(chains, cond, "inner").drop(*[f"_k_{k}" for k in keys])
 
 
-def page_hits(reached: DataFrame, scope: Sequence[str] = (), with_fields: bool = True) -> DataFrame:
-    """One row per non-NULL result element of each page: ``pos`` (0-based), ``hit_no``
-    (1-based among non-NULL elements) and the eight place fields."""
-    indexed = F.filter(
-        F.transform(F.col("results"), lambda x, i: F.struct(i.alias("pos"), x.alias("e"))),
-        lambda s: ~P.element_is_null(s["e"]),
-    )
-    exploded = reached.select(
-        *scope, *SEARCH_KEY, "page_number",
-        F.posexplode(indexed).alias("hit_no", "_h"),
-    )
-    fields = P.hit_fields(F.col("_h.e")) if with_fields else [P.string_at(F.col("_h.e"), "$.place_id").alias("place_id")]
-    return exploded.select(
-        *scope, *SEARCH_KEY, "page_number",
-        F.col("_h.pos").alias("pos"), (F.col("hit_no") + 1).alias("hit_no"),
-        *fields,
-    )
+def page_hits(reached: DataFrame, scope: Sequence[str] = (), with_fields: bool = True,
+              numbered: bool = False) -> DataFrame:
+    """One row per non-NULL result element of each page, with ``pos`` (0-based) and the
+    eight place fields (only ``place_id`` without ``with_fields``).
+
+    With ``numbered`` also ``hit_no``: the element's 1-based rank among the
+    page's non-NULL elements. Without it the array is exploded directly and
+    NULL elements are filtered afterwards, which keeps the whole step in
+    generated code.
+    """
+    keys = [*scope, *SEARCH_KEY, "page_number"]
+    if numbered:
+        indexed = F.filter(
+            F.transform(F.col("results"), lambda x, i: F.struct(i.alias("pos"), x.alias("e"))),
+            lambda h: ~P.element_is_null(h["e"]),
+        )
+        exploded = reached.select(*keys, F.posexplode(indexed).alias("_n", "_h")).select(
+            *keys, F.col("_h.pos").alias("pos"), (F.col("_n") + 1).alias("hit_no"), F.col("_h.e").alias("_e"))
+        extra = ["hit_no"]
+    else:
+        exploded = reached.select(*keys, F.posexplode("results").alias("pos", "_e")).where(
+            ~P.element_is_null(F.col("_e")))
+        extra = []
+    e = F.col("_e")
+    fields = P.hit_fields(e) if with_fields else [P.string_at(e, "$.place_id").alias("place_id")]
+    return exploded.select(*keys, "pos", *extra, *fields)
 
 
 def search_tags(searches: DataFrame) -> DataFrame:
@@ -244,7 +254,7 @@ def union_hits(spark: SparkSession, base_dir: str) -> DataFrame:
         *SEARCH_KEY, "page_number",
         F.coalesce(F.sum(F.coalesce(hits_in_page, F.lit(0))).over(w), F.lit(0)).cast("bigint").alias("offset"),
     )
-    hits = tag_hits(page_hits(reached, with_fields=False), t.searches)
+    hits = tag_hits(page_hits(reached, with_fields=False, numbered=True), t.searches)
     return hits.join(offsets, [*SEARCH_KEY, "page_number"]).select(
         "area_id", "dataset", (F.col("offset") + F.col("hit_no")).alias("seq"),
         "search_ord", "page_number", "pos", "place_id", "tag",

@@ -3,7 +3,7 @@
 The profile joins per-site summaries (each already one row per site) to the
 study areas. The score normalises each feature across the sites with min-max
 scaling, averages four dimensions under configurable weights and ranks the
-sites. Minima and maxima are scalar subqueries, and ranks come from a running
+sites. Minima and maxima come from one scalar subquery, and ranks from a running
 count over the distinct rounded scores (at most 1,000,001 values in 0..100 with
 four decimals), so no step sorts all sites in one task.
 """
@@ -62,11 +62,19 @@ def area_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return area_profile_of(Inputs(spark, base_dir))
 
 
-def _scaled(profile: DataFrame, c: str) -> Column:
+SCALED_FEATURES = ("open_per_km2", "workshops_per_km2", "density", "per_person", "vehicles_per_km2", "mean_age")
+
+
+def _ranges(profile: DataFrame, features: Sequence[str] = SCALED_FEATURES) -> Column:
+    """One scalar subquery holding ``lo_<c>`` and ``hi_<c>`` of every feature across the sites."""
+    return profile.select(F.struct(*[agg(F.col(c).cast("double")).alias(f"{name}_{c}")
+                                     for c in features for name, agg in (("lo", F.min), ("hi", F.max))])).scalar()
+
+
+def _scaled(ranges: Column, c: str) -> Column:
     """Min-max scaling of column ``c`` across sites: 0.5 when all equal, NULL stays NULL."""
-    stats = profile.select(F.struct(F.min(c).alias("lo"), F.max(c).alias("hi"))).scalar()
     x = F.col(c).cast("double")
-    lo, hi = stats["lo"].cast("double"), stats["hi"].cast("double")
+    lo, hi = ranges[f"lo_{c}"], ranges[f"hi_{c}"]
     return F.when(x.isNull(), F.lit(None).cast("double")).when(hi == lo, F.lit(0.5)).otherwise(
         (x - lo) / (hi - lo))
 
@@ -79,12 +87,13 @@ def _mean_present(*cols: Column) -> Column:
 
 def dimensions(profile: DataFrame) -> DataFrame:
     """The four score dimensions of every site, each in 0..1 or NULL."""
+    r = _ranges(profile)
     return profile.select(
         "area_id",
-        (F.lit(1.0) - _scaled(profile, "open_per_km2")).alias("competition"),
-        _scaled(profile, "workshops_per_km2").alias("related"),
-        _mean_present(_scaled(profile, "density"), _scaled(profile, "per_person")).alias("socioeconomic"),
-        _mean_present(_scaled(profile, "vehicles_per_km2"), _scaled(profile, "mean_age")).alias("fleet"),
+        (F.lit(1.0) - _scaled(r, "open_per_km2")).alias("competition"),
+        _scaled(r, "workshops_per_km2").alias("related"),
+        _mean_present(_scaled(r, "density"), _scaled(r, "per_person")).alias("socioeconomic"),
+        _mean_present(_scaled(r, "vehicles_per_km2"), _scaled(r, "mean_age")).alias("fleet"),
     )
 
 

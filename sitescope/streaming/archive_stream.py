@@ -8,13 +8,17 @@ Two jobs read archived pages as they land:
   small hourly table is rewritten whole by each micro-batch, which is
   idempotent when a batch is replayed after a restart.
 
-* ``run_incremental_collect`` keeps the competitors table current. Each
-  micro-batch appends its rows to a page log under its own batch folder
-  (rewritten, not duplicated, if the batch is replayed), then recomputes the
-  competitors of the affected area shards from the whole log and replaces
-  those shards of the table. Because compaction (latest fetch per page key)
-  is recomputed from everything seen so far, a late page can change a winner,
-  a chain or a first hit, and the table is corrected rather than appended.
+* ``run_incremental_collect`` keeps the competitors table current. The pages
+  seen so far are kept compacted (the latest fetch per page key), split into
+  area shards. Each micro-batch merges its rows into the compacted pages of
+  the shards it touches, writing them as a new version named by the batch id
+  next to the older ones, and records the shard versions in a small
+  manifest. It then recomputes the competitors of those shards from their
+  compacted pages and replaces those shards of the table. Because the merge
+  keeps the latest fetch per key whatever the arrival order, a late page can
+  change a winner, a chain or a first hit, and the table is corrected rather
+  than appended. A batch replayed after a failure reads the versions written
+  before it and rewrites its own, so it produces the same result.
 
 Progress is kept in the checkpoint folder, so a stopped stream restarts where
 it left off with nothing lost or doubled.
@@ -25,15 +29,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sitescope.plans import replay as R
 from sitescope.session import fresh_output_dir
 from sitescope.sources.tables import RESPONSE_PAGES, read_table
 
 AREA_SHARDS = 64
-LOG_SCHEMA = T.StructType([*RESPONSE_PAGES.fields, T.StructField("batch_id", T.LongType()),
-                           T.StructField("shard", T.IntegerType())])
 COMPETITOR_COLUMNS = ["area_id", "keyword_used", *R.PLACE_FIELDS]
 ROW_KEY = ["area_id", "dataset", "search_ord", "request_token", "fetched_at", "_body_hash"]
 
@@ -46,13 +47,18 @@ def read_archive_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
+def utc_hour_start(ts: str) -> F.Column:
+    """The start of the UTC hour holding ``ts``, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
+
+
 def hourly_audit(pages: DataFrame) -> DataFrame:
     """Pages and hits per hour, dataset and status of distinct archive rows (stream or batch)."""
     parsed = R.parse_bodies(pages.withColumn("_body_hash", F.sha2(F.col("body"), 256)))
     hits = F.coalesce(F.size(F.filter("results", lambda e: e.isNotNull() & ~F.is_variant_null(e))), F.lit(0))
     rows = parsed.select(
         *ROW_KEY, R.status_label().alias("status"), hits.alias("hits"),
-        F.date_trunc("hour", "fetched_at").alias("hour_start"),
+        utc_hour_start("fetched_at").alias("hour_start"),
     ).dropDuplicates(ROW_KEY)
     return rows.groupBy("hour_start", "dataset", "status").agg(
         F.count(F.lit(1)).alias("pages"), F.sum("hits").cast("bigint").alias("hits"))
@@ -74,29 +80,59 @@ def _shard(area_id) -> F.Column:
     return F.pmod(F.xxhash64(area_id), F.lit(AREA_SHARDS)).cast("int")
 
 
+def _manifest_before(spark: SparkSession, root: str, batch_id: int) -> dict[int, int]:
+    """Shard -> pages version in effect before ``batch_id`` (empty before the first batch).
+
+    The manifest holds one row per shard, so it is bounded by ``AREA_SHARDS``.
+    """
+    try:
+        versions = spark.read.parquet(f"{root}/manifest").where(F.col("v") < batch_id)
+    except AnalysisException:
+        return {}
+    latest = versions.agg(F.max("v")).first()[0]
+    if latest is None:
+        return {}
+    return {r["shard"]: r["version"] for r in versions.where(F.col("v") == latest).collect()}
+
+
+def merge_competitor_batch(spark: SparkSession, batch: DataFrame, batch_id: int, searches: DataFrame,
+                           root: str) -> None:
+    """Merge one batch of archive rows into the compacted pages and refresh the affected shards."""
+    rows = (batch.where(F.col("dataset") == "competitors").select(*RESPONSE_PAGES.fieldNames())
+            .withColumn("shard", _shard("area_id")).persist())
+    shards = sorted(r["shard"] for r in rows.select("shard").distinct().collect())
+    if not shards:
+        rows.unpersist()
+        return
+    manifest = _manifest_before(spark, root, batch_id)
+    pages = rows.drop("shard")
+    old_paths = [f"{root}/pages/v={manifest[s]}/shard={s}" for s in shards if s in manifest]
+    if old_paths:
+        pages = spark.read.schema(RESPONSE_PAGES).parquet(*old_paths).unionByName(pages)
+    version_dir = f"{root}/pages/v={batch_id}"
+    (R.compact_pages(pages).select(*RESPONSE_PAGES.fieldNames()).withColumn("shard", _shard("area_id"))
+     .write.mode("overwrite").partitionBy("shard").parquet(version_dir))
+    rows.unpersist()
+    manifest.update({s: batch_id for s in shards})
+    (spark.createDataFrame(sorted(manifest.items()), "shard int, version bigint")
+     .write.mode("overwrite").parquet(f"{root}/manifest/v={batch_id}"))
+
+    compacted = spark.read.parquet(version_dir).select(*RESPONSE_PAGES.fieldNames())
+    current = (R.collect(compacted, searches, "competitors")
+               .withColumn("shard", _shard("area_id")).withColumn("_sentinel", F.lit(False)))
+    # One marker row per affected shard, so a shard whose rows all vanished is still replaced.
+    markers = spark.createDataFrame([(s,) for s in shards], "shard int").select(
+        *[F.lit(None).cast(current.schema[c].dataType).alias(c) for c in COMPETITOR_COLUMNS],
+        "shard", F.lit(True).alias("_sentinel"))
+    (current.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("shard").parquet(f"{root}/competitors"))
+
+
 def run_incremental_collect(spark: SparkSession, source: str, searches: DataFrame, root: str,
                             checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Keep ``root/competitors`` equal to collecting competitors over every page seen so far."""
-    log_dir, table_dir = f"{root}/page_log", f"{root}/competitors"
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("dataset") == "competitors").withColumn("shard", _shard("area_id")).persist()
-        shards = [r["shard"] for r in rows.select("shard").distinct().collect()]
-        if shards:
-            rows.write.mode("overwrite").partitionBy("shard").parquet(f"{log_dir}/batch_id={batch_id}")
-        rows.unpersist()
-        if not shards:
-            return
-        log = spark.read.schema(LOG_SCHEMA).parquet(log_dir)
-        pages = log.where(F.col("shard").isin(shards)).drop("shard", "batch_id")
-        current = (R.collect(pages, searches, "competitors")
-                   .withColumn("shard", _shard("area_id")).withColumn("_sentinel", F.lit(False)))
-        # One marker row per affected shard, so a shard whose rows all vanished is still replaced.
-        markers = spark.createDataFrame([(s,) for s in shards], "shard int").select(
-            *[F.lit(None).cast(current.schema[c].dataType).alias(c) for c in COMPETITOR_COLUMNS],
-            "shard", F.lit(True).alias("_sentinel"))
-        (current.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("shard").parquet(table_dir))
+        merge_competitor_batch(spark, batch, batch_id, searches, root)
 
     query = (read_archive_stream(spark, source, max_files_per_trigger).writeStream
              .foreachBatch(upsert).option("checkpointLocation", checkpoint)

@@ -53,3 +53,18 @@ def test_page_audit_stream_counts_each_row_once(spark, odd, scratch):
     assert rows_of(got.toPandas(), cols) == rows_of(want.toPandas(), cols)
     total = read_table(spark, odd, "response_pages").distinct().count()
     assert got.agg({"pages": "sum"}).first()[0] == total
+
+
+def test_replayed_batch_changes_nothing(spark, odd, scratch):
+    pages = read_table(spark, odd, "response_pages")
+    searches = read_table(spark, odd, "searches")
+    late, early = pages.randomSplit([0.5, 0.5], seed=7)
+    root = os.path.join(scratch, "out")
+    st.merge_competitor_batch(spark, late, 0, searches, root)
+    st.merge_competitor_batch(spark, late, 0, searches, root)     # replay after a failure before commit
+    st.merge_competitor_batch(spark, early, 1, searches, root)
+    st.merge_competitor_batch(spark, early.limit(5), 2, searches, root)  # exact repeats
+    got = st.read_competitors_table(spark, root)
+    want = r.collect(pages, searches, "competitors")
+    cols = want.columns
+    assert rows_of(got.toPandas(), cols) == rows_of(want.toPandas(), cols)

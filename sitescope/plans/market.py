@@ -188,3 +188,80 @@ def replay_vs_directory_diff(spark: SparkSession, base_dir: str) -> DataFrame:
         "area_id", "place_id",
         F.when(F.col("_d").isNull(), F.lit("replay_only")).otherwise(F.lit("directory_only")).alias("side"),
     )
+
+
+# DuckDB statements of the clean businesses table and the per-site summaries,
+# built on the replay prefix. The white-space class spells out what Java's
+# Unicode-aware \s matches.
+_SPACE = r"[\s\p{Z}\x0B\x85]+"
+_BUSINESSES_CTE = R.REPLAY_CTE_SQL + f""",
+f AS (SELECT h.*, g.tag FROM hits h LEFT JOIN tags g USING (dataset, search_ord) WHERE h.place_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY area_id, dataset, place_id ORDER BY search_ord, page_number, pos) = 1),
+m AS (SELECT *, bool_or(dataset = 'competitors') OVER w AS is_competitor,
+             bool_or(dataset = 'workshops') OVER w AS is_workshop
+      FROM f WINDOW w AS (PARTITION BY area_id, place_id)
+      QUALIFY row_number() OVER (PARTITION BY area_id, place_id ORDER BY dataset) = 1),
+biz AS (SELECT area_id, place_id,
+               nullif(trim(regexp_replace(name, '{_SPACE}', ' ', 'g')), '') AS name,
+               nullif(trim(regexp_replace(address, '{_SPACE}', ' ', 'g')), '') AS address,
+               rating, user_ratings_total, business_status,
+               CASE WHEN latitude BETWEEN -90 AND 90 THEN latitude END AS latitude,
+               CASE WHEN longitude BETWEEN -180 AND 180 THEN longitude END AS longitude,
+               CASE WHEN is_competitor THEN tag END AS keyword_used, is_competitor, is_workshop,
+               business_status IS NULL OR NOT starts_with(business_status, 'CLOSED') AS is_open
+        FROM m)"""
+
+CLEAN_BUSINESSES_SQL = _BUSINESSES_CTE + """
+SELECT * FROM biz
+"""
+
+COMPETITION_SUMMARY_SQL = _BUSINESSES_CTE + """,
+c AS (SELECT b.*, 2 * 6371008.8 * asin(sqrt(least(1, pow(sin(radians(a.latitude - b.latitude) / 2), 2)
+             + cos(radians(b.latitude)) * cos(radians(a.latitude)) * pow(sin(radians(a.longitude - b.longitude) / 2), 2))))
+             AS d
+      FROM biz b JOIN study_areas a USING (area_id)
+      WHERE b.is_competitor AND a.latitude BETWEEN -90 AND 90 AND a.longitude BETWEEN -180 AND 180)
+SELECT a.area_id, count(b.place_id) AS competitors,
+       count(b.place_id) FILTER (WHERE b.is_open) AS open_competitors,
+       count(b.place_id) FILTER (WHERE NOT b.is_open) AS closed_competitors,
+       CASE WHEN a.radius > 0 THEN count(b.place_id) FILTER (WHERE b.is_open) / (pi() * a.radius * a.radius / 1e6) END
+         AS open_per_km2,
+       avg(b.rating) FILTER (WHERE b.is_open) AS mean_rating,
+       sum(b.rating * b.user_ratings_total) FILTER (WHERE b.is_open AND b.rating IS NOT NULL
+                                                    AND b.user_ratings_total IS NOT NULL)
+         / nullif(sum(b.user_ratings_total) FILTER (WHERE b.is_open AND b.rating IS NOT NULL
+                                                    AND b.user_ratings_total IS NOT NULL), 0) AS weighted_rating,
+       CAST(coalesce(sum(b.user_ratings_total) FILTER (WHERE b.is_open), 0) AS BIGINT) AS total_reviews,
+       (SELECT min(c.d) FROM c WHERE c.area_id = a.area_id AND c.is_open AND c.latitude IS NOT NULL
+                                 AND c.longitude IS NOT NULL) AS nearest_m
+FROM study_areas a LEFT JOIN biz b ON b.area_id = a.area_id AND b.is_competitor
+GROUP BY a.area_id, a.radius
+"""
+
+WORKSHOP_SUMMARY_SQL = _BUSINESSES_CTE + """
+SELECT a.area_id, count(b.place_id) FILTER (WHERE b.is_open AND b.is_workshop) AS open_workshops,
+       CASE WHEN a.radius > 0 THEN count(b.place_id) FILTER (WHERE b.is_open AND b.is_workshop)
+                                   / (pi() * a.radius * a.radius / 1e6) END AS workshops_per_km2,
+       count(b.place_id) FILTER (WHERE b.is_open AND b.is_workshop)
+         / nullif(count(b.place_id) FILTER (WHERE b.is_open AND b.is_competitor), 0) AS per_open_competitor,
+       count(b.place_id) FILTER (WHERE b.is_open AND b.is_workshop AND b.is_competitor) AS also_competitor
+FROM study_areas a LEFT JOIN biz b ON b.area_id = a.area_id
+GROUP BY a.area_id, a.radius
+"""
+
+COMPETITOR_WORKSHOP_OVERLAP_SQL = _BUSINESSES_CTE + """
+SELECT area_id, place_id, keyword_used, name, is_open FROM biz WHERE is_competitor AND is_workshop
+"""
+
+TOP_RATED_COMPETITORS_SQL = _BUSINESSES_CTE + """,
+r AS (SELECT area_id, row_number() OVER (PARTITION BY area_id
+                                         ORDER BY rating DESC, user_ratings_total DESC, place_id) AS rank,
+             place_id, name, rating, user_ratings_total
+      FROM biz WHERE is_competitor AND is_open AND rating IS NOT NULL AND user_ratings_total >= 10)
+SELECT * FROM r WHERE rank <= 3
+"""
+
+RATING_HISTOGRAM_SQL = _BUSINESSES_CTE + """
+SELECT area_id, CAST(floor(rating) AS INTEGER) AS band, count(*) AS places, count(*) FILTER (WHERE is_open) AS open_places
+FROM biz WHERE is_competitor GROUP BY ALL
+"""

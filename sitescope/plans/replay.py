@@ -541,3 +541,167 @@ SELECT n.area_id, n.dataset, n.search_ord, n.rows, k.page_keys, k.has_first_page
        coalesce(r.loops, false) AS loops, coalesce(r.failed, false) AS failed
 FROM n JOIN k USING (area_id, dataset, search_ord) LEFT JOIN r USING (area_id, dataset, search_ord)
 """
+
+# DuckDB prefix shared by the statements below: compaction, the recursive
+# chain walk of both datasets, and one row per non-NULL result element of a
+# reachable page with the eight place fields read strictly by JSON type.
+REPLAY_CTE_SQL = """
+WITH RECURSIVE
+pg AS (SELECT area_id, dataset, search_ord, request_token, body, fetched_at FROM response_pages
+       QUALIFY row_number() OVER (PARTITION BY area_id, dataset, search_ord, request_token
+                                  ORDER BY fetched_at DESC, body DESC NULLS LAST) = 1),
+t AS (SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS j FROM pg),
+tk AS (SELECT *, CASE WHEN json_type(j, '$.next_page_token') = 'VARCHAR'
+                      THEN nullif(json_extract_string(j, '$.next_page_token'), '') END AS nxt FROM t),
+chain(area_id, dataset, search_ord, request_token, nxt, page_number, visited) AS (
+  SELECT area_id, dataset, search_ord, request_token, nxt, 1, [''] FROM tk WHERE request_token IS NULL
+  UNION ALL
+  SELECT tk.area_id, tk.dataset, tk.search_ord, tk.request_token, tk.nxt, c.page_number + 1,
+         list_append(c.visited, tk.request_token)
+  FROM chain c JOIN tk ON tk.area_id = c.area_id AND tk.dataset = c.dataset AND tk.search_ord = c.search_ord
+                       AND tk.request_token = c.nxt
+  WHERE NOT list_contains(c.visited, tk.request_token)),
+reached AS (SELECT c.area_id, c.dataset, c.search_ord, c.page_number, c.request_token, tk.fetched_at, tk.j,
+                   tk.body FROM chain c JOIN tk
+            ON tk.area_id = c.area_id AND tk.dataset = c.dataset AND tk.search_ord = c.search_ord
+            AND tk.request_token IS NOT DISTINCT FROM c.request_token),
+idx AS (SELECT *, unnest(range(CASE WHEN json_type(j, '$.results') = 'ARRAY'
+                                    THEN CAST(json_array_length(j, '$.results') AS BIGINT) ELSE 0 END)) AS pos
+        FROM reached),
+el AS (SELECT area_id, dataset, search_ord, page_number, pos,
+              json_extract(j, '$.results[' || pos || ']') AS e FROM idx),
+hits AS (SELECT area_id, dataset, search_ord, page_number, pos,
+  CASE WHEN json_type(e, '$.place_id') = 'VARCHAR' THEN json_extract_string(e, '$.place_id') END AS place_id,
+  CASE WHEN json_type(e, '$.name') = 'VARCHAR' THEN json_extract_string(e, '$.name') END AS name,
+  CASE WHEN json_type(e, '$.vicinity') = 'VARCHAR' THEN json_extract_string(e, '$.vicinity') END AS address,
+  CASE WHEN json_type(e, '$.rating') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract(e, '$.rating') AS DOUBLE) END AS rating,
+  CASE WHEN json_type(e, '$.user_ratings_total') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        AND CAST(json_extract(e, '$.user_ratings_total') AS DOUBLE)
+            = floor(CAST(json_extract(e, '$.user_ratings_total') AS DOUBLE))
+       THEN CAST(CAST(json_extract(e, '$.user_ratings_total') AS DOUBLE) AS BIGINT) END AS user_ratings_total,
+  CASE WHEN json_type(e, '$.business_status') = 'VARCHAR'
+       THEN json_extract_string(e, '$.business_status') END AS business_status,
+  CASE WHEN json_type(e, '$.geometry.location.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract(e, '$.geometry.location.lat') AS DOUBLE) END AS latitude,
+  CASE WHEN json_type(e, '$.geometry.location.lng') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract(e, '$.geometry.location.lng') AS DOUBLE) END AS longitude
+  FROM el WHERE json_type(e) <> 'NULL'),
+tags AS (SELECT DISTINCT ON (dataset, search_ord) dataset, search_ord,
+                CASE dataset WHEN 'competitors' THEN keyword WHEN 'workshops' THEN place_type END AS tag
+         FROM searches)"""
+
+# Every hit of both datasets, numbered per site and dataset in collection order.
+UNION_HITS_SQL = REPLAY_CTE_SQL + """
+SELECT h.area_id, h.dataset,
+       row_number() OVER (PARTITION BY h.area_id, h.dataset ORDER BY h.search_ord, h.page_number, h.pos) AS seq,
+       h.search_ord, h.page_number, h.pos, h.place_id, g.tag
+FROM hits h LEFT JOIN tags g USING (dataset, search_ord)
+"""
+
+# What each competitor search adds per site.
+KEYWORD_YIELD_SQL = REPLAY_CTE_SQL + """,
+p AS (SELECT area_id, search_ord, count(*) AS pages FROM reached WHERE dataset = 'competitors' GROUP BY ALL),
+h AS (SELECT area_id, search_ord, count(*) AS hits FROM hits WHERE dataset = 'competitors' GROUP BY ALL),
+f AS (SELECT * FROM hits WHERE dataset = 'competitors' AND place_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY area_id, place_id ORDER BY search_ord, page_number, pos) = 1),
+n AS (SELECT area_id, search_ord, count(*) AS new_places FROM f GROUP BY ALL)
+SELECT p.area_id, p.search_ord, s.keyword, p.pages, coalesce(h.hits, 0) AS hits,
+       coalesce(n.new_places, 0) AS new_places
+FROM p LEFT JOIN h USING (area_id, search_ord) LEFT JOIN n USING (area_id, search_ord)
+LEFT JOIN (SELECT DISTINCT ON (search_ord) search_ord, keyword FROM searches WHERE dataset = 'competitors') s
+       USING (search_ord)
+"""
+
+# Reachable pages by dataset and response status.
+STATUS_SUMMARY_SQL = REPLAY_CTE_SQL + """
+SELECT dataset, CASE WHEN j IS NULL THEN 'CORRUPT'
+                     WHEN json_type(j, '$.status') = 'VARCHAR' THEN json_extract_string(j, '$.status')
+                     ELSE 'MISSING' END AS status,
+       count(*) AS pages, count(DISTINCT area_id) AS areas
+FROM reached GROUP BY ALL
+"""
+
+# DuckDB condition: a result element holds a collector field of the wrong JSON type.
+_ELEMENT_MISTYPED_SQL = " OR ".join(
+    [f"coalesce(json_type(e, '$.{f}') NOT IN ('VARCHAR', 'NULL'), false)"
+     for f in ("place_id", "name", "vicinity", "business_status")]
+    + [f"coalesce(json_type(e, '$.{f}') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), false)"
+       for f in ("rating", "user_ratings_total", "geometry.location.lat", "geometry.location.lng")])
+
+# Every archive row decoded: status, token, result count and corruption.
+PARSE_PAGES_SQL = f"""
+WITH t AS (SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS j
+           FROM response_pages),
+u AS (SELECT *, CASE WHEN json_type(j, '$.results') = 'ARRAY' THEN json_extract(j, '$.results[*]') END AS els
+      FROM t)
+SELECT area_id, dataset, search_ord, request_token, fetched_at,
+       CASE WHEN json_type(j, '$.status') = 'VARCHAR' THEN json_extract_string(j, '$.status') END AS status,
+       CASE WHEN json_type(j, '$.next_page_token') = 'VARCHAR'
+            THEN json_extract_string(j, '$.next_page_token') END AS next_page_token,
+       CAST(len(els) AS INTEGER) AS n_results,
+       j IS NULL OR coalesce(len(list_filter(els, lambda e: {_ELEMENT_MISTYPED_SQL})) > 0, false) AS is_corrupt
+FROM u
+"""
+
+# Each reachable page with its result count, token presence, status and corruption.
+PAGE_AUDIT_SQL = REPLAY_CTE_SQL + f""",
+u AS (SELECT *, CASE WHEN json_type(j, '$.results') = 'ARRAY' THEN json_extract(j, '$.results[*]') END AS els
+      FROM reached)
+SELECT area_id, dataset, search_ord, page_number, CAST(coalesce(len(els), 0) AS INTEGER) AS n_results,
+       coalesce(json_type(j, '$.next_page_token') = 'VARCHAR', false) AS has_token,
+       CASE WHEN json_type(j, '$.status') = 'VARCHAR' THEN json_extract_string(j, '$.status') END AS status,
+       j IS NULL OR coalesce(len(list_filter(els, lambda e: {_ELEMENT_MISTYPED_SQL})) > 0, false) AS is_corrupt
+FROM u
+"""
+
+# The chain pages, the hits and their projections, as the replay views return them.
+FOLLOW_PAGES_SQL = REPLAY_CTE_SQL + """
+SELECT area_id, dataset, search_ord, page_number, request_token, fetched_at FROM reached
+"""
+
+EXPLODE_RESULTS_SQL = REPLAY_CTE_SQL + """
+SELECT area_id, dataset, search_ord, page_number, pos, place_id FROM hits
+"""
+
+PROJECT_PLACES_SQL = REPLAY_CTE_SQL + """
+SELECT area_id, dataset, search_ord, page_number, pos, place_id, name, address, rating, user_ratings_total,
+       business_status, latitude, longitude FROM hits
+"""
+
+TAG_SEARCH_SQL = REPLAY_CTE_SQL + """
+SELECT h.area_id, h.dataset, h.search_ord, h.page_number, h.pos, h.place_id, g.tag
+FROM hits h LEFT JOIN tags g USING (dataset, search_ord)
+"""
+
+# First hit per site, dataset and place, and the per-site counts and preview built on it.
+_FIRSTS_CTE = REPLAY_CTE_SQL + """,
+firsts AS (SELECT *, count(*) OVER (PARTITION BY area_id, dataset, place_id) AS hits FROM hits
+           QUALIFY row_number() OVER (PARTITION BY area_id, dataset, place_id
+                                      ORDER BY search_ord, page_number, pos) = 1)"""
+
+DEDUP_FIRST_SQL = _FIRSTS_CTE + """
+SELECT area_id, dataset, place_id, search_ord AS first_search_ord, page_number AS first_page, pos AS first_pos,
+       name, hits FROM firsts
+"""
+
+COUNT_PLACES_SQL = _FIRSTS_CTE + """,
+n AS (SELECT area_id, dataset, count(*) AS n FROM firsts GROUP BY ALL)
+SELECT a.area_id, d.dataset, coalesce(n.n, 0) AS n
+FROM study_areas a CROSS JOIN (VALUES ('competitors'), ('workshops')) d(dataset)
+LEFT JOIN n ON n.area_id = a.area_id AND n.dataset = d.dataset
+"""
+
+PREVIEW_SQL = _FIRSTS_CTE + """,
+p AS (SELECT dataset, row_number() OVER (PARTITION BY dataset ORDER BY area_id, search_ord, page_number, pos)
+             AS row_no, area_id, place_id, name, rating, business_status FROM firsts)
+SELECT * FROM p WHERE row_no <= 5
+"""
+
+KEYWORD_OVERLAP_SQL = REPLAY_CTE_SQL + """,
+found AS (SELECT DISTINCT area_id, place_id, search_ord FROM hits
+          WHERE dataset = 'competitors' AND place_id IS NOT NULL)
+SELECT a.area_id, a.search_ord AS ord_a, b.search_ord AS ord_b, count(*) AS shared
+FROM found a JOIN found b ON a.area_id = b.area_id AND a.place_id = b.place_id AND a.search_ord < b.search_ord
+GROUP BY ALL
+"""

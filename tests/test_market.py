@@ -70,3 +70,18 @@ def test_distinct_estimate_within_five_percent(spark, sf01):
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_workshop_classifier_holdout_accuracy(spark, request, which):
     assert models.workshop_holdout_accuracy(spark, request.getfixturevalue(which)) >= 0.95
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("job,sql", [(m.clean_businesses, m.CLEAN_BUSINESSES_SQL),
+                                     (m.competition_summary, m.COMPETITION_SUMMARY_SQL),
+                                     (m.workshop_summary, m.WORKSHOP_SUMMARY_SQL),
+                                     (m.competitor_workshop_overlap, m.COMPETITOR_WORKSHOP_OVERLAP_SQL),
+                                     (m.top_rated_competitors, m.TOP_RATED_COMPETITORS_SQL),
+                                     (m.rating_histogram, m.RATING_HISTOGRAM_SQL)],
+                         ids=["clean_businesses", "competition_summary", "workshop_summary",
+                              "competitor_workshop_overlap", "top_rated_competitors", "rating_histogram"])
+def test_market_tables_match_duckdb_statements(spark, request, which, job, sql):
+    from conftest import assert_same_rows, duck
+    base = request.getfixturevalue(which)
+    assert_same_rows(job(spark, base), duck(base, sql))

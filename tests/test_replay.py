@@ -165,3 +165,20 @@ def test_chain_integrity_matches_duckdb_statement(spark, request, which):
     from conftest import assert_same_rows, duck
     base = request.getfixturevalue(which)
     assert_same_rows(r.chain_integrity_report(spark, base), duck(base, r.CHAIN_INTEGRITY_SQL))
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("job,sql", [(r.union_hits, r.UNION_HITS_SQL), (r.keyword_yield, r.KEYWORD_YIELD_SQL),
+                                     (r.status_summary, r.STATUS_SUMMARY_SQL),
+                                     (r.parse_pages, r.PARSE_PAGES_SQL), (r.page_audit, r.PAGE_AUDIT_SQL),
+                                     (r.follow_pages, r.FOLLOW_PAGES_SQL), (r.explode_results, r.EXPLODE_RESULTS_SQL),
+                                     (r.project_places, r.PROJECT_PLACES_SQL), (r.tag_search, r.TAG_SEARCH_SQL),
+                                     (r.dedup_first, r.DEDUP_FIRST_SQL), (r.count_places, r.COUNT_PLACES_SQL),
+                                     (r.preview, r.PREVIEW_SQL), (r.keyword_overlap, r.KEYWORD_OVERLAP_SQL)],
+                         ids=["union_hits", "keyword_yield", "status_summary", "parse_pages", "page_audit",
+                              "follow_pages", "explode_results", "project_places", "tag_search", "dedup_first",
+                              "count_places", "preview", "keyword_overlap"])
+def test_replay_reports_match_duckdb_statements(spark, request, which, job, sql):
+    from conftest import assert_same_rows, duck
+    base = request.getfixturevalue(which)
+    assert_same_rows(job(spark, base), duck(base, sql))

@@ -1,9 +1,10 @@
-"""Directory searches compared with DuckDB statements of the same result."""
+"""Directory searches and spatial reports compared with DuckDB statements of the same result."""
 
 import pytest
 
 from conftest import assert_same_rows, duck
 from sitescope.plans import directory as d
+from sitescope.plans import geo_reports as g
 
 CASES = [
     (d.nearby_competitors, d.NEARBY_COMPETITORS_SQL),
@@ -14,6 +15,12 @@ CASES = [
     (d.match_keywords_job, d.MATCH_KEYWORDS_SQL),
     (d.reference_area_competitors, d.STUDY_CENTRE_COMPETITORS_SQL),
     (d.reference_area_workshops, d.STUDY_CENTRE_WORKSHOPS_SQL),
+    (g.place_area_multiplicity, g.PLACE_AREA_MULTIPLICITY_SQL),
+    (g.area_overlaps, g.AREA_OVERLAPS_SQL),
+    (g.nearest_competitors_topk, g.NEAREST_COMPETITORS_TOPK_SQL),
+    (g.radius_sweep, g.RADIUS_SWEEP_SQL),
+    (g.grid_density, g.GRID_DENSITY_SQL),
+    (g.hotspot_cells_topk, g.HOTSPOT_CELLS_TOPK_SQL),
 ]
 
 

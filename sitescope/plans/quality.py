@@ -149,3 +149,70 @@ def ingest_raw_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
             F.coalesce("null_keys", F.lit(0)).cast("bigint").alias("null_keys"),
         ))
     return reduce(DataFrame.unionByName, parts)
+
+
+# DuckDB statements of the validators' reports, one SELECT per problem rule.
+_NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+_NUMBER_OR_NULL = "('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')"
+_ELEMENT_UNUSABLE_SQL = (
+    "json_type(e) <> 'OBJECT' OR coalesce(json_type(e, '$.place_id') <> 'VARCHAR', true)"
+    + "".join(f" OR coalesce(json_type(e, '$.{f}') NOT IN {_NUMBER_OR_NULL}, false)"
+              for f in ("rating", "geometry.location.lat", "geometry.location.lng"))
+    + " OR coalesce(json_type(e, '$.user_ratings_total') <> 'NULL' AND ("
+      f"json_type(e, '$.user_ratings_total') NOT IN {_NUMBER_TYPES} "
+      "OR CAST(json_extract(e, '$.user_ratings_total') AS DOUBLE) "
+      "<> floor(CAST(json_extract(e, '$.user_ratings_total') AS DOUBLE))), false)"
+)
+
+VALIDATE_RESPONSE_PAGES_SQL = f"""
+WITH d AS (SELECT area_id, dataset, search_ord, request_token, body, fetched_at, count(*) AS copies
+           FROM response_pages GROUP BY ALL),
+t AS (SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS j FROM d),
+u AS (SELECT *, CASE WHEN json_type(j, '$.status') = 'VARCHAR' THEN json_extract_string(j, '$.status') END AS status,
+             CASE WHEN json_type(j, '$.results') = 'ARRAY' THEN json_extract(j, '$.results[*]') END AS els
+      FROM t)
+SELECT area_id, dataset, search_ord, request_token, fetched_at, status,
+       CASE WHEN body IS NULL THEN 'null_body' WHEN j IS NULL THEN 'not_json'
+            WHEN status IS NOT NULL AND status NOT IN ('OK', 'ZERO_RESULTS') THEN 'error_status'
+            WHEN status = 'OK' AND els IS NULL THEN 'no_results' END AS problem,
+       CAST(coalesce(len(list_filter(els, lambda e: {_ELEMENT_UNUSABLE_SQL})), 0) AS BIGINT) AS bad_results,
+       copies
+FROM u
+"""
+
+VALIDATE_STUDY_AREAS_SQL = """
+SELECT area_id, 'bad_radius' AS problem, label, latitude, longitude, radius FROM study_areas
+WHERE radius IS NULL OR radius <= 0
+UNION ALL
+SELECT area_id, 'bad_centre', label, latitude, longitude, radius FROM study_areas
+WHERE latitude IS NULL OR longitude IS NULL OR isnan(latitude) OR isnan(longitude)
+   OR latitude NOT BETWEEN -90 AND 90 OR longitude NOT BETWEEN -180 AND 180
+"""
+
+VALIDATE_PLACES_SQL = """
+WITH p AS (SELECT DISTINCT ON (place_id, collected_at) * FROM places),
+q AS (SELECT *, latitude IS NULL OR longitude IS NULL OR isnan(latitude) OR isnan(longitude) AS missing FROM p)
+SELECT place_id, collected_at, 'no_coordinates' AS problem FROM q WHERE missing
+UNION ALL
+SELECT place_id, collected_at, 'bad_coordinates' FROM q
+WHERE NOT missing AND (latitude NOT BETWEEN -90 AND 90 OR longitude NOT BETWEEN -180 AND 180
+                       OR (latitude = 0 AND longitude = 0))
+UNION ALL
+SELECT place_id, collected_at, 'bad_rating' FROM q WHERE rating IS NOT NULL AND (isnan(rating) OR rating NOT BETWEEN 1 AND 5)
+UNION ALL
+SELECT place_id, collected_at, 'bad_reviews' FROM q WHERE user_ratings_total < 0
+"""
+
+VALIDATE_SECTORS_SQL = """
+WITH n AS (SELECT sector_id, count(*) AS k FROM sectors GROUP BY ALL),
+s AS (SELECT DISTINCT * FROM sectors)
+SELECT DISTINCT sector_id, problem FROM (
+  SELECT sector_id, 'repeated' AS problem FROM n WHERE k > 1
+  UNION ALL SELECT sector_id, 'zero_area' FROM s WHERE area_m2 <= 0
+  UNION ALL SELECT sector_id, 'households_exceed_population' FROM s
+            WHERE households IS NOT NULL AND households > population
+  UNION ALL SELECT sector_id, 'no_income' FROM s WHERE income_total IS NULL AND population > 0
+  UNION ALL SELECT sector_id, 'bad_centroid' FROM s
+            WHERE isnan(latitude) OR isnan(longitude) OR latitude NOT BETWEEN -90 AND 90
+               OR longitude NOT BETWEEN -180 AND 180)
+"""

@@ -85,3 +85,15 @@ def test_market_tables_match_duckdb_statements(spark, request, which, job, sql):
     from conftest import assert_same_rows, duck
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), duck(base, sql))
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("job,sql", [(q.validate_response_pages, q.VALIDATE_RESPONSE_PAGES_SQL),
+                                     (q.validate_study_areas, q.VALIDATE_STUDY_AREAS_SQL),
+                                     (q.validate_places, q.VALIDATE_PLACES_SQL),
+                                     (q.validate_sectors, q.VALIDATE_SECTORS_SQL)],
+                         ids=["response_pages", "study_areas", "places", "sectors"])
+def test_validators_match_duckdb_statements(spark, request, scratch, which, job, sql):
+    from conftest import assert_same_rows, duck
+    base = request.getfixturevalue(which)
+    assert_same_rows(job(spark, base, f"{scratch}/checked"), duck(base, sql))

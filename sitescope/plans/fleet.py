@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitescope.functions.geo import per_km2, valid_site
-from sitescope.plans.demographics import population_total_of, zone_weights_of
+from sitescope.plans.demographics import POPULATION_TOTAL_SQL, population_total_of, zone_weights_of
 from sitescope.sources.tables import Inputs
 
 AS_OF_YEAR = 2026
@@ -204,3 +204,9 @@ SELECT zone_id, model_year, vehicles,
                  / sum(vehicles) OVER (PARTITION BY zone_id) END AS cumulative_share
 FROM y
 """
+
+VEHICLES_PER_CAPITA_SQL = f"""
+WITH v AS ({FLEET_SIZE_SQL}), p AS ({POPULATION_TOTAL_SQL})
+SELECT area_id, v.vehicles, p.population, CASE WHEN p.population <> 0 THEN v.vehicles / p.population END AS per_capita
+FROM v JOIN p USING (area_id)
+"""

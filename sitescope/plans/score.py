@@ -169,3 +169,89 @@ def market_gap_areas(spark: SparkSession, base_dir: str, min_population: int = 1
     return (pop.join(comp, "area_id").join(work, "area_id")
             .where((F.col("population") >= min_population) & (F.col("open_competitors") == 0))
             .select("area_id", "population", "open_workshops"))
+
+
+# DuckDB statements of the profile and the scores, composed from the
+# statements of the per-site summaries.
+AREA_PROFILE_SQL = f"""
+SELECT a.area_id, a.label, a.latitude, a.longitude, a.radius,
+       c.competitors, c.open_competitors, c.open_per_km2, c.mean_rating, c.weighted_rating, c.nearest_m,
+       w.open_workshops, w.workshops_per_km2, p.population, d.density, i.income_total, i.per_person,
+       f.vehicles, f.vehicles_per_km2, v.mean_age, v.old_share
+FROM study_areas a
+LEFT JOIN ({M.COMPETITION_SUMMARY_SQL}) c USING (area_id)
+LEFT JOIN ({M.WORKSHOP_SUMMARY_SQL}) w USING (area_id)
+LEFT JOIN ({D.POPULATION_TOTAL_SQL}) p USING (area_id)
+LEFT JOIN ({D.POPULATION_DENSITY_SQL}) d USING (area_id)
+LEFT JOIN ({D.INCOME_INDICATORS_SQL}) i USING (area_id)
+LEFT JOIN ({FL.FLEET_SIZE_SQL}) f USING (area_id)
+LEFT JOIN ({FL.VEHICLE_AGE_SQL}) v USING (area_id)
+"""
+
+
+def _scaled_sql(c: str) -> str:
+    return (f"CASE WHEN p.{c} IS NULL THEN NULL WHEN r.hi_{c} = r.lo_{c} THEN 0.5 "
+            f"ELSE (p.{c} - r.lo_{c}) / (r.hi_{c} - r.lo_{c}) END AS n_{c}")
+
+
+def _mean_present_sql(a: str, b: str) -> str:
+    return (f"CASE WHEN n_{a} IS NULL AND n_{b} IS NULL THEN NULL ELSE (coalesce(n_{a}, 0) + coalesce(n_{b}, 0)) "
+            f"/ (CAST(n_{a} IS NOT NULL AS INTEGER) + CAST(n_{b} IS NOT NULL AS INTEGER)) END")
+
+
+_DIMENSIONS_SQL = f"""
+prof AS ({AREA_PROFILE_SQL}),
+r AS (SELECT {', '.join(f'min({c}) AS lo_{c}, max({c}) AS hi_{c}' for c in SCALED_FEATURES)} FROM prof),
+n AS (SELECT p.area_id, {', '.join(_scaled_sql(c) for c in SCALED_FEATURES)} FROM prof p CROSS JOIN r),
+dims AS (SELECT area_id, 1 - n_open_per_km2 AS competition, n_workshops_per_km2 AS related,
+                {_mean_present_sql('density', 'per_person')} AS socioeconomic,
+                {_mean_present_sql('vehicles_per_km2', 'mean_age')} AS fleet FROM n)"""
+
+
+def _weighted_sql(w: dict[str, str]) -> tuple[str, str]:
+    """(score, dims used) of DuckDB expressions for weights given as SQL expressions."""
+    take = {d: f"({d} IS NOT NULL AND {w[d]} > 0)" for d in DIMENSIONS}
+    num = " + ".join(f"CASE WHEN {take[d]} THEN {w[d]} * {d} ELSE 0 END" for d in DIMENSIONS)
+    den = " + ".join(f"CASE WHEN {take[d]} THEN {w[d]} ELSE 0 END" for d in DIMENSIONS)
+    used = " + ".join(f"CAST({take[d]} AS INTEGER)" for d in DIMENSIONS)
+    return f"CASE WHEN ({den}) > 0 THEN round(100.0 * ({num}) / ({den}), 4) END", used
+
+
+_EQUAL_SCORE_SQL, _EQUAL_USED_SQL = _weighted_sql({d: "0.25" for d in DIMENSIONS})
+
+OPPORTUNITY_RANKING_SQL = f"""
+WITH {_DIMENSIONS_SQL},
+s AS (SELECT *, CAST({_EQUAL_USED_SQL} AS INTEGER) AS dims_used, {_EQUAL_SCORE_SQL} AS score FROM dims)
+SELECT area_id, competition, related, socioeconomic, fleet, dims_used, score,
+       CASE WHEN score IS NOT NULL THEN CAST(rank() OVER (ORDER BY score DESC NULLS LAST) AS INTEGER) END AS rank
+FROM s
+"""
+
+OPPORTUNITY_TOPK_SQL = f"""
+WITH ranked AS ({OPPORTUNITY_RANKING_SQL}),
+t AS (SELECT CAST(row_number() OVER (ORDER BY score DESC, area_id) AS INTEGER) AS row_no, k.area_id, a.label,
+             k.score, k.rank
+      FROM ranked k JOIN study_areas a USING (area_id) WHERE k.score IS NOT NULL)
+SELECT * FROM t WHERE row_no <= 10
+"""
+
+_SET_SCORE_SQL, _ = _weighted_sql({d: f"ws.w_{d}" for d in DIMENSIONS})
+
+SCORE_WEIGHT_SENSITIVITY_SQL = f"""
+WITH {_DIMENSIONS_SQL},
+ws(weights, w_competition, w_related, w_socioeconomic, w_fleet) AS (VALUES
+  ('equal', 0.25, 0.25, 0.25, 0.25), ('competition', 1.0, 0.0, 0.0, 0.0), ('related', 0.0, 1.0, 0.0, 0.0),
+  ('socioeconomic', 0.0, 0.0, 1.0, 0.0), ('fleet', 0.0, 0.0, 0.0, 1.0)),
+s AS (SELECT ws.weights, dims.area_id, {_SET_SCORE_SQL} AS score FROM dims CROSS JOIN ws)
+SELECT weights, area_id, score,
+       CASE WHEN score IS NOT NULL
+            THEN CAST(rank() OVER (PARTITION BY weights ORDER BY score DESC NULLS LAST) AS INTEGER) END AS rank
+FROM s
+"""
+
+MARKET_GAP_AREAS_SQL = f"""
+SELECT p.area_id, p.population, w.open_workshops
+FROM ({D.POPULATION_TOTAL_SQL}) p JOIN ({M.COMPETITION_SUMMARY_SQL}) c USING (area_id)
+JOIN ({M.WORKSHOP_SUMMARY_SQL}) w USING (area_id)
+WHERE p.population >= 10000 AND c.open_competitors = 0
+"""

@@ -1,7 +1,9 @@
 """Opportunity score laws and rank semantics."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from sitescope.plans import fleet as fl
 from sitescope.plans import score as s
 
 PROFILE = ("area_id bigint, open_per_km2 double, workshops_per_km2 double, density double, "
@@ -34,3 +36,18 @@ def test_sensitivity_has_every_area_per_set(spark, sf001):
     counts = {r.weights: r["count"] for r in out.groupBy("weights").count().collect()}
     assert counts == {w: n_areas for w in s.WEIGHT_SETS}
     assert out.where(F.col("score") > 100).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("job,sql", [(s.area_profile, s.AREA_PROFILE_SQL),
+                                     (s.opportunity_ranking, s.OPPORTUNITY_RANKING_SQL),
+                                     (s.opportunity_topk, s.OPPORTUNITY_TOPK_SQL),
+                                     (s.score_weight_sensitivity, s.SCORE_WEIGHT_SENSITIVITY_SQL),
+                                     (s.market_gap_areas, s.MARKET_GAP_AREAS_SQL),
+                                     (fl.vehicles_per_capita, fl.VEHICLES_PER_CAPITA_SQL)],
+                         ids=["area_profile", "opportunity_ranking", "opportunity_topk",
+                              "score_weight_sensitivity", "market_gap_areas", "vehicles_per_capita"])
+def test_scores_match_duckdb_statements(spark, request, which, job, sql):
+    from conftest import assert_same_rows, duck
+    base = request.getfixturevalue(which)
+    assert_same_rows(job(spark, base), duck(base, sql))

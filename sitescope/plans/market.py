@@ -15,7 +15,7 @@ from sitescope.functions.geo import haversine_m, per_km2, valid_point
 from sitescope.functions.text import is_open, squash_space
 from sitescope.operators.radius_join import checked_broadcast
 from sitescope.plans import replay as R
-from sitescope.plans.directory import nearby_search
+from sitescope.plans.directory import NEARBY_COMPETITORS_SQL, nearby_search
 from sitescope.sources.tables import Inputs
 
 # Areas tables up to this many rows are broadcast to per-area joins.
@@ -265,3 +265,13 @@ RATING_HISTOGRAM_SQL = _BUSINESSES_CTE + """
 SELECT area_id, CAST(floor(rating) AS INTEGER) AS band, count(*) AS places, count(*) FILTER (WHERE is_open) AS open_places
 FROM biz WHERE is_competitor GROUP BY ALL
 """
+
+REPLAY_VS_DIRECTORY_DIFF_SQL = f"""
+WITH r AS (SELECT area_id, place_id FROM ({CLEAN_BUSINESSES_SQL}) b
+           WHERE is_competitor AND area_id IN (SELECT area_id FROM study_areas)),
+d AS (SELECT area_id, place_id FROM ({NEARBY_COMPETITORS_SQL}) n WHERE area_id IN (SELECT area_id FROM study_areas))
+SELECT coalesce(r.area_id, d.area_id) AS area_id, coalesce(r.place_id, d.place_id) AS place_id,
+       CASE WHEN d.place_id IS NULL THEN 'replay_only' ELSE 'directory_only' END AS side
+FROM r FULL OUTER JOIN d ON r.area_id = d.area_id AND r.place_id = d.place_id
+WHERE r.place_id IS NULL OR d.place_id IS NULL
+"""

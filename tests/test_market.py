@@ -78,9 +78,11 @@ def test_workshop_classifier_holdout_accuracy(spark, request, which):
                                      (m.workshop_summary, m.WORKSHOP_SUMMARY_SQL),
                                      (m.competitor_workshop_overlap, m.COMPETITOR_WORKSHOP_OVERLAP_SQL),
                                      (m.top_rated_competitors, m.TOP_RATED_COMPETITORS_SQL),
-                                     (m.rating_histogram, m.RATING_HISTOGRAM_SQL)],
+                                     (m.rating_histogram, m.RATING_HISTOGRAM_SQL),
+                                     (m.replay_vs_directory_diff, m.REPLAY_VS_DIRECTORY_DIFF_SQL)],
                          ids=["clean_businesses", "competition_summary", "workshop_summary",
-                              "competitor_workshop_overlap", "top_rated_competitors", "rating_histogram"])
+                              "competitor_workshop_overlap", "top_rated_competitors", "rating_histogram",
+                              "replay_vs_directory_diff"])
 def test_market_tables_match_duckdb_statements(spark, request, which, job, sql):
     from conftest import assert_same_rows, duck
     base = request.getfixturevalue(which)

@@ -705,3 +705,45 @@ SELECT a.area_id, a.search_ord AS ord_a, b.search_ord AS ord_b, count(*) AS shar
 FROM found a JOIN found b ON a.area_id = b.area_id AND a.place_id = b.place_id AND a.search_ord < b.search_ord
 GROUP BY ALL
 """
+
+# Competitors per site and UTC fetch day: the collector's rules applied to
+# each day's rows alone (every key below carries the day).
+COMPETITOR_TREND_DAILY_SQL = """
+WITH RECURSIVE
+raw AS (SELECT *, CAST(timezone('UTC', fetched_at) AS DATE) AS day FROM response_pages
+        WHERE dataset = 'competitors'),
+pg AS (SELECT * FROM raw
+       QUALIFY row_number() OVER (PARTITION BY day, area_id, search_ord, request_token
+                                  ORDER BY fetched_at DESC, body DESC NULLS LAST) = 1),
+tk AS (SELECT *, CASE WHEN json_type(j, '$.next_page_token') = 'VARCHAR'
+                      THEN nullif(json_extract_string(j, '$.next_page_token'), '') END AS nxt
+       FROM (SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS j FROM pg)),
+chain(day, area_id, search_ord, request_token, nxt, page_number, visited) AS (
+  SELECT day, area_id, search_ord, request_token, nxt, 1, [''] FROM tk WHERE request_token IS NULL
+  UNION ALL
+  SELECT tk.day, tk.area_id, tk.search_ord, tk.request_token, tk.nxt, c.page_number + 1,
+         list_append(c.visited, tk.request_token)
+  FROM chain c JOIN tk ON tk.day = c.day AND tk.area_id = c.area_id AND tk.search_ord = c.search_ord
+                       AND tk.request_token = c.nxt
+  WHERE NOT list_contains(c.visited, tk.request_token)),
+reached AS (SELECT c.day, c.area_id, c.search_ord, c.page_number, tk.j FROM chain c JOIN tk
+            ON tk.day = c.day AND tk.area_id = c.area_id AND tk.search_ord = c.search_ord
+            AND tk.request_token IS NOT DISTINCT FROM c.request_token),
+idx AS (SELECT *, unnest(range(CASE WHEN json_type(j, '$.results') = 'ARRAY'
+                                    THEN CAST(json_array_length(j, '$.results') AS BIGINT) ELSE 0 END)) AS pos
+        FROM reached),
+el AS (SELECT day, area_id, search_ord, page_number, pos, json_extract(j, '$.results[' || pos || ']') AS e FROM idx),
+hits AS (SELECT day, area_id, search_ord, page_number, pos,
+                CASE WHEN json_type(e, '$.place_id') = 'VARCHAR' THEN json_extract_string(e, '$.place_id') END
+                  AS place_id,
+                CASE WHEN json_type(e, '$.business_status') = 'VARCHAR'
+                     THEN json_extract_string(e, '$.business_status') END AS business_status
+         FROM el WHERE json_type(e) <> 'NULL'),
+firsts AS (SELECT * FROM hits WHERE place_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY day, area_id, place_id ORDER BY search_ord, page_number, pos) = 1),
+n AS (SELECT day, area_id, count(*) AS competitors,
+             count(*) FILTER (WHERE business_status IS NULL OR NOT starts_with(business_status, 'CLOSED'))
+               AS open_competitors FROM firsts GROUP BY ALL)
+SELECT d.area_id, d.day, coalesce(n.competitors, 0) AS competitors, coalesce(n.open_competitors, 0) AS open_competitors
+FROM (SELECT DISTINCT area_id, day FROM raw WHERE request_token IS NULL) d LEFT JOIN n USING (area_id, day)
+"""

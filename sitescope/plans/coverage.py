@@ -114,3 +114,38 @@ def place_entity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     sizes = members.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return members.join(sizes.where(F.col("cluster_size") >= 2), "cluster_id").select(
         "place_id", "cluster_id", "cluster_size")
+
+
+# DuckDB statements by brute force: every sector against every valid site,
+# and name clusters as reachability over same-name links.
+_VALID_SITES_SQL = """sites AS (SELECT area_id, latitude AS clat, longitude AS clng, radius FROM study_areas
+          WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND radius > 0)"""
+
+UNCOVERED_SECTORS_SQL = f"""
+WITH {_VALID_SITES_SQL},
+sec AS (SELECT DISTINCT * FROM sectors WHERE population > 0 AND NOT isnan(latitude) AND NOT isnan(longitude)
+        AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+g AS (SELECT sec.sector_id, sec.zone_id, sec.population, sites.area_id,
+             2 * 6371008.8 * asin(sqrt(least(1, pow(sin(radians(sites.clat - sec.latitude) / 2), 2)
+                 + cos(radians(sec.latitude)) * cos(radians(sites.clat))
+                 * pow(sin(radians(sites.clng - sec.longitude) / 2), 2)))) - sites.radius AS gap
+      FROM sec CROSS JOIN sites)
+SELECT sector_id, any_value(zone_id) AS zone_id, any_value(population) AS population,
+       first(area_id ORDER BY gap, area_id) AS nearest_area_id, min(gap) AS gap_m
+FROM g GROUP BY sector_id HAVING min(gap) > 0
+"""
+
+PLACE_ENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE
+cur AS (SELECT * FROM places QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY collected_at DESC) = 1),
+p AS (SELECT place_id, latitude, longitude,
+             trim(regexp_replace(strip_accents(lower(name)), '[\\s\\p{Z}\\x0B\\x85]+', ' ', 'g')) AS k
+      FROM cur WHERE name IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+e AS (SELECT a.place_id AS x, b.place_id AS y FROM p a JOIN p b ON a.k = b.k AND a.place_id <> b.place_id
+      WHERE 2 * 6371008.8 * asin(sqrt(least(1, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+            + cos(radians(a.latitude)) * cos(radians(b.latitude))
+            * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) <= 50),
+reach(x, y) AS (SELECT x, x FROM e UNION SELECT r.x, e.y FROM reach r JOIN e ON r.y = e.x),
+c AS (SELECT x AS place_id, min(y) AS cluster_id FROM reach GROUP BY x)
+SELECT place_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM c
+"""

@@ -132,3 +132,14 @@ SELECT * FROM l
 WHERE prev_collected_at IS NOT NULL AND (rating_before IS DISTINCT FROM rating_after
       OR reviews_before IS DISTINCT FROM reviews_after OR status_before IS DISTINCT FROM status_after)
 """
+
+# The current-places table: latest snapshot per place with first sighting and snapshot count.
+PLACES_CURRENT_SQL = """
+WITH s AS (SELECT DISTINCT ON (place_id, collected_at) * FROM places)
+SELECT place_id, name, address, rating, user_ratings_total, business_status, latitude, longitude, types,
+       collected_at, first_seen, snapshots
+FROM (SELECT *, min(collected_at) OVER w AS first_seen, count(*) OVER w AS snapshots,
+             row_number() OVER (PARTITION BY place_id ORDER BY collected_at DESC) AS k
+      FROM s WINDOW w AS (PARTITION BY place_id))
+WHERE k = 1
+"""

@@ -75,3 +75,16 @@ def export_market_tables(spark: SparkSession, base_dir: str, root: str | None =
         "area_scores": S.opportunity_ranking_of(profile),
     }
     return export_tables(tables, root or fresh_output_dir(spark, "market_tables"))
+
+
+# The raw CSV layer read back: both collected tables, empty text read as NULL.
+RAW_CSV_LAYER_SQL = f"""
+SELECT 'competitors' AS dataset, area_id, nullif(keyword_used, '') AS tag, nullif(place_id, '') AS place_id,
+       nullif(name, '') AS name, nullif(address, '') AS address, rating, user_ratings_total,
+       nullif(business_status, '') AS business_status, latitude, longitude
+FROM ({R.COLLECT_COMPETITORS_SQL}) c
+UNION ALL
+SELECT 'workshops', area_id, nullif(business_type, ''), nullif(place_id, ''), nullif(name, ''), nullif(address, ''),
+       rating, user_ratings_total, nullif(business_status, ''), latitude, longitude
+FROM ({R.COLLECT_WORKSHOPS_SQL}) w
+"""

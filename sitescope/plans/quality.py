@@ -216,3 +216,10 @@ SELECT DISTINCT sector_id, problem FROM (
             WHERE isnan(latitude) OR isnan(longitude) OR latitude NOT BETWEEN -90 AND 90
                OR longitude NOT BETWEEN -180 AND 180)
 """
+
+# Rows, exact repeats and NULL first columns of every input table.
+INGEST_RAW_INPUTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows_read, "
+    f"(SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS repeats, "
+    f"(SELECT count(*) FROM {name} WHERE {schema.fields[0].name} IS NULL) AS null_keys"
+    for name, schema in SCHEMAS.items())

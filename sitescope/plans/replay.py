@@ -747,3 +747,18 @@ n AS (SELECT day, area_id, count(*) AS competitors,
 SELECT d.area_id, d.day, coalesce(n.competitors, 0) AS competitors, coalesce(n.open_competitors, 0) AS open_competitors
 FROM (SELECT DISTINCT area_id, day FROM raw WHERE request_token IS NULL) d LEFT JOIN n USING (area_id, day)
 """
+
+# The compacted archive: latest fetch per page key, greatest body on ties.
+COMPACT_RESPONSE_ARCHIVE_SQL = """
+SELECT area_id, dataset, search_ord, request_token,
+       first(body ORDER BY fetched_at DESC, body DESC NULLS LAST) AS body, max(fetched_at) AS fetched_at,
+       count(*) AS copies, count(DISTINCT fetched_at) AS fetches
+FROM response_pages GROUP BY ALL
+"""
+
+# One request per site and search term, coordinates in shortest plain decimal form.
+SEARCH_REQUESTS_SQL = """
+SELECT a.area_id, s.dataset, s.search_ord, CAST(a.latitude AS VARCHAR) || ',' || CAST(a.longitude AS VARCHAR) AS location,
+       a.radius, s.place_type, s.keyword
+FROM study_areas a CROSS JOIN searches s
+"""

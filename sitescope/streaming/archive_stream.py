@@ -164,3 +164,18 @@ def incremental_collect_restart(spark: SparkSession, base_dir: str, root: str |
     run_incremental_collect(spark, f"{base_dir.rstrip('/')}/response_pages*.parquet",
                             read_table(spark, base_dir, "searches"), root, f"{root}/checkpoint")
     return read_competitors_table(spark, root)
+
+
+# The hourly audit once every row has arrived: distinct rows by UTC hour, dataset and status.
+HOURLY_AUDIT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM response_pages),
+t AS (SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS j FROM d)
+SELECT time_bucket(INTERVAL 1 HOUR, fetched_at) AS hour_start, dataset,
+       CASE WHEN j IS NULL THEN 'CORRUPT' WHEN json_type(j, '$.status') = 'VARCHAR'
+            THEN json_extract_string(j, '$.status') ELSE 'MISSING' END AS status,
+       count(*) AS pages,
+       CAST(sum(CASE WHEN json_type(j, '$.results') = 'ARRAY'
+                     THEN len(list_filter(json_extract(j, '$.results[*]'), lambda e: json_type(e) <> 'NULL'))
+                     ELSE 0 END) AS BIGINT) AS hits
+FROM t GROUP BY ALL
+"""

@@ -3,6 +3,7 @@
 import math
 
 import duckdb
+import pytest
 
 from conftest import duck
 from sitescope.operators.components import connected_components
@@ -70,3 +71,13 @@ def test_uncovered_sectors_match_brute_force(spark, sf01):
             want[sid] = (gaps[0][1], round(gaps[0][0], 3))
     got = {r.sector_id: (r.nearest_area_id, round(r.gap_m, 3)) for r in c.uncovered_sectors(spark, sf01).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("job,sql", [(c.uncovered_sectors, c.UNCOVERED_SECTORS_SQL),
+                                     (c.place_entity_clusters, c.PLACE_ENTITY_CLUSTERS_SQL)],
+                         ids=["uncovered_sectors", "place_entity_clusters"])
+def test_coverage_matches_duckdb_statements(spark, request, which, job, sql):
+    from conftest import assert_same_rows, duck
+    base = request.getfixturevalue(which)
+    assert_same_rows(job(spark, base), duck(base, sql))

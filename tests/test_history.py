@@ -57,3 +57,9 @@ def test_upsert_rerun_and_row_order_change_nothing(spark, odd, scratch):
     for other in (twice, shuffled):
         assert once.exceptAll(other).count() == 0 and other.exceptAll(once).count() == 0
     assert once.count() == places.select("place_id").distinct().count()
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_current_places_match_duckdb_statement(spark, request, which, scratch):
+    base = request.getfixturevalue(which)
+    assert_same_rows(h.places_current_upsert(spark, base, f"{scratch}/current"), duck(base, h.PLACES_CURRENT_SQL))

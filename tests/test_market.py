@@ -99,3 +99,10 @@ def test_validators_match_duckdb_statements(spark, request, scratch, which, job,
     from conftest import assert_same_rows, duck
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base, f"{scratch}/checked"), duck(base, sql))
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_ingest_counts_match_duckdb_statement(spark, request, which):
+    from conftest import assert_same_rows, duck
+    base = request.getfixturevalue(which)
+    assert_same_rows(q.ingest_raw_inputs(spark, base), duck(base, q.INGEST_RAW_INPUTS_SQL))

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from conftest import rows_of
@@ -69,3 +71,10 @@ def test_export_counts_agree(spark, sf001, scratch):
     for name in ("businesses", "area_profiles", "area_scores"):
         assert out[(name, "parquet")] == out[(name, "csv")]
     assert out[("area_profiles", "csv")] == areas and out[("area_scores", "parquet")] == areas
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_raw_layer_reads_back_as_duckdb_statement(spark, request, which, scratch):
+    from conftest import assert_same_rows, duck
+    base = request.getfixturevalue(which)
+    assert_same_rows(pb.write_raw_csv(spark, base, f"{scratch}/raw"), duck(base, pb.RAW_CSV_LAYER_SQL))

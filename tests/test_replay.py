@@ -175,10 +175,13 @@ def test_chain_integrity_matches_duckdb_statement(spark, request, which):
                                      (r.project_places, r.PROJECT_PLACES_SQL), (r.tag_search, r.TAG_SEARCH_SQL),
                                      (r.dedup_first, r.DEDUP_FIRST_SQL), (r.count_places, r.COUNT_PLACES_SQL),
                                      (r.preview, r.PREVIEW_SQL), (r.keyword_overlap, r.KEYWORD_OVERLAP_SQL),
-                                     (r.competitor_trend_daily, r.COMPETITOR_TREND_DAILY_SQL)],
+                                     (r.competitor_trend_daily, r.COMPETITOR_TREND_DAILY_SQL),
+                                     (r.compact_response_archive, r.COMPACT_RESPONSE_ARCHIVE_SQL),
+                                     (r.search_requests, r.SEARCH_REQUESTS_SQL)],
                          ids=["union_hits", "keyword_yield", "status_summary", "parse_pages", "page_audit",
                               "follow_pages", "explode_results", "project_places", "tag_search", "dedup_first",
-                              "count_places", "preview", "keyword_overlap", "competitor_trend_daily"])
+                              "count_places", "preview", "keyword_overlap", "competitor_trend_daily",
+                              "compact_response_archive", "search_requests"])
 def test_replay_reports_match_duckdb_statements(spark, request, which, job, sql):
     from conftest import assert_same_rows, duck
     base = request.getfixturevalue(which)

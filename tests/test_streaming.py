@@ -68,3 +68,8 @@ def test_replayed_batch_changes_nothing(spark, odd, scratch):
     want = r.collect(pages, searches, "competitors")
     cols = want.columns
     assert rows_of(got.toPandas(), cols) == rows_of(want.toPandas(), cols)
+
+
+def test_streamed_audit_matches_duckdb_statement(spark, odd, scratch):
+    from conftest import assert_same_rows, duck
+    assert_same_rows(st.stream_page_audit(spark, odd, os.path.join(scratch, "audit")), duck(odd, st.HOURLY_AUDIT_SQL))

@@ -19,48 +19,60 @@ def _pairs(sectors: DataFrame, areas: DataFrame, pairs: DataFrame | None) -> Dat
     return pairs if pairs is not None else sector_pairs(sectors, areas)
 
 
-def population_total_of(sectors: DataFrame, areas: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    pairs = _pairs(sectors, areas, pairs)
-    per_area = pairs.groupBy("area_id").agg(
+def pair_stats(pairs: DataFrame) -> DataFrame:
+    """One row per site with every sum the population, density and income indicators use.
+
+    The indicators (and the area profile, which needs all three) read this one
+    aggregation, so the sector pairs are shuffled by site once.
+    """
+    reports = F.col("income_total").isNotNull()
+    return pairs.groupBy("area_id").agg(
         F.count(F.lit(1)).alias("sectors"),
         F.sum("population").alias("population"),
         F.sum("households").alias("households"),
+        F.sum("area_m2").alias("_m2"),
+        F.count_if(reports).alias("reporting_sectors"),
+        F.sum("income_total").alias("income_total"),
+        F.sum(F.when(reports, F.col("population"))).alias("_income_pop"),
+        F.sum(F.when(reports & F.col("households").isNotNull(), F.col("income_total"))).alias("_hh_income"),
+        F.sum(F.when(reports, F.col("households"))).alias("_income_hh"),
     )
+
+
+def _stats(sectors: DataFrame, areas: DataFrame, pairs: DataFrame | None, stats: DataFrame | None) -> DataFrame:
+    return stats if stats is not None else pair_stats(_pairs(sectors, areas, pairs))
+
+
+def population_total_of(sectors: DataFrame, areas: DataFrame, pairs: DataFrame | None = None,
+                        stats: DataFrame | None = None) -> DataFrame:
+    per_area = _stats(sectors, areas, pairs, stats)
     return areas.select("area_id").join(per_area, "area_id", "left").select(
         "area_id",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("sectors", "population", "households")],
     )
 
 
-def population_density_of(sectors: DataFrame, areas: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    pairs = _pairs(sectors, areas, pairs)
-    per_area = pairs.groupBy("area_id").agg(
-        F.sum("area_m2").alias("_m2"), F.sum("population").alias("_pop"))
+def population_density_of(sectors: DataFrame, areas: DataFrame, pairs: DataFrame | None = None,
+                          stats: DataFrame | None = None) -> DataFrame:
+    per_area = _stats(sectors, areas, pairs, stats)
     land = F.coalesce(F.col("_m2"), F.lit(0)).cast("double") / 1e6
     return areas.select("area_id").join(per_area, "area_id", "left").select(
         "area_id", land.alias("land_km2"),
-        F.try_divide(F.col("_pop").cast("double"), F.when(land > 0, land)).alias("density"),
+        F.try_divide(F.col("population").cast("double"), F.when(land > 0, land)).alias("density"),
     )
 
 
-def income_indicators_of(sectors: DataFrame, areas: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    pairs = _pairs(sectors, areas, pairs).where(F.col("income_total").isNotNull())
-    hh = F.col("households").isNotNull()
-    per_area = pairs.groupBy("area_id").agg(
-        F.count(F.lit(1)).alias("reporting_sectors"),
-        F.sum("income_total").alias("income_total"),
-        F.sum("population").alias("_pop"),
-        F.sum(F.when(hh, F.col("income_total"))).alias("_hh_income"),
-        F.sum("households").alias("_hh"),
-    )
+def income_indicators_of(sectors: DataFrame, areas: DataFrame, pairs: DataFrame | None = None,
+                         stats: DataFrame | None = None) -> DataFrame:
+    per_area = _stats(sectors, areas, pairs, stats)
     return areas.select("area_id").join(per_area, "area_id", "left").select(
         "area_id",
         F.coalesce("reporting_sectors", F.lit(0)).cast("bigint").alias("reporting_sectors"),
         F.coalesce("income_total", F.lit(0)).cast("decimal(28,2)").alias("income_total"),
         F.try_divide(F.col("income_total").cast("double"),
-                     F.when(F.col("_pop") != 0, F.col("_pop").cast("double"))).alias("per_person"),
+                     F.when(F.col("_income_pop") != 0, F.col("_income_pop").cast("double"))).alias("per_person"),
         F.try_divide(F.col("_hh_income").cast("double"),
-                     F.when(F.col("_hh") != 0, F.col("_hh").cast("double"))).alias("per_household"),
+                     F.when(F.col("_income_hh") != 0, F.col("_income_hh").cast("double"))).alias("per_household"),
     )
 
 

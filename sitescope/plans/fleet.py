@@ -43,30 +43,43 @@ def weights(sectors: DataFrame, areas: DataFrame, pairs: DataFrame | None = None
     return zone_weights_of(sectors, areas, pairs).where(F.col("weight").isNotNull()).select("area_id", "zone_id", F.col("weight").alias("w"))
 
 
-def fleet_size_of(fleet: DataFrame, sectors: DataFrame, areas: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    per_zone = fleet.groupBy("zone_id").agg(F.sum("vehicles").alias("_v"))
-    est = weights(sectors, areas, pairs).join(per_zone, "zone_id").groupBy("area_id").agg(
-        F.sum(F.col("_v").cast("double") * F.col("w")).alias("vehicles"))
-    out = areas.select("area_id", "latitude", "longitude", "radius").join(est, "area_id", "left")
-    v = F.coalesce("vehicles", F.lit(0.0))
-    return out.select("area_id", v.alias("vehicles"), F.when(valid_site(), per_km2(v)).alias("vehicles_per_km2"))
-
-
-def vehicle_age_of(fleet: DataFrame, sectors: DataFrame, areas: DataFrame,
-                   as_of_year: int = AS_OF_YEAR, old_from: int = OLD_FROM,
-                   pairs: DataFrame | None = None) -> DataFrame:
+def weighted_fleet(fleet: DataFrame, sectors: DataFrame, areas: DataFrame, pairs: DataFrame | None = None,
+                   as_of_year: int = AS_OF_YEAR, old_from: int = OLD_FROM) -> DataFrame:
+    """Per site, zone fleets apportioned by population weight: all vehicles, and over
+    known model years the vehicles, vehicle-years of age and old vehicles.
+
+    Fleets are aggregated to one row per zone first, so the join is zones × sites;
+    fleet size and vehicle age both read this one aggregation.
+    """
     year = known_year(as_of_year)
+    known = year.isNotNull()
     age = F.greatest(F.lit(as_of_year) - year, F.lit(0))
-    per_zone = fleet.where(year.isNotNull()).groupBy("zone_id").agg(
-        F.sum("vehicles").alias("_v"),
-        F.sum(F.col("vehicles") * age).alias("_va"),
-        F.sum(F.when(age >= old_from, F.col("vehicles")).otherwise(0)).alias("_vo"),
+    per_zone = fleet.groupBy("zone_id").agg(
+        F.sum("vehicles").alias("_all"),
+        F.sum(F.when(known, F.col("vehicles"))).alias("_v"),
+        F.sum(F.when(known, F.col("vehicles") * age)).alias("_va"),
+        F.sum(F.when(known & (age >= old_from), F.col("vehicles")).otherwise(F.when(known, 0))).alias("_vo"),
     )
-    est = weights(sectors, areas, pairs).join(per_zone, "zone_id").groupBy("area_id").agg(
+    return weights(sectors, areas, pairs).join(per_zone, "zone_id").groupBy("area_id").agg(
+        F.sum(F.col("_all").cast("double") * F.col("w")).alias("vehicles"),
         F.sum(F.col("_v") * F.col("w")).alias("_wv"),
         F.sum(F.col("_va") * F.col("w")).alias("_wva"),
         F.sum(F.col("_vo") * F.col("w")).alias("_wvo"),
     )
+
+
+def fleet_size_of(fleet: DataFrame, sectors: DataFrame, areas: DataFrame, pairs: DataFrame | None = None,
+                  weighted: DataFrame | None = None) -> DataFrame:
+    est = weighted if weighted is not None else weighted_fleet(fleet, sectors, areas, pairs)
+    out = areas.select("area_id", "latitude", "longitude", "radius").join(est, "area_id", "left")
+    v = F.coalesce("vehicles", F.lit(0.0))
+    return out.select("area_id", v.alias("vehicles"), F.when(valid_site(), per_km2(v)).alias("vehicles_per_km2"))
+
+
+def vehicle_age_of(fleet: DataFrame, sectors: DataFrame, areas: DataFrame,
+                   as_of_year: int = AS_OF_YEAR, old_from: int = OLD_FROM,
+                   pairs: DataFrame | None = None, weighted: DataFrame | None = None) -> DataFrame:
+    est = weighted if weighted is not None else weighted_fleet(fleet, sectors, areas, pairs, as_of_year, old_from)
     out = areas.select("area_id").join(est, "area_id", "left")
     den = F.when(F.col("_wv") != 0, F.col("_wv"))
     return out.select(

@@ -13,14 +13,10 @@ from pyspark.sql import functions as F
 
 from sitescope.functions.geo import haversine_m, per_km2, valid_point
 from sitescope.functions.text import is_open, squash_space
-from sitescope.operators.radius_join import checked_broadcast
 from sitescope.plans import replay as R
 from sitescope.plans.directory import NEARBY_COMPETITORS_SQL, nearby_search
 from sitescope.sources.tables import Inputs
 
-# Areas tables up to this many rows are broadcast to per-area joins.
-MAX_BROADCAST_AREAS = 1_000_000
-
 BUSINESS_COLUMNS = [
     "area_id", "place_id", "name", "address", "rating", "user_ratings_total", "business_status",
     "latitude", "longitude", "keyword_used", "is_competitor", "is_workshop", "is_open",
@@ -71,34 +67,48 @@ def clean_businesses(spark: SparkSession, base_dir: str) -> DataFrame:
     return businesses(t.response_pages, t.searches).select(*BUSINESS_COLUMNS)
 
 
-def _areas(areas: DataFrame) -> DataFrame:
-    return checked_broadcast(
-        areas.select("area_id", F.col("latitude").alias("centre_lat"),
-                     F.col("longitude").alias("centre_lng"), "radius"),
-        MAX_BROADCAST_AREAS,
-    )
+def site_centres(areas: DataFrame) -> DataFrame:
+    """Every study area with its centre renamed for distance expressions.
+
+    The areas are a plain scan whose size the planner knows from the files, so
+    Spark decides the broadcast itself (autoBroadcastJoinThreshold, re-checked
+    at run time by adaptive execution) and no counting job is needed.
+    """
+    return areas.select("area_id", F.col("latitude").alias("centre_lat"),
+                        F.col("longitude").alias("centre_lng"), "radius")
 
 
-def competition_summary_of(biz: DataFrame, areas: DataFrame) -> DataFrame:
-    """Per study area: competitor counts, open density, ratings, reviews, nearest open one."""
-    sites = _areas(areas)
-    comp = biz.where(F.col("is_competitor")).join(sites, "area_id", "inner")
-    open_ = F.col("is_open")
-    both = F.col("rating").isNotNull() & F.col("user_ratings_total").isNotNull() & open_
+def business_stats(biz: DataFrame, sites: DataFrame) -> DataFrame:
+    """One row per site with every aggregate the competition and workshop summaries use.
+
+    Both summaries (and the area profile, which needs both) read this one
+    aggregation, so the businesses are shuffled by site once.
+    """
+    comp, open_, work = F.col("is_competitor"), F.col("is_open"), F.col("is_workshop")
+    open_comp = comp & open_
+    both = open_comp & F.col("rating").isNotNull() & F.col("user_ratings_total").isNotNull()
     dist = F.when(
-        open_ & valid_point("latitude", "longitude") & valid_point("centre_lat", "centre_lng"),
+        open_comp & valid_point("latitude", "longitude") & valid_point("centre_lat", "centre_lng"),
         haversine_m("latitude", "longitude", "centre_lat", "centre_lng"),
     )
-    per_area = comp.groupBy("area_id").agg(
-        F.count(F.lit(1)).alias("competitors"),
-        F.count_if(open_).alias("open_competitors"),
-        F.avg(F.when(open_, F.col("rating"))).alias("mean_rating"),
+    located = biz.join(sites.select("area_id", "centre_lat", "centre_lng"), "area_id", "inner")
+    return located.groupBy("area_id").agg(
+        F.count_if(comp).alias("competitors"),
+        F.count_if(open_comp).alias("open_competitors"),
+        F.avg(F.when(open_comp, F.col("rating"))).alias("mean_rating"),
         F.sum(F.when(both, F.col("rating") * F.col("user_ratings_total"))).alias("_rw"),
         F.sum(F.when(both, F.col("user_ratings_total"))).alias("_w"),
-        F.sum(F.when(open_, F.col("user_ratings_total"))).alias("_reviews"),
+        F.sum(F.when(open_comp, F.col("user_ratings_total"))).alias("_reviews"),
         F.min(dist).alias("nearest_m"),
+        F.count_if(open_ & work).alias("open_workshops"),
+        F.count_if(open_ & work & comp).alias("also_competitor"),
     )
-    out = sites.join(per_area, "area_id", "left")
+
+
+def competition_summary_of(biz: DataFrame, areas: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+    """Per study area: competitor counts, open density, ratings, reviews, nearest open one."""
+    sites = site_centres(areas)
+    out = sites.join(stats if stats is not None else business_stats(biz, sites), "area_id", "left")
     n = F.coalesce("competitors", F.lit(0)).cast("bigint")
     n_open = F.coalesce("open_competitors", F.lit(0)).cast("bigint")
     return out.select(
@@ -114,17 +124,12 @@ def competition_summary_of(biz: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
-def workshop_summary_of(biz: DataFrame, areas: DataFrame) -> DataFrame:
+def workshop_summary_of(biz: DataFrame, areas: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Per study area: open workshops, their density, per open competitor, and overlaps."""
-    sites = _areas(areas)
-    per_area = biz.groupBy("area_id").agg(
-        F.count_if(F.col("is_open") & F.col("is_workshop")).alias("open_workshops"),
-        F.count_if(F.col("is_open") & F.col("is_competitor")).alias("_open_comp"),
-        F.count_if(F.col("is_open") & F.col("is_workshop") & F.col("is_competitor")).alias("also_competitor"),
-    )
-    out = sites.join(per_area, "area_id", "left")
+    sites = site_centres(areas)
+    out = sites.join(stats if stats is not None else business_stats(biz, sites), "area_id", "left")
     n = F.coalesce("open_workshops", F.lit(0)).cast("bigint")
-    comp = F.coalesce("_open_comp", F.lit(0))
+    comp = F.coalesce("open_competitors", F.lit(0))
     return out.select(
         "area_id",
         n.alias("open_workshops"),

@@ -41,15 +41,18 @@ def area_profile_of(t: Inputs) -> DataFrame:
     areas = t.study_areas
     biz = cut_lineage(M.businesses(t.response_pages, t.searches))
     pairs = cut_lineage(sector_pairs(t.sectors, areas))
+    biz_stats = M.business_stats(biz, M.site_centres(areas))
+    census = D.pair_stats(pairs)
+    fleet = FL.weighted_fleet(t.fleet, t.sectors, areas, pairs)
     parts = [
-        M.competition_summary_of(biz, areas).select(
+        M.competition_summary_of(biz, areas, biz_stats).select(
             "area_id", "competitors", "open_competitors", "open_per_km2", "mean_rating", "weighted_rating", "nearest_m"),
-        M.workshop_summary_of(biz, areas).select("area_id", "open_workshops", "workshops_per_km2"),
-        D.population_total_of(t.sectors, areas, pairs).select("area_id", "population"),
-        D.population_density_of(t.sectors, areas, pairs).select("area_id", "density"),
-        D.income_indicators_of(t.sectors, areas, pairs).select("area_id", "income_total", "per_person"),
-        FL.fleet_size_of(t.fleet, t.sectors, areas, pairs).select("area_id", "vehicles", "vehicles_per_km2"),
-        FL.vehicle_age_of(t.fleet, t.sectors, areas, pairs=pairs).select("area_id", "mean_age", "old_share"),
+        M.workshop_summary_of(biz, areas, biz_stats).select("area_id", "open_workshops", "workshops_per_km2"),
+        D.population_total_of(t.sectors, areas, stats=census).select("area_id", "population"),
+        D.population_density_of(t.sectors, areas, stats=census).select("area_id", "density"),
+        D.income_indicators_of(t.sectors, areas, stats=census).select("area_id", "income_total", "per_person"),
+        FL.fleet_size_of(t.fleet, t.sectors, areas, weighted=fleet).select("area_id", "vehicles", "vehicles_per_km2"),
+        FL.vehicle_age_of(t.fleet, t.sectors, areas, weighted=fleet).select("area_id", "mean_age", "old_share"),
     ]
     out = areas.select("area_id", "label", "latitude", "longitude", "radius")
     for p in parts:

@@ -56,7 +56,7 @@ def valid_sites(areas: DataFrame) -> DataFrame:
 
 def filter_type(places: DataFrame, searches: DataFrame) -> DataFrame:
     """Places whose ``types`` contain each searched ``place_type`` (exact, case-sensitive)."""
-    kinds = F.broadcast(searches.select("place_type").distinct())
+    kinds = searches.select("place_type").distinct()
     typed = places.select("place_id", "name", F.explode(F.array_distinct("types")).alias("place_type"))
     return typed.join(kinds, "place_type", "inner").select("place_type", "place_id", "name")
 
@@ -65,10 +65,11 @@ def match_keywords(places: DataFrame, searches: DataFrame) -> DataFrame:
     """(place_id, dataset, search_ord) for every search whose keyword the name contains.
 
     Matching ignores case, diacritics, outer white space and the length of white
-    space runs; a NULL keyword matches every non-NULL name. The search list is a
-    fixed handful of terms, so it is broadcast and the join is a filter per place.
+    space runs; a NULL keyword matches every non-NULL name. The search list is
+    a small scan, so Spark broadcasts it by its size estimate and the join is a
+    filter per place.
     """
-    terms = F.broadcast(searches.select("dataset", "search_ord", "keyword"))
+    terms = searches.select("dataset", "search_ord", "keyword")
     return (
         places.select("place_id", "name")
         .join(terms, name_contains(F.col("name"), F.col("keyword")), "inner")
@@ -83,10 +84,7 @@ def search_matches(places: DataFrame, searches: DataFrame, dataset: str, tag: st
     its name contains the keyword (NULL keyword: any name). ``tag`` is the
     searched keyword for competitors and the searched type for workshops.
     """
-    terms = F.broadcast(
-        searches.where(F.col("dataset") == dataset)
-        .select("search_ord", "keyword", "place_type")
-    )
+    terms = searches.where(F.col("dataset") == dataset).select("search_ord", "keyword", "place_type")
     typed = places.withColumn("place_type", F.explode(F.array_distinct("types")))
     hits = typed.join(terms, "place_type", "inner").where(name_contains(F.col("name"), F.col("keyword")))
     tag_value = F.col("keyword") if tag == "keyword" else F.col("place_type")

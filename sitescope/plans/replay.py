@@ -129,9 +129,10 @@ def search_tags(searches: DataFrame) -> DataFrame:
 def tag_hits(hits: DataFrame, searches: DataFrame) -> DataFrame:
     """Label hits with their search term (NULL when the search is unknown).
 
-    The search list is a fixed handful of rows, so it is broadcast.
+    No broadcast hint: the search list is a small scan, which Spark broadcasts
+    by its size estimate, and a large one would be shuffled instead.
     """
-    return hits.join(F.broadcast(search_tags(searches)), ["dataset", "search_ord"], "left")
+    return hits.join(search_tags(searches), ["dataset", "search_ord"], "left")
 
 
 def first_hits(tagged: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -183,7 +184,7 @@ def search_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     shortest form that reads back as the same double.
     """
     t = Inputs(spark, base_dir)
-    terms = F.broadcast(t.searches.select("dataset", "search_ord", "keyword", "place_type"))
+    terms = t.searches.select("dataset", "search_ord", "keyword", "place_type")
     location = F.concat_ws(",", plain_decimal(F.col("latitude")), plain_decimal(F.col("longitude")))
     return t.study_areas.crossJoin(terms).select(
         "area_id", "dataset", "search_ord", location.alias("location"), "radius", "place_type", "keyword"
@@ -325,8 +326,8 @@ def keyword_yield(spark: SparkSession, base_dir: str) -> DataFrame:
     hits = page_hits(reached, with_fields=False).where(F.col("place_id").isNotNull())
     firsts = first_per_key(hits.select("area_id", "place_id", *HIT_ORDER), ["area_id", "place_id"], HIT_ORDER)
     new = firsts.groupBy("area_id", "search_ord").agg(F.count(F.lit(1)).alias("new_places"))
-    kw = F.broadcast(t.searches.where(F.col("dataset") == "competitors")
-                     .select("search_ord", "keyword").dropDuplicates(["search_ord"]))
+    kw = (t.searches.where(F.col("dataset") == "competitors")
+          .select("search_ord", "keyword").dropDuplicates(["search_ord"]))
     return (
         pages.join(new, ["area_id", "search_ord"], "left").join(kw, "search_ord", "left")
         .select("area_id", "search_ord", "keyword", "pages", "hits",

@@ -7,10 +7,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitescope.functions.geo import EARTH_RADIUS_M, valid_point
+from sitescope.functions.geo import EARTH_RADIUS_M, haversine_m, valid_point
 from sitescope.functions.text import fold
 from sitescope.operators.components import connected_components
-from sitescope.operators.radius_join import within_radius
+from sitescope.operators.radius_join import circle_cells, point_cells, within_radius
 from sitescope.plans.directory import current_places, distinct_sectors, sector_pairs, valid_sites
 from sitescope.session import cut_lineage
 from sitescope.sources.tables import Inputs
@@ -20,6 +20,9 @@ from sitescope.sources.tables import Inputs
 SEARCH_RINGS = [(10_000, 0.1), (40_000, 0.5), (160_000, 2.0), (640_000, 6.0), (2_560_000, 30.0),
                 (math.pi * EARTH_RADIUS_M + 1.0, 90.0)]
 SAME_PLACE_M = 50.0
+# Grid cell (degrees, dividing 360) less than SAME_PLACE_M across at any latitude:
+# 0.0003 degrees is at most 33.4 m north-south and east-west, 47.2 m diagonally.
+LINK_CELL_DEG = 0.0003
 
 
 def greedy_site_selection(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -88,28 +91,38 @@ def place_entity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings that are probably one business: same folded name within 50 m, linked transitively.
 
     Listings with the same folded name at the same coordinates are merged
-    first (no pairs among them); the grid join then links distinct locations
-    of one name, and connected components join the links.
+    first. The rest is linked on a grid whose cells are less than 50 m across
+    (``LINK_CELL_DEG``), so every listing of one name in one cell is within
+    50 m of every other: they are linked to the cell's smallest id without
+    comparing distances. Distances are only computed between listings of one
+    name in different, neighbouring cells (a listing's own cell is left out of
+    its candidate cells), and connected components join the links.
     """
     cur = current_places(Inputs(spark, base_dir).places).where(
         F.col("name").isNotNull() & valid_point("latitude", "longitude"))
     keyed = cur.select("place_id", fold(F.col("name")).alias("name_key"), "latitude", "longitude")
-    spots = keyed.groupBy("name_key", "latitude", "longitude").agg(
-        F.min("place_id").alias("rep"), F.count(F.lit(1)).alias("members"))
-    spots = cut_lineage(spots)
+    spots = cut_lineage(
+        point_cells(keyed.groupBy("name_key", "latitude", "longitude").agg(F.min("place_id").alias("rep")),
+                    "latitude", "longitude", LINK_CELL_DEG))
+    cell_reps = spots.groupBy("name_key", "_cell_y", "_cell_x").agg(F.min("rep").alias("cell_rep"))
+    same_cell = (spots.join(cell_reps, ["name_key", "_cell_y", "_cell_x"])
+                 .where(F.col("rep") != F.col("cell_rep"))
+                 .select(F.col("rep").alias("src"), F.col("cell_rep").alias("dst")))
     a = spots.select(F.col("rep").alias("rep_a"), "name_key", F.col("latitude").alias("lat_a"),
-                     F.col("longitude").alias("lng_a"))
+                     F.col("longitude").alias("lng_a"), "_cell_y", "_cell_x")
     b = spots.select(F.col("rep").alias("rep_b"), "name_key", F.col("latitude").alias("centre_lat"),
-                     F.col("longitude").alias("centre_lng"))
-    links = within_radius(
-        a, b.withColumn("radius", F.lit(SAME_PLACE_M)), point_lat="lat_a", point_lng="lng_a",
-        on=("name_key",), cell_deg=0.001,
-        keep=(F.col("distance_m") <= SAME_PLACE_M) & (F.col("rep_a") < F.col("rep_b")),
-    ).select(F.col("rep_a").alias("src"), F.col("rep_b").alias("dst"))
-    comp = connected_components(links)
-    reps = spots.select("rep", "name_key", "latitude", "longitude", "members")
+                     F.col("longitude").alias("centre_lng"), F.col("_cell_y").alias("_own_y"),
+                     F.col("_cell_x").alias("_own_x"), F.lit(SAME_PLACE_M).alias("radius"))
+    near_cells = (circle_cells(b, "centre_lat", "centre_lng", "radius", LINK_CELL_DEG)
+                  .where((F.col("_cell_y") != F.col("_own_y")) | (F.col("_cell_x") != F.col("_own_x"))))
+    dist = haversine_m("lat_a", "lng_a", "centre_lat", "centre_lng")
+    cross_cell = (a.join(near_cells, ["name_key", "_cell_y", "_cell_x"])
+                  .where((F.col("rep_a") < F.col("rep_b")) & (dist <= SAME_PLACE_M))
+                  .select(F.col("rep_a").alias("src"), F.col("rep_b").alias("dst")))
+    comp = connected_components(same_cell.unionByName(cross_cell))
+    reps = spots.select("rep", "name_key", "latitude", "longitude")
     rep_label = reps.join(comp.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "name_key", "latitude", "longitude", "members", F.coalesce("component", "rep").alias("cluster_id"))
+        "name_key", "latitude", "longitude", F.coalesce("component", "rep").alias("cluster_id"))
     members = keyed.join(rep_label, ["name_key", "latitude", "longitude"])
     sizes = members.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return members.join(sizes.where(F.col("cluster_size") >= 2), "cluster_id").select(

@@ -23,6 +23,10 @@ SAME_PLACE_M = 50.0
 # Grid cell (degrees, dividing 360) less than SAME_PLACE_M across at any latitude:
 # 0.0003 degrees is at most 33.4 m north-south and east-west, 47.2 m diagonally.
 LINK_CELL_DEG = 0.0003
+# Listings this close to a pole (degrees of latitude) are linked by name, not
+# through the fine grid: outside it a SAME_PLACE_M circle spans at most about
+# 200 longitude cells of LINK_CELL_DEG.
+POLAR_MARGIN_DEG = 1.0
 
 
 def greedy_site_selection(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -113,13 +117,21 @@ def place_entity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     b = spots.select(F.col("rep").alias("rep_b"), "name_key", F.col("latitude").alias("centre_lat"),
                      F.col("longitude").alias("centre_lng"), F.col("_cell_y").alias("_own_y"),
                      F.col("_cell_x").alias("_own_x"), F.lit(SAME_PLACE_M).alias("radius"))
-    near_cells = (circle_cells(b, "centre_lat", "centre_lng", "radius", LINK_CELL_DEG)
+    # Near a pole a circle spans very many longitude cells of the fine grid (all
+    # of them once it reaches the pole). Listings that close to a pole can only
+    # link to listings within twice the margin of it, so those few are matched
+    # by name alone and checked by distance.
+    polar_b = F.abs(F.col("centre_lat")) >= 90.0 - POLAR_MARGIN_DEG
+    near_cells = (circle_cells(b.where(~polar_b), "centre_lat", "centre_lng", "radius", LINK_CELL_DEG)
                   .where((F.col("_cell_y") != F.col("_own_y")) | (F.col("_cell_x") != F.col("_own_x"))))
     dist = haversine_m("lat_a", "lng_a", "centre_lat", "centre_lng")
-    cross_cell = (a.join(near_cells, ["name_key", "_cell_y", "_cell_x"])
-                  .where((F.col("rep_a") < F.col("rep_b")) & (dist <= SAME_PLACE_M))
+    link = (F.col("rep_a") < F.col("rep_b")) & (dist <= SAME_PLACE_M)
+    cross_cell = (a.join(near_cells, ["name_key", "_cell_y", "_cell_x"]).where(link)
                   .select(F.col("rep_a").alias("src"), F.col("rep_b").alias("dst")))
-    comp = connected_components(same_cell.unionByName(cross_cell))
+    polar_a = a.where(F.abs(F.col("lat_a")) >= 90.0 - 2 * POLAR_MARGIN_DEG).drop("_cell_y", "_cell_x")
+    polar = (polar_a.join(b.where(polar_b).drop("_own_y", "_own_x"), "name_key").where(link)
+             .select(F.col("rep_a").alias("src"), F.col("rep_b").alias("dst")))
+    comp = connected_components(same_cell.unionByName(cross_cell).unionByName(polar))
     reps = spots.select("rep", "name_key", "latitude", "longitude")
     rep_label = reps.join(comp.withColumnRenamed("node", "rep"), "rep", "left").select(
         "name_key", "latitude", "longitude", F.coalesce("component", "rep").alias("cluster_id"))

@@ -81,3 +81,22 @@ def test_coverage_matches_duckdb_statements(spark, request, which, job, sql):
     from conftest import assert_same_rows, duck
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), duck(base, sql))
+
+
+def test_clusters_near_a_pole_and_across_the_antimeridian(spark, scratch):
+    from sitescope.sources.tables import PLACES
+    import datetime as dt
+    t0 = dt.datetime(2026, 2, 1)
+    # Made-up listings: two near the north pole 30 m apart on opposite sides of
+    # it, two 40 m apart across longitude 180, and a far one of the same name.
+    rows = [
+        ("P1", "Loja Polar", "a", None, None, None, 89.99985, 0.0, ["store"], t0),
+        ("P2", "LOJA  POLAR", "a", None, None, None, 89.99988, 180.0, ["store"], t0),
+        ("A1", "Casa Ponte", "a", None, None, None, -16.0, 179.99982, ["store"], t0),
+        ("A2", "casa ponte", "a", None, None, None, -16.0, -179.99980, ["store"], t0),
+        ("A3", "Casa Ponte", "a", None, None, None, -16.0, 179.9, ["store"], t0),
+    ]
+    path = f"{scratch}/places_poles"
+    spark.createDataFrame(rows, PLACES).write.parquet(f"{path}/places.parquet")
+    got = {r.place_id: (r.cluster_id, r.cluster_size) for r in c.place_entity_clusters(spark, path).collect()}
+    assert got == {"P1": ("P1", 2), "P2": ("P1", 2), "A1": ("A1", 2), "A2": ("A1", 2)}

@@ -51,6 +51,7 @@ RANKED = 1 << 16
 COMMON_IN_SLICE = 8
 #: Hubs of a region in the first round; four times as many in each later one.
 HUBS = 16
+SIGNATURE_BITS = 1024
 
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -79,6 +80,11 @@ def node_number(held: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(held.tobytes())).astype(np.int64))
 
 
+def signature(held: np.ndarray) -> np.ndarray:
+    """For each value of the last bits of the elements, whether an odd number has it; as 64-bit numbers."""
+    return np.packbits(np.bincount((held % SIGNATURE_BITS).astype(np.int64), minlength=SIGNATURE_BITS) & 1).view(np.int64)
+
+
 def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """Common shingles, most common last."""
 
@@ -105,10 +111,14 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def nodes_and_regions(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """For each row: doc_id, node, n_shingles, and the pivots whose regions it is copied to."""
+    """For each row: doc_id, node, n_shingles, the signature, and the pivots whose regions it is copied to."""
     ranked = common_shingles(docs, size)
     order = np.argsort(ranked)
     held = docs.sparkSession.sparkContext.broadcast((ranked[order], order + 1))
+    columns = "doc_id long, node long, n_shingles long, signature array<long>, pivots array<long>"
+
+    def frame(out: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(out, columns=[x.split()[0] for x in columns.split(", ")]).astype({"doc_id": "Int64"})
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lookup, (common, rank) = word_numbers(), held.value
@@ -121,13 +131,13 @@ def nodes_and_regions(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     place = np.where(common[at] == one, rank[at], 0)
                 first = len(one) + percent * len(one) // -100 + 1 if len(one) else 0
                 pivots = one[np.argsort(place, kind="stable")[:first]]
-                out.append((doc, node_number(one), len(one), pivots.view(np.int64)))
+                out.append((doc, node_number(one), len(one), signature(one), pivots.view(np.int64)))
                 if len(out) == 2000:
-                    yield pd.DataFrame(out, columns=["doc_id", "node", "n_shingles", "pivots"]).astype({"doc_id": "Int64"})
+                    yield frame(out)
                     out = []
-            yield pd.DataFrame(out, columns=["doc_id", "node", "n_shingles", "pivots"]).astype({"doc_id": "Int64"})
+            yield frame(out)
 
-    return docs.select("doc_id", "text").mapInPandas(rows, "doc_id long, node long, n_shingles long, pivots array<long>")
+    return docs.select("doc_id", "text").mapInPandas(rows, columns)
 
 
 def whole_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -137,17 +147,17 @@ def whole_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
         lookup = word_numbers()
         for batch in batches:
             for part in portions(batch):
-                yield pd.DataFrame([(node_number(one), one.view(np.int64)) for _, one in sets_of(part, size, lookup)],
-                                   columns=["node", "shingles"])
+                found = [(node_number(one), one.view(np.int64)) for _, one in sets_of(part, size, lookup)]
+                yield pd.DataFrame([x for x, node in zip(found, part["node"], strict=True) if x[0] == node], columns=["node", "shingles"])
 
-    texts = docs.select("doc_id", "text").join(wanted.select("doc_id"), "doc_id", "left_semi")
-    return texts.mapInPandas(rows, "node long, shingles array<long>").dropDuplicates(["node"])
+    return docs.select("doc_id", "text").join(wanted.select("doc_id", "node"), "doc_id").mapInPandas(rows, "node long, shingles array<long>")
 
 
-def similar_sets(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+def similar_sets(regions: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """(node, component) of every node that is linked with another.
 
-    ``regions`` holds (pivot, node, n_shingles), ``sets`` the whole set of each node.
+    ``regions`` holds (pivot, node, n_shingles), ``nodes`` the size and signature of
+    each node, and ``sets`` its whole set.
     """
     links = components = None
     hubs_each = HUBS
@@ -171,6 +181,12 @@ def similar_sets(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         pairs = (labelled.join(hubs, "pivot").where(F.col("component") != F.col("hub_component"))
                  .where(100 * smaller >= percent * larger)
                  .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
+        size = F.col("n_shingles").alias
+        a, b = (nodes.select(F.col("node").alias(k), size(f"size_{k}"), F.col("signature").alias(f"signature_{k}")) for k in "ab")
+        apart = sum((F.bit_count(F.col("signature_a")[i].bitwiseXOR(F.col("signature_b")[i])) for i in range(SIGNATURE_BITS // 64)), F.lit(0))
+        # 100 * shared >= percent * union, with the sets' difference in place of what they share
+        pairs = cut_lineage(pairs.join(a, "a").join(b, "b").where(
+            (100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select("a", "b"))
         shared = F.size(F.array_intersect("x", "y"))
         found = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
                  .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
@@ -186,14 +202,14 @@ def similar_sets(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, and the smallest doc_id it is connected with."""
     rows = cut_lineage(nodes_and_regions(docs, size, percent))
-    nodes = rows.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("pivots").alias("pivots"))
-    copied = nodes.select(F.explode("pivots").alias("pivot"), "node", "n_shingles")
-    met = copied.groupBy("pivot").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
-    regions = cut_lineage(copied.join(met.select("pivot"), "pivot", "left_semi"))
-    wanted = nodes.select("node", "doc_id").join(regions.select("node").distinct(), "node", "left_semi")
-    components = similar_sets(regions, cut_lineage(whole_sets(docs, wanted, size)), percent)
-    labelled = rows.drop("pivots")
+    copied = rows.select(F.explode("pivots").alias("pivot"), "node")
+    met = copied.groupBy("pivot").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    regions = cut_lineage(copied.join(met.select("pivot"), "pivot", "left_semi").distinct())
+    nodes = cut_lineage(rows.join(regions.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
+    components = similar_sets(regions.join(nodes.select("node", "n_shingles"), "node"), nodes,
+                              cut_lineage(whole_sets(docs, nodes, size)), percent)
+    labelled = rows.drop("pivots", "signature")
     if components is None:
         labelled = labelled.withColumn("component", F.col("node"))
     else:

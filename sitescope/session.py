@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,16 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_output_root(spark)}/sitescope-out/{name}/{uuid.uuid4().hex}"
 
 
+def release_finished_steps(spark: SparkSession) -> None:
+    """Let Spark delete shuffle and checkpoint files that no DataFrame needs any more.
+
+    Spark deletes them when the driver's garbage collector finds their frames
+    unused, which in a long loop can come after the disks are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` and cut its lineage.
 

@@ -43,14 +43,14 @@ from pyspark.sql.window import Window
 
 from sitescope.llm.words import numbers, portions, word_numbers, words_of
 from sitescope.operators.components import connected_components
-from sitescope.session import cut_lineage
+from sitescope.session import cut_lineage, release_finished_steps
 
 #: Common shingles that are ranked by their counts; all others count as rare.
 RANKED = 1 << 16
 #: A shingle is common if this many texts of one task's slice of the corpus hold it.
 COMMON_IN_SLICE = 8
 #: Hubs of a region in the first round; four times as many in each later one.
-HUBS = 16
+HUBS = 4
 SIGNATURE_BITS = 1024
 
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -185,6 +185,7 @@ def similar_sets(regions: DataFrame, nodes: DataFrame, sets: DataFrame, percent:
         a, b = (nodes.select(F.col("node").alias(k), size(f"size_{k}"), F.col("signature").alias(f"signature_{k}")) for k in "ab")
         apart = sum((F.bit_count(F.col("signature_a")[i].bitwiseXOR(F.col("signature_b")[i])) for i in range(SIGNATURE_BITS // 64)), F.lit(0))
         # 100 * shared >= percent * union, with the sets' difference in place of what they share
+        release_finished_steps(sets.sparkSession)
         pairs = cut_lineage(pairs.join(a, "a").join(b, "b").where(
             (100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select("a", "b"))
         shared = F.size(F.array_intersect("x", "y"))
@@ -197,6 +198,7 @@ def similar_sets(regions: DataFrame, nodes: DataFrame, sets: DataFrame, percent:
         regions = labelled.select(*regions.columns).join(
             hubs.select("pivot", F.col("hub").alias("node")), ["pivot", "node"], "left_anti")
         hubs_each *= 4
+        release_finished_steps(sets.sparkSession)
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -207,6 +209,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     regions = cut_lineage(copied.join(met.select("pivot"), "pivot", "left_semi").distinct())
     nodes = cut_lineage(rows.join(regions.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
+    release_finished_steps(docs.sparkSession)
     components = similar_sets(regions.join(nodes.select("node", "n_shingles"), "node"), nodes,
                               cut_lineage(whole_sets(docs, nodes, size)), percent)
     labelled = rows.drop("pivots", "signature")

@@ -50,7 +50,7 @@ RANKED = 1 << 16
 #: A shingle is common if this many texts of one task's slice of the corpus hold it.
 COMMON_IN_SLICE = 8
 #: Hubs of a region in the first round; four times as many in each later one.
-HUBS = 4
+HUBS = 16
 SIGNATURE_BITS = 1024
 
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -153,11 +153,43 @@ def whole_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").join(wanted.select("doc_id", "node"), "doc_id").mapInPandas(rows, "node long, shingles array<long>")
 
 
-def similar_sets(regions: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+def linked(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose whole sets are similar."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = cut_lineage(whole_sets(docs, nodes.join(wanted, "node", "left_semi"), size))
+    release_finished_steps(docs.sparkSession)
+    shared = F.size(F.array_intersect("x", "y"))
+    return cut_lineage(
+        pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
+        .select("a", "b", shared.alias("shared"), (F.size("x") + F.size("y")).alias("sizes"))
+        .where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b"))
+
+
+def possible_pairs(labelled: DataFrame, hubs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """(a, b, apart, nearest): pairs of a hub and another node that sizes and signatures allow to link.
+
+    ``apart`` is by how much the signatures differ, and ``nearest`` marks the first such pair of each b.
+    """
+    smaller, larger = F.least("n_shingles", "hub_size"), F.greatest("n_shingles", "hub_size")
+    pairs = (labelled.join(hubs, "pivot").where(F.col("component") != F.col("hub_component"))
+             .where(100 * smaller >= percent * larger)
+             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
+    a, b = (nodes.select(F.col("node").alias(k), F.col("n_shingles").alias(f"size_{k}"), F.col("signature").alias(f"signature_{k}"))
+            for k in "ab")
+    apart = sum((F.bit_count(F.col("signature_a")[i].bitwiseXOR(F.col("signature_b")[i])) for i in range(SIGNATURE_BITS // 64)), F.lit(0))
+    # 100 * shared >= percent * union, with the sets' difference in place of what they share
+    pairs = cut_lineage(pairs.join(a, "a").join(b, "b").select("a", "b", apart.alias("apart"), (F.col("size_a") + F.col("size_b")).alias("sizes"))
+                        .where((100 + percent) * F.col("apart") <= (100 - percent) * F.col("sizes")).drop("sizes"))
+    first = pairs.groupBy("b").agg(F.min(F.struct("apart", "a"))["a"].alias("a")).withColumn("nearest", F.lit(True))
+    return pairs.join(first, ["a", "b"], "left").withColumn("nearest", F.col("nearest").isNotNull())
+
+
+def similar_sets(docs: DataFrame, regions: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame | None:
     """(node, component) of every node that is linked with another.
 
-    ``regions`` holds (pivot, node, n_shingles), ``nodes`` the size and signature of
-    each node, and ``sets`` its whole set.
+    ``regions`` holds (pivot, node, n_shingles), and ``nodes`` the size, the signature
+    and one document of each node.
     """
     links = components = None
     hubs_each = HUBS
@@ -177,28 +209,24 @@ def similar_sets(regions: DataFrame, nodes: DataFrame, sets: DataFrame, percent:
         hubs = cut_lineage(labelled.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= hubs_each)
                            .select("pivot", F.col("node").alias("hub"), F.col("component").alias("hub_component"),
                                    F.col("n_shingles").alias("hub_size")))
-        smaller, larger = F.least("n_shingles", "hub_size"), F.greatest("n_shingles", "hub_size")
-        pairs = (labelled.join(hubs, "pivot").where(F.col("component") != F.col("hub_component"))
-                 .where(100 * smaller >= percent * larger)
-                 .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-        size = F.col("n_shingles").alias
-        a, b = (nodes.select(F.col("node").alias(k), size(f"size_{k}"), F.col("signature").alias(f"signature_{k}")) for k in "ab")
-        apart = sum((F.bit_count(F.col("signature_a")[i].bitwiseXOR(F.col("signature_b")[i])) for i in range(SIGNATURE_BITS // 64)), F.lit(0))
-        # 100 * shared >= percent * union, with the sets' difference in place of what they share
-        release_finished_steps(sets.sparkSession)
-        pairs = cut_lineage(pairs.join(a, "a").join(b, "b").where(
-            (100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select("a", "b"))
-        shared = F.size(F.array_intersect("x", "y"))
-        found = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-                 .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-                 .select("a", "b", shared.alias("shared"), (F.size("x") + F.size("y")).alias("sizes"))
-                 .where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b"))
-        links = cut_lineage(found if links is None else links.unionByName(found))
-        components = cut_lineage(connected_components(links, "a", "b"))
+        pairs = cut_lineage(possible_pairs(labelled, hubs, nodes, percent))
+        release_finished_steps(docs.sparkSession)
+        # The nearest pair of each node first: most others are then connected already.
+        for now in (True, False):
+            left = pairs.where(F.col("nearest") == now).select("a", "b")
+            if components is not None:
+                for k in "ab":
+                    of = components.select(F.col("node").alias(k), F.col("component").alias(f"component_{k}"))
+                    left = left.join(of, k, "left").withColumn(f"component_{k}", F.coalesce(f"component_{k}", k))
+                left = cut_lineage(left.where("component_a != component_b").select("a", "b"))
+            if not left.isEmpty():
+                found = linked(docs, nodes, left, size, percent)
+                links = found if links is None else links.unionByName(found)
+                components = cut_lineage(connected_components(links, "a", "b"))
+                release_finished_steps(docs.sparkSession)
         regions = labelled.select(*regions.columns).join(
             hubs.select("pivot", F.col("hub").alias("node")), ["pivot", "node"], "left_anti")
         hubs_each *= 4
-        release_finished_steps(sets.sparkSession)
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -210,8 +238,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     nodes = cut_lineage(rows.join(regions.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
     release_finished_steps(docs.sparkSession)
-    components = similar_sets(regions.join(nodes.select("node", "n_shingles"), "node"), nodes,
-                              cut_lineage(whole_sets(docs, nodes, size)), percent)
+    components = similar_sets(docs, regions.join(nodes.select("node", "n_shingles"), "node"), nodes, size, percent)
     labelled = rows.drop("pivots", "signature")
     if components is None:
         labelled = labelled.withColumn("component", F.col("node"))

@@ -80,11 +80,6 @@ def types_mistyped(t: Column) -> Column:
     return out
 
 
-def element_mistyped(e: Column) -> Column:
-    """An element holding a collector field of the wrong JSON type."""
-    return types_mistyped(field_types(e))
-
-
 def element_unusable(e: Column) -> Column:
     """An element that is NULL, not an object, lacks a string place_id, or holds a
     non-numeric rating/latitude/longitude or a review count that is not a whole number."""

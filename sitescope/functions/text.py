@@ -9,19 +9,17 @@ from pyspark.sql import functions as F
 
 
 def _accent_table() -> tuple[str, str]:
-    """Map every precomposed Latin letter with diacritics to its base letter.
+    """Map every lower-case letter that Unicode decomposes into a base letter and marks to that letter.
 
-    Built from Unicode decomposition over Latin-1 Supplement and Latin
-    Extended-A/B (U+00C0..U+024F), so 'ç' folds to 'c' and 'ã' to 'a'.
+    So 'ç' folds to 'c', 'ế' to 'e' and 'ά' to 'α'.
     """
-    src, dst = [], []
-    for code in range(0xC0, 0x250):
-        ch = chr(code)
-        base = unicodedata.normalize("NFD", ch)[0]
-        if base != ch and base.isascii() and base.isalpha():
-            src.append(ch)
-            dst.append(base)
-    return "".join(src), "".join(dst)
+    pairs = []
+    for code in range(0xC0, 0x2000):
+        letter = chr(code)
+        base, *marks = unicodedata.normalize("NFD", letter)
+        if marks and base.isalpha() and all(map(unicodedata.combining, marks)) and letter == letter.lower():
+            pairs.append((letter, base))
+    return "".join(a for a, _ in pairs), "".join(b for _, b in pairs)
 
 
 ACCENTED, UNACCENTED = _accent_table()

@@ -21,18 +21,10 @@ from sitescope.functions.geo import EARTH_RADIUS_M, haversine_m, valid_point
 
 # Default cell edge in degrees: close to a 2.5 km radius and a divisor of 360.
 DEFAULT_CELL_DEG = 0.025
-# Largest circle-cell table that is broadcast instead of shuffled.
-MAX_BROADCAST_CELLS = 2_000_000
 # Slack added to bounding boxes so rounding never drops a point on the rim.
 _EPS_DEG = 1e-9
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows, else leave it to a shuffle join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def _n_lng_cells(cell_deg: float) -> int:
     n = round(360.0 / cell_deg)
     if abs(n * cell_deg - 360.0) > 1e-9:
@@ -94,7 +86,6 @@ def within_radius(
     distance_col: str = "distance_m",
     on: tuple[str, ...] = (),
     cell_deg: float = DEFAULT_CELL_DEG,
-    max_broadcast_cells: int = MAX_BROADCAST_CELLS,
 ) -> DataFrame:
     """Pair every point with every circle containing it (distance ≤ radius).
 
@@ -107,9 +98,7 @@ def within_radius(
     """
     r = F.col(radius) if isinstance(radius, str) else radius
     pts = point_cells(points, point_lat, point_lng, cell_deg)
-    cells = checked_broadcast(
-        circle_cells(circles, centre_lat, centre_lng, r, cell_deg), max_broadcast_cells
-    )
+    cells = circle_cells(circles, centre_lat, centre_lng, r, cell_deg)
     joined = pts.join(cells, ["_cell_y", "_cell_x", *on], "inner")
     dist = haversine_m(point_lat, point_lng, centre_lat, centre_lng)
     joined = joined.withColumn(distance_col, dist)

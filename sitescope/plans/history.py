@@ -39,31 +39,50 @@ def current_from_history(history: DataFrame) -> DataFrame:
     return current_places(history, with_history=True).select(*CURRENT_COLUMNS)
 
 
+def latest_version(spark: SparkSession, table_dir: str) -> int | None:
+    """The last finished version of the table under ``table_dir``; None before the first one.
+
+    Raises if there is history but no record of a finished version, rather than
+    taking the table for empty.
+    """
+    def read(name: str) -> DataFrame | None:
+        try:
+            return spark.read.parquet(f"{table_dir}/{name}")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    finished = read("finished")
+    if finished is not None:
+        return finished.agg(F.max("version")).first()[0]
+    if read("history") is not None:
+        raise ValueError(f"{table_dir} holds history, but no finished version is recorded in {table_dir}/finished")
+    return None
+
+
 def upsert_current_places(spark: SparkSession, batch: DataFrame, table_dir: str) -> DataFrame:
     """Merge ``batch`` into the snapshot history kept under ``table_dir`` and derive the current table.
 
     Each merge writes version N+1 of the history and of the current table
     next to version N (never overwriting what it reads or what a reader may
-    still be scanning), then moves the ``latest`` pointer to N+1.
+    still be scanning), then adds N+1 to the finished versions. No record is ever overwritten.
     """
     version, history = 0, None
-    try:
-        pointer = spark.read.parquet(f"{table_dir}/latest").first()
-    except AnalysisException:
-        pointer = None
-    if pointer is not None:
-        history = spark.read.schema(PLACES).parquet(f"{table_dir}/history/v={pointer['version']}")
-        version = pointer["version"] + 1
+    before = latest_version(spark, table_dir)
+    if before is not None:
+        history = spark.read.schema(PLACES).parquet(f"{table_dir}/history/v={before}")
+        version = before + 1
     history_path, current_path = f"{table_dir}/history/v={version}", f"{table_dir}/current/v={version}"
     merge_snapshots(history, batch).write.mode("overwrite").parquet(history_path)
     current_from_history(spark.read.schema(PLACES).parquet(history_path)).write.mode("overwrite").parquet(current_path)
-    spark.createDataFrame([(version,)], "version bigint").write.mode("overwrite").parquet(f"{table_dir}/latest")
+    spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode("append").parquet(f"{table_dir}/finished")
     return read_current_places(spark, table_dir)
 
 
 def read_current_places(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest version of the current-places table kept under ``table_dir``."""
-    version = spark.read.parquet(f"{table_dir}/latest").first()["version"]
+    version = latest_version(spark, table_dir)
     return spark.read.parquet(f"{table_dir}/current/v={version}")
 
 

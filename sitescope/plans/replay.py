@@ -55,14 +55,21 @@ def compact_pages(pages: DataFrame, scope: Sequence[str] = (), counts: bool = Fa
 
 def parse_bodies(pages: DataFrame) -> DataFrame:
     """Decode ``body`` into status, next_page_token, results (array of variants),
-    ``is_object`` and ``is_corrupt``; the body text itself is dropped."""
-    v = F.col("_v")
+    ``has_token``, ``is_object`` and ``is_corrupt``; the body text itself is dropped.
+
+    Of a key that an object repeats, the last value counts: the session is set to
+    read such objects, which Spark rejects by default. A body is parsed as the one
+    element of an array, so text after the object makes it unreadable.
+    """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    v, only = F.col("_v"), F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
     obj = P.is_json_object(F.col("body"), v)
     parsed = (
-        pages.withColumn("_v", F.try_parse_json("body"))
+        pages.withColumn("_v", only).withColumn("_v", F.when(F.size(v) == 1, v[0]))
         .withColumn("is_object", obj)
         .withColumn("status", F.when(obj, P.string_at(v, "$.status")))
         .withColumn("next_page_token", F.when(obj, P.string_at(v, "$.next_page_token")))
+        .withColumn("has_token", obj & F.coalesce(P.json_type(v, "$.next_page_token") != "VOID", F.lit(False)))
         .withColumn("results", F.when(obj, F.try_variant_get(v, "$.results", "array<variant>")))
     )
     types = F.transform(F.col("results"), P.field_types)
@@ -194,10 +201,14 @@ def search_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 def plain_decimal(x) -> F.Column:
     """Shortest round-trip text of a double without exponent (``1.0E-4`` becomes ``0.0001``)."""
     shortest = x.cast("string")
-    as_decimal = F.regexp_replace(
-        F.regexp_replace(shortest.cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0"
-    )
-    return F.when(shortest.contains("E"), as_decimal).otherwise(shortest)
+    sign = F.regexp_extract(shortest, "^-?", 0)
+    digits = F.regexp_replace(F.regexp_extract(shortest, r"^-?([\d.]+)E", 1), r"\.0$|\.", "")
+    exponent = F.regexp_extract(shortest, r"E(-?\d+)$", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(digits, F.greatest(exponent + 1, F.length(digits)), "0")
+    rest = F.substring(whole, exponent + 2, F.length(whole))
+    large = F.concat(F.substring(whole, F.lit(1), exponent + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(shortest.contains("E"), F.concat(sign, F.when(exponent < 0, small).otherwise(large))).otherwise(shortest)
 
 
 def parse_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -292,7 +303,7 @@ def page_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return reached.select(
         *SEARCH_KEY, "page_number",
         F.coalesce(F.size("results"), F.lit(0)).alias("n_results"),
-        F.col("next_page_token").isNotNull().alias("has_token"),
+        "has_token",
         "status", "is_corrupt",
     )
 

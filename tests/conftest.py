@@ -1,20 +1,14 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables."""
+"""Shared fixtures: one local Spark session and the test folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 
 from sitescope.session import local_session
 
-TABLES = ["study_areas", "searches", "places", "response_pages", "sectors", "sector_ages", "fleet"]
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -47,54 +41,3 @@ def spark():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="sitescope-test-")
-
-
-def duck(base_dir: str, sql: str) -> pd.DataFrame:
-    """Run ``sql`` in DuckDB with every input table registered as a view."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(base_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 4)
-    if hasattr(v, "tolist"):
-        return tuple(v.tolist())
-    if isinstance(v, list):
-        return tuple(v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
-    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
-        return pd.Timestamp(v)
-    try:
-        import decimal
-        if isinstance(v, decimal.Decimal):
-            return round(float(v), 2)
-    except Exception:
-        pass
-    return v
-
-
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in pdf[columns].astype(object).itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "tolist") and pd.isna(x)) else x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None = None):
-    """Compare a Spark result with expected rows as multisets (floats to 4 places)."""
-    columns = columns or spark_df.columns
-    got = spark_df.select(*columns).toPandas()
-    g, e = rows_of(got, columns), rows_of(expected, columns)
-    assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
-    assert g == e

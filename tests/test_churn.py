@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from sitescope.plans import churn
 from sitescope.sources.tables import PLACES, SEARCHES, STUDY_AREAS
 

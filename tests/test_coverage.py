@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from conftest import duck
+from table_checks import duck
 from sitescope.operators.components import connected_components
 from sitescope.plans import coverage as c
 from sitescope.plans.demographics import SECTOR_PAIRS_SQL
@@ -78,7 +78,7 @@ def test_uncovered_sectors_match_brute_force(spark, sf01):
                                      (c.place_entity_clusters, c.PLACE_ENTITY_CLUSTERS_SQL)],
                          ids=["uncovered_sectors", "place_entity_clusters"])
 def test_coverage_matches_duckdb_statements(spark, request, which, job, sql):
-    from conftest import assert_same_rows, duck
+    from table_checks import assert_same_rows, duck
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), duck(base, sql))
 

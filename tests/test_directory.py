@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from sitescope.plans import directory as d
 from sitescope.plans import geo_reports as g
 

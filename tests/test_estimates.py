@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from conftest import duck
+from table_checks import duck
 from sitescope.plans import approx as a
 from sitescope.plans import models
 from sitescope.plans.directory import WITHIN_RADIUS_PLACES_SQL

@@ -84,7 +84,7 @@ def test_workshop_classifier_holdout_accuracy(spark, request, which):
                               "competitor_workshop_overlap", "top_rated_competitors", "rating_histogram",
                               "replay_vs_directory_diff"])
 def test_market_tables_match_duckdb_statements(spark, request, which, job, sql):
-    from conftest import assert_same_rows, duck
+    from table_checks import assert_same_rows, duck
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), duck(base, sql))
 
@@ -96,13 +96,13 @@ def test_market_tables_match_duckdb_statements(spark, request, which, job, sql):
                                      (q.validate_sectors, q.VALIDATE_SECTORS_SQL)],
                          ids=["response_pages", "study_areas", "places", "sectors"])
 def test_validators_match_duckdb_statements(spark, request, scratch, which, job, sql):
-    from conftest import assert_same_rows, duck
+    from table_checks import assert_same_rows, duck
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base, f"{scratch}/checked"), duck(base, sql))
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_ingest_counts_match_duckdb_statement(spark, request, which):
-    from conftest import assert_same_rows, duck
+    from table_checks import assert_same_rows, duck
     base = request.getfixturevalue(which)
     assert_same_rows(q.ingest_raw_inputs(spark, base), duck(base, q.INGEST_RAW_INPUTS_SQL))

@@ -6,7 +6,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_checks import rows_of
 from sitescope.plans import publish as pb
 from sitescope.plans import replay as r
 from sitescope.sources.raw_csv import read_raw_folder, write_csv
@@ -75,6 +75,6 @@ def test_export_counts_agree(spark, sf001, scratch):
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_raw_layer_reads_back_as_duckdb_statement(spark, request, which, scratch):
-    from conftest import assert_same_rows, duck
+    from table_checks import assert_same_rows, duck
     base = request.getfixturevalue(which)
     assert_same_rows(pb.write_raw_csv(spark, base, f"{scratch}/raw"), duck(base, pb.RAW_CSV_LAYER_SQL))

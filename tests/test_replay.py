@@ -127,7 +127,7 @@ def test_empty_token_is_present_but_ends_chain(spark):
                                      (r.collect_workshops, r.COLLECT_WORKSHOPS_SQL)],
                          ids=["competitors", "workshops"])
 def test_collect_matches_duckdb_statement(spark, request, which, job, sql):
-    from conftest import assert_same_rows, duck
+    from table_checks import assert_same_rows, duck
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), duck(base, sql))
 
@@ -162,7 +162,7 @@ def test_compacting_a_compacted_archive_changes_nothing(spark, sf001, scratch):
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_chain_integrity_matches_duckdb_statement(spark, request, which):
-    from conftest import assert_same_rows, duck
+    from table_checks import assert_same_rows, duck
     base = request.getfixturevalue(which)
     assert_same_rows(r.chain_integrity_report(spark, base), duck(base, r.CHAIN_INTEGRITY_SQL))
 
@@ -183,6 +183,6 @@ def test_chain_integrity_matches_duckdb_statement(spark, request, which):
                               "count_places", "preview", "keyword_overlap", "competitor_trend_daily",
                               "compact_response_archive", "search_requests"])
 def test_replay_reports_match_duckdb_statements(spark, request, which, job, sql):
-    from conftest import assert_same_rows, duck
+    from table_checks import assert_same_rows, duck
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), duck(base, sql))

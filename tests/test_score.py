@@ -48,6 +48,6 @@ def test_sensitivity_has_every_area_per_set(spark, sf001):
                          ids=["area_profile", "opportunity_ranking", "opportunity_topk",
                               "score_weight_sensitivity", "market_gap_areas", "vehicles_per_capita"])
 def test_scores_match_duckdb_statements(spark, request, which, job, sql):
-    from conftest import assert_same_rows, duck
+    from table_checks import assert_same_rows, duck
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), duck(base, sql))

@@ -4,7 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from conftest import rows_of
+from table_checks import rows_of
 from sitescope.plans import replay as r
 from sitescope.sources.tables import read_table
 from sitescope.streaming import archive_stream as st
@@ -71,5 +71,5 @@ def test_replayed_batch_changes_nothing(spark, odd, scratch):
 
 
 def test_streamed_audit_matches_duckdb_statement(spark, odd, scratch):
-    from conftest import assert_same_rows, duck
+    from table_checks import assert_same_rows, duck
     assert_same_rows(st.stream_page_audit(spark, odd, os.path.join(scratch, "audit")), duck(odd, st.HOURLY_AUDIT_SQL))

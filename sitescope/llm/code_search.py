@@ -52,7 +52,7 @@ class Codes:
         x = self.lengthened(sample)
         self.mean = x.mean(axis=0)
         # Principal directions, then alternate between the codes and the rotation that fits them best.
-        _, _, axes = np.linalg.svd(x - self.mean, full_matrices=True)
+        axes = np.linalg.eigh((x - self.mean).T @ (x - self.mean))[1].T[::-1]
         self.axes = np.resize(axes, (BITS, axes.shape[1])).T
         y = (x - self.mean) @ self.axes
         turn = np.linalg.qr(random.normal(size=(BITS, BITS)))[0]

@@ -19,7 +19,10 @@ REMEMBERED = 400_000
 
 
 class Remembered(dict):
-    """``compute(key)``, remembered for up to ``limit`` keys."""
+    """``compute(key)``, remembered for up to ``limit`` keys.
+
+    When it is full, the half that came last is forgotten: frequent keys come early.
+    """
 
     def __init__(self, compute, limit: int = REMEMBERED):
         super().__init__()
@@ -27,7 +30,8 @@ class Remembered(dict):
 
     def __missing__(self, key):
         if len(self) >= self.limit:
-            self.clear()
+            for old in list(self)[self.limit // 2:]:
+                del self[old]
         value = self[key] = self.compute(key)
         return value
 

@@ -5,9 +5,9 @@ each point gets exactly one grid cell, each circle lists the cells its bounding
 box touches, and the join is an equi-join on the cell followed by an exact
 haversine filter. Because a point has one cell, no pair can appear twice.
 
-The circle side (circles × cells) is broadcast only after its row count is
-checked against a bound; above the bound both sides are shuffled on the cell
-and adaptive execution splits skewed (dense downtown) cells.
+Spark chooses how to join: it broadcasts a side below its size threshold, and
+else shuffles both on the cell, where adaptive execution splits skewed (dense
+downtown) cells.
 """
 
 from __future__ import annotations

@@ -37,7 +37,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -51,6 +51,7 @@ RANKED = 1 << 16
 COMMON_IN_SLICE = 8
 #: Hubs of a region in the first round; four times as many in each later one.
 HUBS = 16
+#: Least length of a signature; larger sets have about one bit for each element.
 SIGNATURE_BITS = 1024
 
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -82,7 +83,26 @@ def node_number(held: np.ndarray) -> int:
 
 def signature(held: np.ndarray) -> np.ndarray:
     """For each value of the last bits of the elements, whether an odd number has it; as 64-bit numbers."""
-    return np.packbits(np.bincount((held % SIGNATURE_BITS).astype(np.int64), minlength=SIGNATURE_BITS) & 1).view(np.int64)
+    bits = max(SIGNATURE_BITS, 1 << max(len(held) - 1, 0).bit_length())
+    return np.packbits(np.bincount((held % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).view(np.int64)
+
+
+def signatures_apart(a: Column, b: Column) -> Column:
+    """In how many bits two signatures differ; 0 if one has more than twice the length of the other.
+
+    The exclusive or of a signature's halves is that set's signature of half the length.
+    """
+    differ, least = lambda x, y: x.bitwiseXOR(y), SIGNATURE_BITS // 64
+
+    def as_short_as(one: Column, other: Column) -> Column:
+        half = (F.size(one) / 2).cast("int")
+        return F.when(F.size(one) > F.size(other), F.zip_with(F.slice(one, 1, half), F.slice(one, half + 1, half), differ)).otherwise(one)
+
+    bits = F.zip_with(as_short_as(a, b), as_short_as(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    # Most signatures have the least length; for them no arrays are made.
+    short = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(least)), F.lit(0))
+    return F.when((F.size(a) == least) & (F.size(b) == least), short).otherwise(
+        F.coalesce(F.aggregate(bits, F.lit(0), lambda total, x: total + x), F.lit(0)))
 
 
 def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
@@ -177,7 +197,7 @@ def possible_pairs(labelled: DataFrame, hubs: DataFrame, nodes: DataFrame, perce
              .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
     a, b = (nodes.select(F.col("node").alias(k), F.col("n_shingles").alias(f"size_{k}"), F.col("signature").alias(f"signature_{k}"))
             for k in "ab")
-    apart = sum((F.bit_count(F.col("signature_a")[i].bitwiseXOR(F.col("signature_b")[i])) for i in range(SIGNATURE_BITS // 64)), F.lit(0))
+    apart = signatures_apart(F.col("signature_a"), F.col("signature_b"))
     # 100 * shared >= percent * union, with the sets' difference in place of what they share
     pairs = cut_lineage(pairs.join(a, "a").join(b, "b").select("a", "b", apart.alias("apart"), (F.col("size_a") + F.col("size_b")).alias("sizes"))
                         .where((100 + percent) * F.col("apart") <= (100 - percent) * F.col("sizes")).drop("sizes"))

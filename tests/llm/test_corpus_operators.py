@@ -163,3 +163,27 @@ def test_empty_tables(docs, spark):
                    mixing.mix(none, none.select("doc_id", F.col("lang").alias("domain")), {"a": 1.0, "b": 1.0}),
                    code_search.nearest_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True))):
         assert result.isEmpty()
+
+
+def test_signatures_never_overstate_how_far_sets_are_apart(spark):
+    random = np.random.default_rng(1)
+    every = np.unique(random.integers(0, 1 << 63, 9000).astype(np.uint64))
+    sets = [every[:n] for n in (0, 3, 1000, 1100, 2048, 2100, 4000, 9000)] + [every[4000:8000]]
+    rows = [(i, j, jaccard_join.signature(x).tolist(), jaccard_join.signature(y).tolist()) for i, x in enumerate(sets) for j, y in enumerate(sets)]
+    apart = spark.createDataFrame(rows, "i int, j int, a array<long>, b array<long>").select(
+        "i", "j", jaccard_join.signatures_apart(F.col("a"), F.col("b")).alias("apart")).collect()
+    assert all(r["apart"] <= len(np.setxor1d(sets[r["i"]], sets[r["j"]])) for r in apart)
+    found = {(r["i"], r["j"]): r["apart"] for r in apart}
+    assert found[4, 4] == 0 and found[4, 5] > 0 and found[6, 8] > 1500
+
+
+def test_passages_seen_in_training_cost_little(spark):
+    """A held-out text that repeats a passage scores far above one that has the same words in another order."""
+    random = np.random.default_rng(2)
+    words = [f"w{x}" for x in random.integers(0, 300, 120)]
+    docs = [(i, " ".join(words), False) for i in range(3)]
+    docs += [(i, " ".join(f"w{x}" for x in random.integers(0, 300, 120)), False) for i in range(3, 40)]
+    docs += [(50, " ".join(words), True), (51, " ".join(random.permutation(words)), True)]
+    scores = {r["doc_id"]: r for r in bit_mixing.score_texts(spark.createDataFrame(docs, "doc_id long, text string, held_out boolean")).collect()}
+    assert scores[50]["base_score"] == pytest.approx(scores[51]["base_score"])
+    assert scores[50]["score"] > 0.5 * scores[51]["score"]

@@ -187,3 +187,29 @@ def test_passages_seen_in_training_cost_little(spark):
     scores = {r["doc_id"]: r for r in bit_mixing.score_texts(spark.createDataFrame(docs, "doc_id long, text string, held_out boolean")).collect()}
     assert scores[50]["base_score"] == pytest.approx(scores[51]["base_score"])
     assert scores[50]["score"] > 0.5 * scores[51]["score"]
+
+
+def test_expected_words_are_kept_apart_whatever_their_number(spark, monkeypatch):
+    """The expected words equal a plain count, with more pairs than one bucket takes and texts in several parts."""
+    monkeypatch.setattr(bit_mixing, "BUCKET", 64)
+    random = np.random.default_rng(3)
+    docs = [(i, " ".join(f"w{x}" for x in random.integers(0, 12, 60)), i % 5 == 0, 0) for i in range(40)]
+    texts = bit_mixing.tokenised(spark.createDataFrame(docs, "doc_id long, text string, held_out boolean, n_bytes long").repartition(3)).cache()
+    follows = {}
+    for _, text, held_out, _ in docs:
+        words = ["", "", *text.split(), "end"]
+        for a, b, c in zip(words, words[1:], words[2:], strict=False):
+            follows.setdefault((a, b), Counter())[c] += not held_out
+    said = bit_mixing.expected_words(texts, bit_mixing.bucket_bits(2440)).toPandas()
+    assert said["bucket"].nunique() > 16
+    checked = 0
+    for part in texts.toPandas().itertuples():
+        _, starts, (*_, of) = bit_mixing.tokens_and_pairs(part)
+        got = bit_mixing.answered(said[said["part"] == part.part])[of]
+        for doc, start in zip(part.doc_id, starts, strict=False):
+            words = ["", "", *docs[doc][1].split(), "end"]
+            for i, (a, b, c) in enumerate(zip(words, words[1:], words[2:], strict=False)):
+                (_, most), (_, second) = [*follows[a, b].most_common(2), ("", 0)][:2]
+                assert got[start + i] // 2 == most - second and (most == second or got[start + i] % 2 == (follows[a, b][c] == most))
+                checked += 1
+    assert checked == 40 * 61

@@ -205,7 +205,7 @@ def test_expected_words_are_kept_apart_whatever_their_number(spark, monkeypatch)
     checked = 0
     for part in texts.toPandas().itertuples():
         _, starts, (*_, of) = bit_mixing.tokens_and_pairs(part)
-        got = bit_mixing.answered(said[said["part"] == part.part])[of]
+        got = bit_mixing.answered(said[said["part"] == part.part])[of, 0]
         for doc, start in zip(part.doc_id, starts, strict=False):
             words = ["", "", *docs[doc][1].split(), "end"]
             for i, (a, b, c) in enumerate(zip(words, words[1:], words[2:], strict=False)):
@@ -213,3 +213,25 @@ def test_expected_words_are_kept_apart_whatever_their_number(spark, monkeypatch)
                 assert got[start + i] // 2 == most - second and (most == second or got[start + i] % 2 == (follows[a, b][c] == most))
                 checked += 1
     assert checked == 40 * 61
+
+
+def test_bit_counts_belong_to_one_context_each(spark, monkeypatch):
+    """The counts behind each bit equal a plain count over the training words, with many buckets and parts."""
+    monkeypatch.setattr(bit_mixing, "BUCKET", 256)
+    random = np.random.default_rng(4)
+    words = sorted({bytes(random.choice(list(b"abcdez"), random.integers(0, 9)).tolist()) for _ in range(400)})
+    rows = [(w, i % 3, i % 4) for i, w in enumerate(words)]
+    _, counts = bit_mixing.fit_mixer(spark.createDataFrame(rows, "word binary, trained long, part long"), bit_mixing.bucket_bits(5 * 2000))
+    counts, follows = counts.toPandas(), Counter()
+    contexts = lambda w, i: [w[max(i - k, 0):i] for k in (1, 2, 3, 4)] + [w[:i]]
+    for w, trained, _ in rows:
+        for i, byte in enumerate(w + b" "):
+            for k, context in enumerate(contexts(w, i)):
+                follows.update((k, context, n, byte >> 8 - n) for n in range(9) if trained)
+    assert counts["bucket"].nunique() > 16
+    for part in range(4):
+        own = [r for r in rows if r[2] == part]
+        spelling = bit_mixing.Spelling([w for w, _, _ in own])
+        got = bit_mixing.spelled_counts(spelling, np.array([t > 0 for _, t, _ in own]), counts[counts["part"] == part])[:, spelling.of]
+        places = [(w, i, byte) for w, _, _ in own for i, byte in enumerate(w + b" ")]
+        assert got.tolist() == [[[follows[k, contexts(w, i)[k], n, byte >> 8 - n] for n in range(9)] for w, i, byte in places] for k in range(5)]

@@ -51,8 +51,13 @@ PATTERNS = {
     "secret": (r"(?<=(?i:password|passwd|secret|token|api[_-]?key)[^\p{L}\p{N}\s]{0,3}\s?[=:][^\p{L}\p{N}\s]{0,3}\s?[\"']?)[\p{L}\p{N}_+/.-]{6,}"
                r"|(?<![\p{L}\p{N}])(?=[a-fA-F]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}])"),
     "ip": r"(?<![\d.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?!\.?\d)",
+    # International, with any grouping; then national: by area code, with a leading 0, and with a leading 8.
     "phone": (r"(?<![\p{L}\p{N}])\+\d{1,3}[^\p{L}\p{N}\s]{0,3}[ .-]?\(?\d{2,4}\)?[^\p{L}\p{N}\s]{0,3}[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
-              r"|\(\d{3}\)[^\p{L}\p{N}\s]{0,3} ?\d{3}[ .-]\d{4}(?!\d)"),
+              r"|(?<![\p{L}\p{N}])\+\d(?:[ .()/-]{0,3}\d){7,14}(?!\d)"
+              r"|\(\d{3}\)[^\p{L}\p{N}\s]{0,3} ?\d{3}[ .-]\d{4}(?!\d)"
+              r"|(?<![\p{L}\p{N}]|\d[.,-])(?:(?:1[ .-])?\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}"
+              r"|0\d(?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})|(?:\(0\d{2,4}\) ?|0\d{2,4}[ /-])\d{3,4}[ -]?\d{3,4}"
+              r"|8[ -]?(?:\(\d{3}\)|\d{3})[ -]\d{3}[ -]\d\d[ -]\d\d)(?![\p{L}\p{N}]|[.,-]\d)"),
     "card": r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
     "person": (rf"(?<!\p{{L}})(?:{'|'.join(x for names in GIVEN_NAMES.values() for x in names)}) {SURNAME}(?!\p{{L}})"
                rf"|(?<!\p{{L}})(?:{'|'.join(TITLES)})\.? {SURNAME}(?!\p{{L}})"),

@@ -235,3 +235,17 @@ def test_bit_counts_belong_to_one_context_each(spark, monkeypatch):
         got = bit_mixing.spelled_counts(spelling, np.array([t > 0 for _, t, _ in own]), counts[counts["part"] == part])[:, spelling.of]
         places = [(w, i, byte) for w, _, _ in own for i, byte in enumerate(w + b" ")]
         assert got.tolist() == [[[follows[k, contexts(w, i)[k], n, byte >> 8 - n] for n in range(9)] for w, i, byte in places] for k in range(5)]
+
+
+def test_telephone_numbers_of_many_countries(spark):
+    # All numbers are invented.
+    numbers = ["407-555-7710", "407.555.7710", "1-407-555-7710", "+33 1 23 45 67 89", "01 23 45 67 89", "+7 495 123-45-67",
+               "8 (495) 123-45-67", "020 7946 0958", "(020) 7946 0958", "030/1234567", "+49 (0)30 123456"]
+    other = "On 01.02.2023 14:30 and 2023-04-05, 1,234,567.89 of 12 345 678 people; version 10.20.3000, 0.123 4567"
+    texts = [*(f"Call {x}, or write." for x in numbers), other]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in surrogates.replace_entities(docs, "key").collect()}
+    shape = lambda text: "".join("0" if c.isdigit() else c for c in text)
+    for i, number in enumerate(numbers):
+        assert got[i]["kinds"] == ["phone"] and number not in got[i]["text"] and shape(got[i]["text"]) == shape(texts[i])
+    assert got[len(numbers)]["text"] == other

@@ -18,7 +18,7 @@ Queries and vectors meet in blocks of bounded size. If a block has too few codes
 within the radius, its vectors are all ranked.
 
 Defined cases: vectors that are null, zero, or hold null or non-finite components
-take no part, and neither do those whose length differs from the first vector's.
+take no part, and neither do those whose length is not the most common one.
 Of rows that repeat an id one counts, with the vector that sorts first. Ties go to
 the smaller id. An empty table gives an empty result. Further columns are ignored.
 """
@@ -117,10 +117,10 @@ def nearest_vectors(vectors: DataFrame, is_query, nearest: int = 20) -> DataFram
     """query_id, rank, vec_id, score of the nearest vectors to each row where ``is_query`` holds."""
     spark, schema = vectors.sparkSession, "query_id long, rank int, vec_id long, score double"
     vectors = cut_lineage(usable(vectors))
-    first = vectors.orderBy("vec_id").select(F.size("embedding")).first()
-    if first is None:
+    most = vectors.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    if most is None:
         return spark.createDataFrame([], schema)
-    vectors = vectors.where(F.size("embedding") == first[0])
+    vectors = vectors.where(F.size("embedding") == most["length"])
     square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     longest, rows, asked = vectors.agg(F.sqrt(F.max(square)), F.count(F.lit(1)), F.count_if(is_query)).first()
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()

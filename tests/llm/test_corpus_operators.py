@@ -249,3 +249,10 @@ def test_telephone_numbers_of_many_countries(spark):
     for i, number in enumerate(numbers):
         assert got[i]["kinds"] == ["phone"] and number not in got[i]["text"] and shape(got[i]["text"]) == shape(texts[i])
     assert got[len(numbers)]["text"] == other
+
+
+def test_one_short_vector_does_not_displace_the_others(spark):
+    x = np.random.default_rng(5).normal(size=(60, 8))
+    vectors = spark.createDataFrame([(-20, [1.0, 2.0])] + [(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = code_search.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, 3).toPandas()
+    assert sorted(found["query_id"]) == [0] * 3 + [20] * 3 + [40] * 3 and -20 not in set(found["vec_id"])

@@ -25,7 +25,8 @@ Equal sets are one node throughout. Which shingles are common only orders the
 pivots; it never decides a link. Shingles and sets are told apart by 64-bit hashes.
 
 Defined cases: a text without words (null, empty or white space) has an empty set,
-links with nothing, and is its own component. With fewer than ``size`` words the
+links with nothing, and is its own component. Rows without a ``doc_id`` link like
+others but give no component its id. With fewer than ``size`` words the
 whole sequence is one shingle. Rows that repeat a ``doc_id`` are each compared. An
 empty table gives an empty result. Further columns are ignored.
 """
@@ -131,11 +132,11 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def nodes_and_regions(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """For each row: doc_id, node, n_shingles, the signature, and the pivots whose regions it is copied to."""
+    """For each row: doc_id, a hash of the text, node, n_shingles, the signature, and the pivots whose regions it is copied to."""
     ranked = common_shingles(docs, size)
     order = np.argsort(ranked)
     held = docs.sparkSession.sparkContext.broadcast((ranked[order], order + 1))
-    columns = "doc_id long, node long, n_shingles long, signature array<long>, pivots array<long>"
+    columns = "doc_id long, text_hash long, node long, n_shingles long, signature array<long>, pivots array<long>"
 
     def frame(out: list[tuple]) -> pd.DataFrame:
         return pd.DataFrame(out, columns=[x.split()[0] for x in columns.split(", ")]).astype({"doc_id": "Int64"})
@@ -144,24 +145,24 @@ def nodes_and_regions(docs: DataFrame, size: int, percent: int) -> DataFrame:
         lookup, (common, rank) = word_numbers(), held.value
         for batch in batches:
             out = []
-            for doc, one in sets_of(batch, size, lookup):
+            for (doc, one), text_hash in zip(sets_of(batch, size, lookup), batch["text_hash"], strict=True):
                 place = np.zeros(len(one), np.int64)
                 if len(common) and len(one):
                     at = np.minimum(np.searchsorted(common, one), len(common) - 1)
                     place = np.where(common[at] == one, rank[at], 0)
                 first = len(one) + percent * len(one) // -100 + 1 if len(one) else 0
                 pivots = one[np.argsort(place, kind="stable")[:first]]
-                out.append((doc, node_number(one), len(one), signature(one), pivots.view(np.int64)))
+                out.append((doc, text_hash, node_number(one), len(one), signature(one), pivots.view(np.int64)))
                 if len(out) == 2000:
                     yield frame(out)
                     out = []
             yield frame(out)
 
-    return docs.select("doc_id", "text").mapInPandas(rows, columns)
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInPandas(rows, columns)
 
 
 def whole_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """(node, shingles) of the ``wanted`` nodes, each with the id of one document that has this set."""
+    """(node, shingles) of the ``wanted`` nodes, each with the id of one document that has this set, or the hash of its text if none has an id."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lookup = word_numbers()
@@ -170,7 +171,10 @@ def whole_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                 found = [(node_number(one), one.view(np.int64)) for _, one in sets_of(part, size, lookup)]
                 yield pd.DataFrame([x for x, node in zip(found, part["node"], strict=True) if x[0] == node], columns=["node", "shingles"])
 
-    return docs.select("doc_id", "text").join(wanted.select("doc_id", "node"), "doc_id").mapInPandas(rows, "node long, shingles array<long>")
+    with_id = docs.select("doc_id", "text").join(wanted.select("doc_id", "node"), "doc_id").select("text", "node")
+    without = docs.where("doc_id is null").select("text").distinct().withColumn("text_hash", F.xxhash64("text")).join(
+        wanted.where("doc_id is null").select("text_hash", "node"), "text_hash").select("text", "node")
+    return with_id.unionByName(without).withColumn("doc_id", F.lit(0)).mapInPandas(rows, "node long, shingles array<long>")
 
 
 def linked(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -256,7 +260,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     met = copied.groupBy("pivot").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     regions = cut_lineage(copied.join(met.select("pivot"), "pivot", "left_semi").distinct())
     nodes = cut_lineage(rows.join(regions.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
+        F.min("doc_id").alias("doc_id"), F.min(F.when(F.col("doc_id").isNull(), F.col("text_hash"))).alias("text_hash"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
     release_finished_steps(docs.sparkSession)
     components = similar_sets(docs, regions.join(nodes.select("node", "n_shingles"), "node"), nodes, size, percent)
     labelled = rows.drop("pivots", "signature")

@@ -251,6 +251,14 @@ def test_telephone_numbers_of_many_countries(spark):
     assert got[len(numbers)]["text"] == other
 
 
+def test_near_copies_are_linked_through_rows_without_id(spark):
+    words = [f"w{i}" for i in range(24)]
+    rows = [(1, words[:20]), (None, words[2:22]), (None, words[2:22]), (2, words[4:]), (None, ["other", "words"])]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    got = [(r["doc_id"], r["component_id"]) for r in jaccard_join.near_copies(docs, 1, 80).collect()]
+    assert Counter(got) == Counter([(1, 1), (2, 1), (None, 1), (None, 1), (None, None)])
+
+
 def test_one_short_vector_does_not_displace_the_others(spark):
     x = np.random.default_rng(5).normal(size=(60, 8))
     vectors = spark.createDataFrame([(-20, [1.0, 2.0])] + [(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")

@@ -10,7 +10,7 @@ wrong-typed field inside ``results`` would null the whole array.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMERIC_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
@@ -49,9 +49,24 @@ def count_at(v: Column, path: str) -> Column:
     return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 
-def is_json_object(body: Column, parsed: Column) -> Column:
-    """The body parsed and its first non-blank character opens an object."""
-    return parsed.isNotNull() & body.rlike(r"^\s*\{")
+def with_object(pages: DataFrame, name: str) -> DataFrame:
+    """``pages`` with the JSON object of their ``body`` as variant ``name``; NULL if it isn't one.
+
+    The body is parsed as the one element of an array, because ``try_parse_json``
+    ignores text after a value: anything after the object makes the body unreadable.
+    Of a key that an object repeats, the last value counts. By default Spark rejects such
+    objects; it looks that setting up when the expression is written, so the session
+    gets its own setting back at once.
+    """
+    conf, setting = pages.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        parsed = pages.withColumn(name, F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))))
+    finally:
+        conf.set(setting, before)
+    is_object = (F.size(name) == 1) & F.col("body").rlike(r"^\s*\{")
+    return parsed.withColumn(name, F.try_variant_get(name, "$", "array<variant>")).withColumn(name, F.when(is_object, F.col(name)[0]))
 
 
 def element_is_null(e: Column) -> Column:

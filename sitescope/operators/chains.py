@@ -1,12 +1,14 @@
-"""Following next-page links, level by level, with distributed joins.
+"""Following next-page links by doubling their reach.
 
 Archived pages form one linked list per search: the first page has no request
-token, and each page may name the token of the next. Chains are rebuilt by
-semi-naive iteration: the frontier of the last level is joined to the link
-table, pages already reached are removed with an anti-join (so a token that
-points back ends the chain), and the loop stops when a level adds nothing.
-The driver loops over levels only (one small action per level); every level
-is a distributed join, so no search's pages are ever gathered in one task.
+token, and each page may name the token of the next. If a link leads ``n`` pages
+on, two links in a row lead ``2n`` pages on, so joining the links to themselves
+doubles their reach, and a chain of a thousand pages is numbered after ten
+doublings. Links that lead past the end of their chain drop out on the way, so
+short chains cost little however many there are.
+
+Every step is a distributed join or aggregation over keys and tokens. The driver
+only learns the highest page number so far.
 """
 
 from __future__ import annotations
@@ -18,6 +20,9 @@ from pyspark.sql import functions as F
 
 from sitescope.session import cut_lineage
 
+#: Doublings that are planned together before their result is written.
+DOUBLINGS_A_STEP = 2
+
 
 def follow_chains(
     links: DataFrame,
@@ -29,34 +34,27 @@ def follow_chains(
 
     ``links`` holds one row per (group, token) with the ``next_token`` it
     names (NULL or empty ends the chain); the first page has a NULL token.
-    Returns (group keys, token, next_token, page_number) for reachable pages.
+    A token that no page answers to, or that leads back into the chain, ends it.
+    Returns (group keys, token, page_number) for reachable pages.
     """
     keys = list(group_keys)
-    link = links.select(*keys, token, F.nullif(F.col(next_token), F.lit("")).alias(next_token)).persist()
-    later = link.where(F.col(token).isNotNull())
-    frontier = link.where(F.col(token).isNull()).withColumn("page_number", F.lit(1)).persist()
-    levels = [frontier]
-    reached = frontier.select(*keys, token)
+    # No token is empty, so the first page can go by the empty one.
+    pages = cut_lineage(links.where(F.col(token).isNull() | (F.col(token) != "")).select(
+        *keys, F.coalesce(token, F.lit("")).alias("page"), F.nullif(next_token, F.lit("")).alias("ahead")))
+    links = pages.where("ahead is not null").join(
+        pages.where("page != ''").select(*keys, F.col("page").alias("ahead")), [*keys, "ahead"], "left_semi")
+    reached, n = pages.where("page = ''").select(*keys, "page", F.lit(1).alias("page_number")), 1
     while True:
-        step = (
-            frontier.where(F.col(next_token).isNotNull())
-            .select(*keys, F.col(next_token).alias(token), (F.col("page_number") + 1).alias("page_number"))
-            .join(later, [*keys, token], "inner")
-            .join(reached, [*keys, token], "left_anti")
-            .select(*keys, token, next_token, "page_number")
-            .persist()
-        )
-        if step.isEmpty():
-            step.unpersist()
-            break
-        levels.append(step)
-        reached = reached.unionByName(step.select(*keys, token))
-        frontier = step
-    out = levels[0]
-    for lvl in levels[1:]:
-        out = out.unionByName(lvl)
-    out = cut_lineage(out)
-    for lvl in levels:
-        lvl.unpersist()
-    link.unpersist()
-    return out
+        for _ in range(DOUBLINGS_A_STEP):
+            both = F.array(F.struct("page", "page_number"),
+                           F.struct(F.col("ahead").alias("page"), (F.col("page_number") + n).alias("page_number")))
+            reached = (reached.join(links, [*keys, "page"], "left").select(*keys, F.inline(both)).where("page is not null"))
+            further = links.select(*keys, F.col("page").alias("ahead"), F.col("ahead").alias("further"))
+            links = links.join(further, [*keys, "ahead"]).select(*keys, "page", F.col("further").alias("ahead"))
+            n *= 2
+        # A page that a loop comes back to keeps its first number.
+        reached = cut_lineage(reached.groupBy(*keys, "page").agg(F.min("page_number").alias("page_number")))
+        if (reached.agg(F.max("page_number")).first()[0] or 0) < n:
+            break  # every chain ended, or came back to itself, before its n-th page
+        links = cut_lineage(links)
+    return reached.select(*keys, F.nullif("page", F.lit("")).alias(token), "page_number")

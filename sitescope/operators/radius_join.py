@@ -1,13 +1,23 @@
 """Radius (range) join of points against circles, planned as a hash equi-join.
 
 A join on distance alone plans as a nested loop over points × circles. Here
-each point gets exactly one grid cell, each circle lists the cells its bounding
-box touches, and the join is an equi-join on the cell followed by an exact
-haversine filter. Because a point has one cell, no pair can appear twice.
+circles list the grid cells their bounding box touches, each point has one cell,
+and the join is an equi-join on the cell followed by an exact haversine filter.
+
+There is a grid for every size of circle. Level ``n`` divides the latitudes into
+2^n bands, and a circle uses the finest level whose bands are not much narrower
+than its radius, so it touches few bands whether it measures a metre or a
+continent. A band has fewer cells the nearer it is to a pole, which keeps cells about
+as wide as high, so a circle over a pole touches few cells as well. A point has
+one cell on each level that any circle uses, and a circle uses one level, so no
+pair can appear twice.
 
 Spark chooses how to join: it broadcasts a side below its size threshold, and
 else shuffles both on the cell, where adaptive execution splits skewed (dense
 downtown) cells.
+
+``point_cells`` and ``circle_cells`` are the same with one grid of square cells
+in degrees, for callers that need to know the size of a cell.
 """
 
 from __future__ import annotations
@@ -19,8 +29,10 @@ from pyspark.sql import functions as F
 
 from sitescope.functions.geo import EARTH_RADIUS_M, haversine_m, valid_point
 
-# Default cell edge in degrees: close to a 2.5 km radius and a divisor of 360.
-DEFAULT_CELL_DEG = 0.025
+# The finest level: bands of about 1.2 m.
+FINEST_LEVEL = 24
+# A circle's bands are at least this share of its radius.
+LEAST_BAND = 0.8
 # Slack added to bounding boxes so rounding never drops a point on the rim.
 _EPS_DEG = 1e-9
 
@@ -32,7 +44,7 @@ def _n_lng_cells(cell_deg: float) -> int:
     return n
 
 
-def point_cells(points: DataFrame, lat: str, lng: str, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
+def point_cells(points: DataFrame, lat: str, lng: str, cell_deg: float) -> DataFrame:
     """Keep points with usable coordinates and give each its one grid cell."""
     n_lng = _n_lng_cells(cell_deg)
     return (
@@ -42,35 +54,75 @@ def point_cells(points: DataFrame, lat: str, lng: str, cell_deg: float = DEFAULT
     )
 
 
-def circle_cells(
-    circles: DataFrame, lat: str, lng: str, radius: Column | str, cell_deg: float = DEFAULT_CELL_DEG
-) -> DataFrame:
+def _reach(lat: Column, radius: Column) -> tuple[Column, Column]:
+    """How many degrees of latitude and of longitude a circle reaches from its centre.
+
+    The longitude is NULL if the circle reaches every one.
+    """
+    delta = radius.cast("double") / EARTH_RADIUS_M
+    dlat = F.degrees(delta) + _EPS_DEG
+    polar = (lat + dlat >= 90.0) | (lat - dlat <= -90.0) | (delta >= math.pi / 2)
+    ratio = F.when(~polar, F.sin(delta) / F.cos(F.radians(lat)))
+    return dlat, F.degrees(F.asin(F.when(ratio < 1.0, ratio))) + _EPS_DEG
+
+
+def _around(lng: Column, dlng: Column, cells: Column) -> Column:
+    """Each of ``cells`` equal longitude cells within ``dlng`` of ``lng`` once, across ±180°."""
+    low, high = (F.floor((lng + side * dlng + 180.0) / 360.0 * cells) for side in (-1, 1))
+    return F.when(dlng.isNull() | (high - low + 1 >= cells), F.sequence(F.lit(0).cast("long"), cells.cast("long") - 1)).otherwise(
+        F.transform(F.sequence(low, high), lambda x: F.pmod(x, cells.cast("long"))))
+
+
+def circle_cells(circles: DataFrame, lat: str, lng: str, radius: Column | str, cell_deg: float) -> DataFrame:
     """One row per (circle, grid cell touched by the circle's bounding box).
 
     Longitude cells wrap at ±180; a circle reaching a pole, or wider than the
     grid, lists every longitude cell exactly once.
     """
-    n_lng = _n_lng_cells(cell_deg)
-    r = F.col(radius) if isinstance(radius, str) else radius
-    delta = r.cast("double") / EARTH_RADIUS_M
-    dlat = F.degrees(delta) + _EPS_DEG
-    lat_c, lng_c = F.col(lat), F.col(lng)
-    lat_lo = F.greatest(lat_c - dlat, F.lit(-90.0))
-    lat_hi = F.least(lat_c + dlat, F.lit(90.0))
-    polar = (lat_c + dlat >= 90.0) | (lat_c - dlat <= -90.0) | (delta >= math.pi / 2)
-    ratio = F.when(~polar, F.sin(delta) / F.cos(F.radians(lat_c)))
-    dlng = F.degrees(F.asin(F.when(ratio < 1.0, ratio))) + _EPS_DEG
-    x_lo = F.floor((lng_c - dlng + 180.0) / cell_deg).cast("int")
-    x_hi = F.floor((lng_c + dlng + 180.0) / cell_deg).cast("int")
-    every_lng = polar | (ratio >= 1.0) | (x_hi - x_lo + 1 >= n_lng)
-    xs = F.when(every_lng, F.sequence(F.lit(0), F.lit(n_lng - 1))).otherwise(
-        F.transform(F.sequence(x_lo, x_hi), lambda x: F.pmod(x, F.lit(n_lng)))
-    )
-    ys = F.sequence(F.floor(lat_lo / cell_deg).cast("int"), F.floor(lat_hi / cell_deg).cast("int"))
-    return (
-        circles.withColumn("_cell_y", F.explode(ys))
-        .withColumn("_cell_x", F.explode(xs))
-    )
+    lat_c = F.col(lat)
+    dlat, dlng = _reach(lat_c, F.col(radius) if isinstance(radius, str) else radius)
+    ys = F.sequence(*(F.floor(x / cell_deg).cast("int") for x in (F.greatest(lat_c - dlat, F.lit(-90.0)), F.least(lat_c + dlat, F.lit(90.0)))))
+    xs = _around(F.col(lng), dlng, F.lit(_n_lng_cells(cell_deg)))
+    return circles.withColumn("_cell_y", F.explode(ys)).withColumn("_cell_x", F.explode(xs.cast("array<int>")))
+
+
+def level_of(radius: Column) -> Column:
+    """The grid level for a circle of ``radius`` metres."""
+    widest = math.pi * EARTH_RADIUS_M / LEAST_BAND
+    return F.greatest(F.lit(0), F.least(F.lit(FINEST_LEVEL), F.floor(F.log2(widest / radius.cast("double"))).cast("int")))
+
+
+def _band(lat: Column, level: Column) -> Column:
+    """The band of ``lat``, counted from the south pole."""
+    bands = F.pow(F.lit(2.0), level)
+    return F.greatest(F.lit(0.0), F.least(F.floor((lat + 90.0) / 180.0 * bands), bands - 1))
+
+
+def _band_cells(band: Column, level: Column) -> Column:
+    """Number of cells in a band: about twice the bands at the equator, few at the poles.
+
+    A parabola stands in for the cosine: it gives every machine the same number.
+    """
+    half = F.pow(F.lit(2.0), level) / 2
+    from_pole = 1 - F.greatest(band - half, half - 1 - band, F.lit(0.0)) / half
+    return F.greatest(F.lit(1.0), F.floor(4 * half * from_pole * (2 - from_pole)))
+
+
+def _cell(level: Column, band: Column, x: Column) -> Column:
+    """One number for a cell: 5 bits of level, 25 of band, 26 of longitude."""
+    return F.shiftleft(F.shiftleft(level.cast("long"), 25) + band.cast("long"), 26) + x.cast("long")
+
+
+def with_cells(circles: DataFrame, lat: str, lng: str, radius: Column) -> DataFrame:
+    """One row per (circle, cell of its level touched by its bounding box), as ``_cell``."""
+    lat_c, level = F.col(lat), F.col("_level")
+    dlat, dlng = _reach(lat_c, radius)
+    sized = circles.withColumns({"_level": level_of(radius), "_dlat": dlat, "_dlng": dlng})
+    bands = F.sequence(*(_band(x, level).cast("long") for x in (lat_c - F.col("_dlat"), lat_c + F.col("_dlat"))))
+    banded = sized.withColumn("_band", F.explode(bands)).withColumn("_cells", _band_cells(F.col("_band"), level))
+    return (banded.withColumn("_x", F.explode(_around(F.col(lng), F.col("_dlng"), F.col("_cells"))))
+            .withColumn("_cell", _cell(level, F.col("_band"), F.col("_x")))
+            .drop("_level", "_dlat", "_dlng", "_band", "_cells", "_x"))
 
 
 def within_radius(
@@ -85,7 +137,6 @@ def within_radius(
     keep: Column | None = None,
     distance_col: str = "distance_m",
     on: tuple[str, ...] = (),
-    cell_deg: float = DEFAULT_CELL_DEG,
 ) -> DataFrame:
     """Pair every point with every circle containing it (distance ≤ radius).
 
@@ -97,10 +148,14 @@ def within_radius(
     Returns all columns of both sides plus ``distance_col``.
     """
     r = F.col(radius) if isinstance(radius, str) else radius
-    pts = point_cells(points, point_lat, point_lng, cell_deg)
-    cells = circle_cells(circles, centre_lat, centre_lng, r, cell_deg)
-    joined = pts.join(cells, ["_cell_y", "_cell_x", *on], "inner")
-    dist = haversine_m(point_lat, point_lng, centre_lat, centre_lng)
-    joined = joined.withColumn(distance_col, dist)
+    lat, lng, level = F.col(point_lat), F.col(point_lng), F.col("_level")
+    # At most one for each level, whatever the number of circles.
+    levels = circles.select(F.collect_set(level_of(r))).scalar()
+    pts = (points.where(valid_point(point_lat, point_lng)).withColumn("_level", F.explode(levels))
+           .withColumn("_band", _band(lat, level)).withColumn("_cells", _band_cells(F.col("_band"), level))
+           .withColumn("_cell", _cell(level, F.col("_band"), F.pmod(F.floor((lng + 180.0) / 360.0 * F.col("_cells")), F.col("_cells"))))
+           .drop("_level", "_band", "_cells"))
+    joined = pts.join(with_cells(circles, centre_lat, centre_lng, r), ["_cell", *on], "inner")
+    joined = joined.withColumn(distance_col, haversine_m(point_lat, point_lng, centre_lat, centre_lng))
     predicate = keep if keep is not None else (F.col(distance_col) <= r)
-    return joined.where(predicate).drop("_cell_y", "_cell_x")
+    return joined.where(predicate).drop("_cell")

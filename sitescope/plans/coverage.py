@@ -15,10 +15,8 @@ from sitescope.plans.directory import current_places, distinct_sectors, sector_p
 from sitescope.session import cut_lineage
 from sitescope.sources.tables import Inputs
 
-# Search distances (metres) and grid cells (degrees, dividing 360) of the
-# widening nearest-site search; the last ring spans the whole globe.
-SEARCH_RINGS = [(10_000, 0.1), (40_000, 0.5), (160_000, 2.0), (640_000, 6.0), (2_560_000, 30.0),
-                (math.pi * EARTH_RADIUS_M + 1.0, 90.0)]
+# Search distances (metres) of the widening nearest-site search; the last ring spans the whole globe.
+SEARCH_RINGS = [10_000, 40_000, 160_000, 640_000, 2_560_000, math.pi * EARTH_RADIUS_M + 1.0]
 SAME_PLACE_M = 50.0
 # Grid cell (degrees, dividing 360) less than SAME_PLACE_M across at any latitude:
 # 0.0003 degrees is at most 33.4 m north-south and east-west, 47.2 m diagonally.
@@ -76,8 +74,8 @@ def uncovered_sectors(spark: SparkSession, base_dir: str) -> DataFrame:
         .select("sector_id", "zone_id", "population", "latitude", "longitude"))
     max_radius = sites.select(F.max("radius").cast("double")).scalar()
     done = []
-    for ring_m, cell in SEARCH_RINGS:
-        near = within_radius(todo, sites, radius=F.lit(ring_m), cell_deg=cell)
+    for ring_m in SEARCH_RINGS:
+        near = within_radius(todo, sites, radius=F.lit(ring_m))
         best = near.groupBy("sector_id").agg(
             F.min(F.struct((F.col("distance_m") - F.col("radius")).alias("gap"), "area_id")).alias("_b"))
         settled = cut_lineage(
@@ -102,7 +100,7 @@ def place_entity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     name in different, neighbouring cells (a listing's own cell is left out of
     its candidate cells), and connected components join the links.
     """
-    cur = current_places(Inputs(spark, base_dir).places).where(
+    cur = current_places(Inputs(spark, base_dir).places, columns=["name", "latitude", "longitude"]).where(
         F.col("name").isNotNull() & valid_point("latitude", "longitude"))
     keyed = cur.select("place_id", fold(F.col("name")).alias("name_key"), "latitude", "longitude")
     spots = cut_lineage(

@@ -7,7 +7,7 @@ no sector (or an invalid circle) keep a row with zeros or NULL ratios.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitescope.plans.directory import distinct_sectors, sector_pairs
@@ -39,41 +39,37 @@ def pair_stats(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _stats(sectors: DataFrame, areas: DataFrame, pairs: DataFrame | None, stats: DataFrame | None) -> DataFrame:
-    return stats if stats is not None else pair_stats(_pairs(sectors, areas, pairs))
+def population_columns() -> list[Column]:
+    """A site's sectors, residents and households, from its ``pair_stats``."""
+    return [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("sectors", "population", "households")]
 
 
-def population_total_of(sectors: DataFrame, areas: DataFrame, pairs: DataFrame | None = None,
-                        stats: DataFrame | None = None) -> DataFrame:
-    per_area = _stats(sectors, areas, pairs, stats)
-    return areas.select("area_id").join(per_area, "area_id", "left").select(
-        "area_id",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("sectors", "population", "households")],
-    )
-
-
-def population_density_of(sectors: DataFrame, areas: DataFrame, pairs: DataFrame | None = None,
-                          stats: DataFrame | None = None) -> DataFrame:
-    per_area = _stats(sectors, areas, pairs, stats)
+def density_columns() -> list[Column]:
+    """A site's land and residents per km² of it, from its ``pair_stats``."""
     land = F.coalesce(F.col("_m2"), F.lit(0)).cast("double") / 1e6
-    return areas.select("area_id").join(per_area, "area_id", "left").select(
-        "area_id", land.alias("land_km2"),
-        F.try_divide(F.col("population").cast("double"), F.when(land > 0, land)).alias("density"),
-    )
+    return [land.alias("land_km2"), F.try_divide(F.col("population").cast("double"), F.when(land > 0, land)).alias("density")]
 
 
-def income_indicators_of(sectors: DataFrame, areas: DataFrame, pairs: DataFrame | None = None,
-                         stats: DataFrame | None = None) -> DataFrame:
-    per_area = _stats(sectors, areas, pairs, stats)
-    return areas.select("area_id").join(per_area, "area_id", "left").select(
-        "area_id",
+def income_columns() -> list[Column]:
+    """A site's income in total, per person and per household, from its ``pair_stats``."""
+    return [
         F.coalesce("reporting_sectors", F.lit(0)).cast("bigint").alias("reporting_sectors"),
         F.coalesce("income_total", F.lit(0)).cast("decimal(28,2)").alias("income_total"),
         F.try_divide(F.col("income_total").cast("double"),
                      F.when(F.col("_income_pop") != 0, F.col("_income_pop").cast("double"))).alias("per_person"),
         F.try_divide(F.col("_hh_income").cast("double"),
                      F.when(F.col("_income_hh") != 0, F.col("_income_hh").cast("double"))).alias("per_household"),
-    )
+    ]
+
+
+def census_of(sectors: DataFrame, areas: DataFrame, columns: list[Column]) -> DataFrame:
+    """``columns`` of every study area, those without sectors included."""
+    return areas.select("area_id").join(pair_stats(sector_pairs(sectors, areas)), "area_id", "left").select("area_id", *columns)
+
+
+def population_total_of(sectors: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per study area: sectors, residents and households inside its circle."""
+    return census_of(sectors, areas, population_columns())
 
 
 def age_distribution_of(sector_ages: DataFrame, sectors: DataFrame, areas: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
@@ -111,13 +107,13 @@ def population_total(spark: SparkSession, base_dir: str) -> DataFrame:
 def population_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """Residents per km² of land of the sectors inside each site."""
     t = Inputs(spark, base_dir)
-    return population_density_of(t.sectors, t.study_areas)
+    return census_of(t.sectors, t.study_areas, density_columns())
 
 
 def income_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total income, per person and per household, of reporting sectors inside each site."""
     t = Inputs(spark, base_dir)
-    return income_indicators_of(t.sectors, t.study_areas)
+    return census_of(t.sectors, t.study_areas, income_columns())
 
 
 def age_distribution(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,11 +9,13 @@ tagging. Every site is handled in the same plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitescope.functions.geo import haversine_m, valid_point, valid_site
-from sitescope.functions.text import name_contains
+from sitescope.functions.text import fold, name_contains
 from sitescope.operators.dedup import latest_per_key
 from sitescope.operators.radius_join import within_radius
 from sitescope.session import cut_lineage, fresh_output_dir
@@ -31,16 +33,18 @@ STUDY_CENTRE_LONGITUDE = -46.788774
 STUDY_CENTRE_RADIUS_M = 2500
 
 
-def current_places(places: DataFrame, with_history: bool = False) -> DataFrame:
+def current_places(places: DataFrame, with_history: bool = False, columns: Sequence[str] | None = None) -> DataFrame:
     """The latest snapshot of every place_id (exact repeats count once).
 
-    With ``with_history`` also ``first_seen`` (earliest snapshot time) and
+    ``columns`` names those wanted besides place_id (default: all); no others are read. With ``with_history`` also ``first_seen`` (earliest snapshot time) and
     ``snapshots`` (distinct snapshot times).
     """
     extra = []
     if with_history:
         extra = [F.min("collected_at").alias("first_seen"),
                  F.countDistinct("collected_at").alias("snapshots")]
+    if columns is not None:
+        places = places.select("place_id", "collected_at", *columns)
     return latest_per_key(places, ["place_id"], ["collected_at"], extra)
 
 
@@ -83,17 +87,22 @@ def search_matches(places: DataFrame, searches: DataFrame, dataset: str, tag: st
     A place matches a search when its types contain the search's place_type and
     its name contains the keyword (NULL keyword: any name). ``tag`` is the
     searched keyword for competitors and the searched type for workshops.
+
+    The collectors' search terms are a short list, so each place looks them up in
+    one array: the places are read once and neither joined nor shuffled.
     """
-    terms = searches.where(F.col("dataset") == dataset).select("search_ord", "keyword", "place_type")
-    typed = places.withColumn("place_type", F.explode(F.array_distinct("types")))
-    hits = typed.join(terms, "place_type", "inner").where(name_contains(F.col("name"), F.col("keyword")))
-    tag_value = F.col("keyword") if tag == "keyword" else F.col("place_type")
-    first = hits.groupBy("place_id").agg(
-        F.min(F.struct("search_ord", tag_value.alias("tag"))).alias("_m"),
-    )
-    return places.join(first, "place_id", "inner").select(
-        F.col("_m.tag").alias("tag"), "_m.search_ord", *PLACE_COLUMNS
-    )
+    terms = searches.where(F.col("dataset") == dataset).select(F.array_sort(F.collect_list(F.struct(
+        "search_ord", F.col("keyword" if tag == "keyword" else "place_type").alias("tag"), "place_type",
+        fold("keyword").alias("folded"))))).scalar()
+    name = F.col("_name")
+
+    def matches(term: Column) -> Column:
+        named = F.when(term["folded"].isNull(), name.isNotNull()).otherwise(F.contains(name, term["folded"]))
+        return F.array_contains("types", term["place_type"]) & named
+
+    found = places.where("types is not null").withColumns({"_name": fold("name"), "_terms": terms}).withColumn(
+        "_m", F.get(F.filter("_terms", matches), F.lit(0)))
+    return found.where("_m is not null").select(F.col("_m.tag").alias("tag"), "_m.search_ord", *PLACE_COLUMNS)
 
 
 def nearby_search(
@@ -152,7 +161,7 @@ def reference_area_workshops(spark: SparkSession, base_dir: str, out_dir: str |
 def within_radius_places(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every (site, current place) pair with the place inside the site's circle."""
     t = Inputs(spark, base_dir)
-    pts = current_places(t.places).select("place_id", "latitude", "longitude")
+    pts = current_places(t.places, columns=["latitude", "longitude"]).drop("collected_at")
     return within_radius(pts, valid_sites(t.study_areas)).select("area_id", "place_id", "distance_m")
 
 
@@ -175,13 +184,13 @@ def within_radius_sectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_type_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current places under each searched category."""
     t = Inputs(spark, base_dir)
-    return filter_type(current_places(t.places), t.searches)
+    return filter_type(current_places(t.places, columns=["name", "types"]), t.searches)
 
 
 def match_keywords_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current places matched against every search keyword."""
     t = Inputs(spark, base_dir)
-    return match_keywords(current_places(t.places), t.searches)
+    return match_keywords(current_places(t.places, columns=["name"]), t.searches)
 
 
 # DuckDB SQL stating what the directory searches return, over tables registered

@@ -68,25 +68,22 @@ def weighted_fleet(fleet: DataFrame, sectors: DataFrame, areas: DataFrame, pairs
     )
 
 
-def fleet_size_of(fleet: DataFrame, sectors: DataFrame, areas: DataFrame, pairs: DataFrame | None = None,
-                  weighted: DataFrame | None = None) -> DataFrame:
-    est = weighted if weighted is not None else weighted_fleet(fleet, sectors, areas, pairs)
-    out = areas.select("area_id", "latitude", "longitude", "radius").join(est, "area_id", "left")
+def fleet_size_columns() -> list[Column]:
+    """A site's estimated vehicles, from its circle and its ``weighted_fleet``."""
     v = F.coalesce("vehicles", F.lit(0.0))
-    return out.select("area_id", v.alias("vehicles"), F.when(valid_site(), per_km2(v)).alias("vehicles_per_km2"))
+    return [v.alias("vehicles"), F.when(valid_site(), per_km2(v)).alias("vehicles_per_km2")]
 
 
-def vehicle_age_of(fleet: DataFrame, sectors: DataFrame, areas: DataFrame,
-                   as_of_year: int = AS_OF_YEAR, old_from: int = OLD_FROM,
-                   pairs: DataFrame | None = None, weighted: DataFrame | None = None) -> DataFrame:
-    est = weighted if weighted is not None else weighted_fleet(fleet, sectors, areas, pairs, as_of_year, old_from)
-    out = areas.select("area_id").join(est, "area_id", "left")
+def vehicle_age_columns() -> list[Column]:
+    """The mean age and share of old ones among a site's vehicles, from its ``weighted_fleet``."""
     den = F.when(F.col("_wv") != 0, F.col("_wv"))
-    return out.select(
-        "area_id",
-        F.try_divide(F.col("_wva"), den).alias("mean_age"),
-        F.try_divide(F.col("_wvo"), den).alias("old_share"),
-    )
+    return [F.try_divide(F.col("_wva"), den).alias("mean_age"), F.try_divide(F.col("_wvo"), den).alias("old_share")]
+
+
+def fleet_of(fleet: DataFrame, sectors: DataFrame, areas: DataFrame, columns: list[Column]) -> DataFrame:
+    """``columns`` of every study area, those without vehicles included."""
+    circles = areas.select("area_id", "latitude", "longitude", "radius")
+    return circles.join(weighted_fleet(fleet, sectors, areas), "area_id", "left").select("area_id", *columns)
 
 
 def fleet_composition_of(fleet: DataFrame, sectors: DataFrame, areas: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
@@ -108,13 +105,13 @@ def clean_fleet(spark: SparkSession, base_dir: str) -> DataFrame:
 def fleet_size(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated registered vehicles of each site, zones apportioned by population."""
     t = Inputs(spark, base_dir)
-    return fleet_size_of(t.fleet, t.sectors, t.study_areas)
+    return fleet_of(t.fleet, t.sectors, t.study_areas, fleet_size_columns())
 
 
 def vehicle_age(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated mean vehicle age and share of old vehicles around each site."""
     t = Inputs(spark, base_dir)
-    return vehicle_age_of(t.fleet, t.sectors, t.study_areas)
+    return fleet_of(t.fleet, t.sectors, t.study_areas, vehicle_age_columns())
 
 
 def fleet_composition(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,7 +140,7 @@ def fleet_model_year_profile(spark: SparkSession, base_dir: str, as_of_year: int
 def vehicles_per_capita(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each site's estimated fleet against its resident population."""
     t = Inputs(spark, base_dir)
-    v = fleet_size_of(t.fleet, t.sectors, t.study_areas).select("area_id", "vehicles")
+    v = fleet_of(t.fleet, t.sectors, t.study_areas, fleet_size_columns()).select("area_id", "vehicles")
     p = population_total_of(t.sectors, t.study_areas).select("area_id", "population")
     return v.join(p, "area_id").select(
         "area_id", "vehicles", "population",

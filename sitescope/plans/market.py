@@ -8,59 +8,58 @@ their denominator is 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitescope.functions.geo import haversine_m, per_km2, valid_point
 from sitescope.functions.text import is_open, squash_space
+from sitescope.operators.dedup import order_number, order_parts
 from sitescope.plans import replay as R
 from sitescope.plans.directory import NEARBY_COMPETITORS_SQL, nearby_search
 from sitescope.sources.tables import Inputs
 
+COMPETITORS = ("competitors",)
 BUSINESS_COLUMNS = [
     "area_id", "place_id", "name", "address", "rating", "user_ratings_total", "business_status",
     "latitude", "longitude", "keyword_used", "is_competitor", "is_workshop", "is_open",
 ]
 
 
-def clean_businesses_from_hits(tagged_hits: DataFrame) -> DataFrame:
-    """One clean row per (area_id, place_id) from tagged hits of both datasets.
+def businesses(pages: DataFrame, searches: DataFrame, datasets: Sequence[str] | None = None) -> DataFrame:
+    """One clean row per (area_id, place_id), replayed from the archive.
 
     The kept row is the competitor table's row when the place is a competitor
-    (its first competitor hit), else the workshop table's row: one min-struct
-    aggregation with the dataset as the leading sort key, so both tables and
-    the merge come from a single shuffle.
+    (its first competitor hit), else the workshop table's row. Pages of other
+    ``datasets`` (default: none) are not even parsed.
     """
-    ranked = tagged_hits.where(F.col("place_id").isNotNull()).withColumn(
-        "_ds", F.when(F.col("dataset") == "competitors", 0).otherwise(1))
-    fields = ["tag", "name", "address", "rating", "user_ratings_total", "business_status", "latitude", "longitude"]
-    agg = ranked.groupBy("area_id", "place_id").agg(
-        F.min(F.struct("_ds", *R.HIT_ORDER, *fields)).alias("_r"),
-        F.max(F.col("_ds") == 0).alias("is_competitor"),
-        F.max(F.col("_ds") == 1).alias("is_workshop"),
-    )
-    lat, lng = F.col("_r.latitude"), F.col("_r.longitude")
-    return agg.select(
+    if datasets is not None:
+        pages = pages.where(F.col("dataset").isin(list(datasets)))
+    parsed = R.parsed_pages(pages)
+    numbers = R.page_numbers(parsed)
+    order, competing = order_number(*R.HIT_ORDER), F.col("dataset") == "competitors"
+    firsts = R.located_ids(parsed, numbers).where("place_id is not null").groupBy("area_id", "place_id").agg(
+        F.min(F.when(competing, order)).alias("_c"), F.min(F.when(~competing, order)).alias("_w"))
+    wanted = firsts.select(
+        "area_id", F.when(F.col("_c").isNotNull(), "competitors").otherwise("workshops").alias("dataset"),
+        *order_parts(F.coalesce("_c", "_w"), *R.HIT_ORDER),
+        F.col("_c").isNotNull().alias("is_competitor"), F.col("_w").isNotNull().alias("is_workshop"))
+    hits = R.tag_hits(R.fetch_hits(parsed, numbers, wanted, ["is_competitor", "is_workshop"]), searches)
+    lat, lng = F.col("latitude"), F.col("longitude")
+    return hits.select(
         "area_id", "place_id",
-        squash_space(F.col("_r.name")).alias("name"),
-        squash_space(F.col("_r.address")).alias("address"),
-        F.col("_r.rating").alias("rating"),
-        F.col("_r.user_ratings_total").alias("user_ratings_total"),
-        F.col("_r.business_status").alias("business_status"),
+        squash_space("name").alias("name"),
+        squash_space("address").alias("address"),
+        "rating", "user_ratings_total", "business_status",
         F.when(~F.isnan(lat) & lat.between(-90.0, 90.0), lat).alias("latitude"),
         F.when(~F.isnan(lng) & lng.between(-180.0, 180.0), lng).alias("longitude"),
-        F.when(F.col("is_competitor"), F.col("_r.tag")).alias("keyword_used"),
+        F.when(F.col("is_competitor"), F.col("tag")).alias("keyword_used"),
         "is_competitor", "is_workshop",
-        is_open(F.col("_r.business_status")).alias("is_open"),
+        is_open("business_status").alias("is_open"),
     )
 
 
-def businesses(pages: DataFrame, searches: DataFrame) -> DataFrame:
-    """Clean businesses replayed from the archive."""
-    reached = R.reachable_pages(pages)
-    return clean_businesses_from_hits(R.tag_hits(R.page_hits(reached), searches))
-
-
 def clean_businesses(spark: SparkSession, base_dir: str) -> DataFrame:
     """One clean row per site and place with competitor, workshop and open flags."""
     t = Inputs(spark, base_dir)
@@ -105,44 +104,50 @@ def business_stats(biz: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def competition_summary_of(biz: DataFrame, areas: DataFrame, stats: DataFrame | None = None) -> DataFrame:
-    """Per study area: competitor counts, open density, ratings, reviews, nearest open one."""
-    sites = site_centres(areas)
-    out = sites.join(stats if stats is not None else business_stats(biz, sites), "area_id", "left")
+def competition_columns() -> list[Column]:
+    """A site's competition, from its circle and its ``business_stats``."""
     n = F.coalesce("competitors", F.lit(0)).cast("bigint")
     n_open = F.coalesce("open_competitors", F.lit(0)).cast("bigint")
-    return out.select(
-        "area_id",
+    return [
         n.alias("competitors"),
         n_open.alias("open_competitors"),
         (n - n_open).alias("closed_competitors"),
         per_km2(n_open).alias("open_per_km2"),
-        "mean_rating",
+        F.col("mean_rating"),
         F.try_divide(F.col("_rw"), F.when(F.col("_w") != 0, F.col("_w").cast("double"))).alias("weighted_rating"),
         F.coalesce("_reviews", F.lit(0)).cast("bigint").alias("total_reviews"),
-        "nearest_m",
-    )
+        F.col("nearest_m"),
+    ]
 
 
-def workshop_summary_of(biz: DataFrame, areas: DataFrame, stats: DataFrame | None = None) -> DataFrame:
-    """Per study area: open workshops, their density, per open competitor, and overlaps."""
-    sites = site_centres(areas)
-    out = sites.join(stats if stats is not None else business_stats(biz, sites), "area_id", "left")
+def workshop_columns() -> list[Column]:
+    """A site's open workshops, from its circle and its ``business_stats``."""
     n = F.coalesce("open_workshops", F.lit(0)).cast("bigint")
     comp = F.coalesce("open_competitors", F.lit(0))
-    return out.select(
-        "area_id",
+    return [
         n.alias("open_workshops"),
         per_km2(n).alias("workshops_per_km2"),
         F.try_divide(n.cast("double"), F.when(comp > 0, comp.cast("double"))).alias("per_open_competitor"),
         F.coalesce("also_competitor", F.lit(0)).cast("bigint").alias("also_competitor"),
-    )
+    ]
+
+
+def competition_summary_of(biz: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per study area: competitor counts, open density, ratings, reviews, nearest open one."""
+    sites = site_centres(areas)
+    return sites.join(business_stats(biz, sites), "area_id", "left").select("area_id", *competition_columns())
+
+
+def workshop_summary_of(biz: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per study area: open workshops, their density, per open competitor, and overlaps."""
+    sites = site_centres(areas)
+    return sites.join(business_stats(biz, sites), "area_id", "left").select("area_id", *workshop_columns())
 
 
 def competition_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each site's competition: counts, density, ratings, reviews, nearest open competitor."""
     t = Inputs(spark, base_dir)
-    return competition_summary_of(businesses(t.response_pages, t.searches), t.study_areas)
+    return competition_summary_of(businesses(t.response_pages, t.searches, COMPETITORS), t.study_areas)
 
 
 def workshop_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,7 +167,7 @@ def competitor_workshop_overlap(spark: SparkSession, base_dir: str) -> DataFrame
 def top_rated_competitors(spark: SparkSession, base_dir: str, k: int = 3, min_reviews: int = 10) -> DataFrame:
     """The ``k`` best-rated open competitors of each site with enough reviews."""
     t = Inputs(spark, base_dir)
-    biz = businesses(t.response_pages, t.searches)
+    biz = businesses(t.response_pages, t.searches, COMPETITORS)
     eligible = biz.where(F.col("is_competitor") & F.col("is_open") & F.col("rating").isNotNull()
                          & (F.col("user_ratings_total") >= min_reviews))
     w = Window.partitionBy("area_id").orderBy(F.desc("rating"), F.desc("user_ratings_total"), "place_id")
@@ -173,7 +178,7 @@ def top_rated_competitors(spark: SparkSession, base_dir: str, k: int = 3, min_re
 def rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each site's competitors by whole-star rating band; unrated ones in band NULL."""
     t = Inputs(spark, base_dir)
-    biz = businesses(t.response_pages, t.searches).where(F.col("is_competitor"))
+    biz = businesses(t.response_pages, t.searches, COMPETITORS)
     return biz.groupBy("area_id", F.floor("rating").cast("int").alias("band")).agg(
         F.count(F.lit(1)).alias("places"), F.count_if(F.col("is_open")).alias("open_places"))
 
@@ -182,7 +187,7 @@ def replay_vs_directory_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Competitors found only by replaying the archive, or only in the directory, per site."""
     t = Inputs(spark, base_dir)
     area_ids = t.study_areas.select("area_id")
-    replayed = (businesses(t.response_pages, t.searches).where(F.col("is_competitor"))
+    replayed = (businesses(t.response_pages, t.searches, COMPETITORS)
                 .select("area_id", "place_id").join(area_ids, "area_id", "left_semi")
                 .withColumn("_r", F.lit(True)))
     directory = (nearby_search(t.places, t.study_areas, t.searches, "competitors", "keyword", "keyword_used")

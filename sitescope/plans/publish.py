@@ -68,9 +68,10 @@ def export_tables(tables: dict[str, DataFrame], root: str) -> DataFrame:
 def export_market_tables(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Publish clean businesses, area profiles and opportunity scores as Parquet and CSV."""
     t = Inputs(spark, base_dir)
-    profile = cut_lineage(S.area_profile_of(t))
+    businesses = cut_lineage(M.businesses(t.response_pages, t.searches))
+    profile = cut_lineage(S.area_profile_of(t, businesses))
     tables = {
-        "businesses": M.businesses(t.response_pages, t.searches).select(*M.BUSINESS_COLUMNS),
+        "businesses": businesses.select(*M.BUSINESS_COLUMNS),
         "area_profiles": profile,
         "area_scores": S.opportunity_ranking_of(profile),
     }

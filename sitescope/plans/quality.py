@@ -35,13 +35,12 @@ def response_page_report(pages: DataFrame) -> DataFrame:
     """One row per distinct archive row with its problem (or NULL), bad result count and copies."""
     distinct = pages.groupBy(*PAGE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     v = F.col("_v")
-    parsed = distinct.withColumn("_v", F.try_parse_json("body"))
-    obj = P.is_json_object(F.col("body"), v)
-    status = F.when(obj, P.string_at(v, "$.status"))
-    results = F.when(obj, F.try_variant_get(v, "$.results", "array<variant>"))
+    parsed = P.with_object(distinct, "_v")
+    status = P.string_at(v, "$.status")
+    results = F.try_variant_get(v, "$.results", "array<variant>")
     problem = (
         F.when(F.col("body").isNull(), F.lit("null_body"))
-        .when(~obj, F.lit("not_json"))
+        .when(v.isNull(), F.lit("not_json"))
         .when(status.isNotNull() & ~status.isin("OK", "ZERO_RESULTS"), F.lit("error_status"))
         .when((status == "OK") & results.isNull(), F.lit("no_results"))
     )

@@ -7,11 +7,13 @@ archived as rows of ``response_pages`` the same work is one lazy plan:
 1. compact: per page key (area, dataset, search, request token) keep the
    latest fetch (ties: greatest body), a partial aggregation;
 2. parse: decode each body once into a variant;
-3. follow: rebuild each search's chain from its first page (distributed
-   level-by-level joins) and number the pages;
+3. follow: rebuild each search's chain from its first page (links that
+   double their reach) and number the pages;
 4. explode: one row per non-NULL result element, keeping its position;
-5. tag and keep the first hit per (area, place) in the order search, page,
-   position (a min-struct aggregation, so hot sites pre-aggregate map-side).
+5. keep the first hit per (area, place) in the order search, page, position:
+   a hash aggregation of positions, after which the winners' fields are read
+   from their pages;
+6. tag it with its search term.
 
 ``scope`` columns (for example a fetch day) partition the whole replay, so the
 same plan answers "what did each day's searches return".
@@ -20,6 +22,8 @@ same plan answers "what did each day's searches return".
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +31,7 @@ from pyspark.sql import functions as F
 from sitescope.functions import pages as P
 from sitescope.functions.text import is_open
 from sitescope.operators.chains import follow_chains
-from sitescope.operators.dedup import first_per_key, latest_per_key
+from sitescope.operators.dedup import latest_per_key, order_number, order_parts
 from sitescope.session import cut_lineage, fresh_output_dir
 from sitescope.sources.raw_csv import write_csv
 from sitescope.sources.tables import Inputs
@@ -53,49 +57,78 @@ def compact_pages(pages: DataFrame, scope: Sequence[str] = (), counts: bool = Fa
     return latest_per_key(pages.select(*cols), [*scope, *PAGE_KEY], ["fetched_at"], extra)
 
 
-def parse_bodies(pages: DataFrame) -> DataFrame:
+def parse_bodies(pages: DataFrame, with_corrupt: bool = True) -> DataFrame:
     """Decode ``body`` into status, next_page_token, results (array of variants),
-    ``has_token``, ``is_object`` and ``is_corrupt``; the body text itself is dropped.
+    ``has_token`` and ``is_object``; the body text itself is dropped.
 
-    Of a key that an object repeats, the last value counts: the session is set to
-    read such objects, which Spark rejects by default. A body is parsed as the one
-    element of an array, so text after the object makes it unreadable.
+    ``with_corrupt`` adds ``is_corrupt``, for which the types of every field of every
+    result are looked up.
     """
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    v, only = F.col("_v"), F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
-    obj = P.is_json_object(F.col("body"), v)
+    v, obj = F.col("_v"), F.col("is_object")
     parsed = (
-        pages.withColumn("_v", only).withColumn("_v", F.when(F.size(v) == 1, v[0]))
-        .withColumn("is_object", obj)
-        .withColumn("status", F.when(obj, P.string_at(v, "$.status")))
-        .withColumn("next_page_token", F.when(obj, P.string_at(v, "$.next_page_token")))
+        P.with_object(pages, "_v")
+        .withColumn("is_object", v.isNotNull())
+        .withColumn("status", P.string_at(v, "$.status"))
+        .withColumn("next_page_token", P.string_at(v, "$.next_page_token"))
         .withColumn("has_token", obj & F.coalesce(P.json_type(v, "$.next_page_token") != "VOID", F.lit(False)))
-        .withColumn("results", F.when(obj, F.try_variant_get(v, "$.results", "array<variant>")))
+        .withColumn("results", F.try_variant_get(v, "$.results", "array<variant>"))
+        .drop("_v", "body")
     )
-    types = F.transform(F.col("results"), P.field_types)
-    mistyped = F.exists(types, lambda t: F.coalesce(P.types_mistyped(t), F.lit(False)))
-    return parsed.withColumn(
-        "is_corrupt", ~F.col("is_object") | F.coalesce(mistyped, F.lit(False))
-    ).drop("_v", "body")
+    if not with_corrupt:
+        return parsed
+    mistyped = F.exists(F.transform("results", P.field_types), lambda t: F.coalesce(P.types_mistyped(t), F.lit(False)))
+    return parsed.withColumn("is_corrupt", ~obj | F.coalesce(mistyped, F.lit(False)))
 
 
-def reachable_pages(pages: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def parsed_pages(pages: DataFrame, scope: Sequence[str] = (), with_corrupt: bool = False) -> DataFrame:
+    """The winning row of each page key of the raw archive rows ``pages``, parsed and written once."""
+    return cut_lineage(parse_bodies(compact_pages(pages, scope), with_corrupt))
+
+
+def page_numbers(parsed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Page keys reachable from each search's first page, with ``page_number``."""
+    links = parsed.select(*scope, *PAGE_KEY, F.col("next_page_token").alias("next_token"))
+    return follow_chains(links, [*scope, *SEARCH_KEY])
+
+
+def join_pages(pages: DataFrame, more: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Join both on the page key, where a NULL request token (a first page) equals itself."""
+    keys = [*scope, *PAGE_KEY]
+    right = more.withColumnsRenamed({k: f"_k_{k}" for k in keys})
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys))
+    return pages.join(right, same).drop(*[f"_k_{k}" for k in keys])
+
+
+def reachable_pages(pages: DataFrame, scope: Sequence[str] = (), with_corrupt: bool = False) -> DataFrame:
     """Parsed pages reachable from each search's first page, with ``page_number``.
 
     ``pages`` are raw archive rows. The result keeps the parsed columns of the
-    winning row of each page key and is materialised once (it feeds several
-    consumers and the chain loop).
+    winning row of each page key.
     """
-    parsed = cut_lineage(parse_bodies(compact_pages(pages, scope)))
-    links = parsed.select(*scope, *PAGE_KEY, F.col("next_page_token").alias("next_token"))
-    keys = [*scope, *PAGE_KEY]
-    chains = follow_chains(links, [*scope, *SEARCH_KEY]).select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys], "page_number")
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-        cond = c if cond is None else cond & c
-    return parsed.join(chains, cond, "inner").drop(*[f"_k_{k}" for k in keys])
+    parsed = parsed_pages(pages, scope, with_corrupt)
+    return join_pages(parsed, page_numbers(parsed, scope), scope)
+
+
+def located_ids(parsed: DataFrame, numbers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Where each result of the reachable pages stands and its place_id, without its other fields."""
+    hits = parsed.select(*scope, *PAGE_KEY, F.posexplode("results").alias("pos", "_e")).where(
+        ~P.element_is_null(F.col("_e")))
+    return join_pages(hits.select(*scope, *PAGE_KEY, "pos", P.string_at(F.col("_e"), "$.place_id").alias("place_id")), numbers, scope)
+
+
+def fetch_hits(parsed: DataFrame, numbers: DataFrame, wanted: DataFrame, carry: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
+    """The place fields of the results that ``wanted`` names by search, page_number and pos.
+
+    ``wanted`` is gathered by page first (a page has few results), so each page is read
+    once, and only the fields of wanted results are extracted. The columns ``carry`` of
+    ``wanted`` are kept.
+    """
+    page = [*scope, *SEARCH_KEY, "page_number"]
+    by_page = wanted.groupBy(*page).agg(F.collect_list(F.struct("pos", *carry)).alias("_wanted")).join(numbers, page)
+    found = join_pages(parsed.select(*scope, *PAGE_KEY, "results"), by_page, scope).select(
+        *page, "results", F.explode("_wanted").alias("_w"))
+    fetched = found.select(*page, "_w.*", F.get("results", F.col("_w.pos")).alias("_e"))
+    return fetched.select(*page, "pos", *carry, *P.hit_fields(F.col("_e")))
 
 
 def page_hits(reached: DataFrame, scope: Sequence[str] = (), with_fields: bool = True,
@@ -142,22 +175,20 @@ def tag_hits(hits: DataFrame, searches: DataFrame) -> DataFrame:
     return hits.join(search_tags(searches), ["dataset", "search_ord"], "left")
 
 
-def first_hits(tagged: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The whole first hit per (scope, area, dataset, place_id), plus ``hits`` in the group."""
-    keep = [*scope, "area_id", "dataset", *HIT_ORDER, "tag", *PLACE_FIELDS]
-    return first_per_key(
-        tagged.select(*keep), [*scope, "area_id", "dataset", "place_id"], HIT_ORDER,
-        [F.count(F.lit(1)).alias("hits")],
-    )
-
-
 def replay(pages: DataFrame, searches: DataFrame, datasets: Sequence[str] | None = None,
            scope: Sequence[str] = ()) -> DataFrame:
-    """First hits of every place per area and dataset, with their location in the archive."""
+    """The whole first hit of every place per area and dataset, where it was found, and its ``hits``.
+
+    Which hit comes first is decided on ids and positions alone; then the winners are fetched.
+    """
     if datasets is not None:
         pages = pages.where(F.col("dataset").isin(list(datasets)))
-    reached = reachable_pages(pages, scope)
-    return first_hits(tag_hits(page_hits(reached, scope), searches), scope)
+    parsed = parsed_pages(pages, scope)
+    numbers = page_numbers(parsed, scope)
+    firsts = located_ids(parsed, numbers, scope).groupBy(*scope, "area_id", "dataset", "place_id").agg(
+        F.min(order_number(*HIT_ORDER)).alias("_first"), F.count(F.lit(1)).alias("hits"))
+    firsts = firsts.select("*", *order_parts(F.col("_first"), *HIT_ORDER))
+    return tag_hits(fetch_hits(parsed, numbers, firsts, ["hits"], scope), searches)
 
 
 def collect(pages: DataFrame, searches: DataFrame, dataset: str) -> DataFrame:
@@ -214,8 +245,7 @@ def plain_decimal(x) -> F.Column:
 def parse_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every archived row decoded: status, token, result count and corruption flag."""
     t = Inputs(spark, base_dir)
-    parsed = parse_bodies(t.response_pages)
-    return parsed.select(
+    return parse_bodies(t.response_pages).select(
         *PAGE_KEY, "fetched_at", "status", "next_page_token",
         F.size("results").alias("n_results"), "is_corrupt",
     )
@@ -299,7 +329,7 @@ def count_places(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reachable page: number, result count, token presence, status, corruption."""
     t = Inputs(spark, base_dir)
-    reached = reachable_pages(t.response_pages)
+    reached = reachable_pages(t.response_pages, with_corrupt=True)
     return reached.select(
         *SEARCH_KEY, "page_number",
         F.coalesce(F.size("results"), F.lit(0)).alias("n_results"),
@@ -335,7 +365,7 @@ def keyword_yield(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = per_page.groupBy("area_id", "search_ord").agg(
         F.count(F.lit(1)).alias("pages"), F.sum("n_hits").cast("bigint").alias("hits"))
     hits = page_hits(reached, with_fields=False).where(F.col("place_id").isNotNull())
-    firsts = first_per_key(hits.select("area_id", "place_id", *HIT_ORDER), ["area_id", "place_id"], HIT_ORDER)
+    firsts = hits.groupBy("area_id", "place_id").agg(F.min("search_ord").alias("search_ord"))
     new = firsts.groupBy("area_id", "search_ord").agg(F.count(F.lit(1)).alias("new_places"))
     kw = (t.searches.where(F.col("dataset") == "competitors")
           .select("search_ord", "keyword").dropDuplicates(["search_ord"]))

@@ -37,27 +37,22 @@ PROFILE_COLUMNS = [
 ]
 
 
-def area_profile_of(t: Inputs) -> DataFrame:
+def area_profile_of(t: Inputs, biz: DataFrame | None = None) -> DataFrame:
+    """The profile of every study area; ``biz`` holds its clean businesses if the caller has them.
+
+    Businesses, census and fleet are each aggregated to one row per site and joined once.
+    """
     areas = t.study_areas
-    biz = cut_lineage(M.businesses(t.response_pages, t.searches))
     pairs = cut_lineage(sector_pairs(t.sectors, areas))
-    biz_stats = M.business_stats(biz, M.site_centres(areas))
-    census = D.pair_stats(pairs)
-    fleet = FL.weighted_fleet(t.fleet, t.sectors, areas, pairs)
-    parts = [
-        M.competition_summary_of(biz, areas, biz_stats).select(
-            "area_id", "competitors", "open_competitors", "open_per_km2", "mean_rating", "weighted_rating", "nearest_m"),
-        M.workshop_summary_of(biz, areas, biz_stats).select("area_id", "open_workshops", "workshops_per_km2"),
-        D.population_total_of(t.sectors, areas, stats=census).select("area_id", "population"),
-        D.population_density_of(t.sectors, areas, stats=census).select("area_id", "density"),
-        D.income_indicators_of(t.sectors, areas, stats=census).select("area_id", "income_total", "per_person"),
-        FL.fleet_size_of(t.fleet, t.sectors, areas, weighted=fleet).select("area_id", "vehicles", "vehicles_per_km2"),
-        FL.vehicle_age_of(t.fleet, t.sectors, areas, weighted=fleet).select("area_id", "mean_age", "old_share"),
-    ]
+    stats = [M.business_stats(biz if biz is not None else M.businesses(t.response_pages, t.searches), M.site_centres(areas)),
+             D.pair_stats(pairs), FL.weighted_fleet(t.fleet, t.sectors, areas, pairs)]
     out = areas.select("area_id", "label", "latitude", "longitude", "radius")
-    for p in parts:
-        out = out.join(p, "area_id", "left")
-    return out.select(*PROFILE_COLUMNS)
+    for s in stats:
+        out = out.join(s, "area_id", "left")
+    return out.select(
+        "area_id", "label", "latitude", "longitude", "radius", *M.competition_columns(), *M.workshop_columns(),
+        *D.population_columns(), *D.density_columns(), *D.income_columns(), *FL.fleet_size_columns(), *FL.vehicle_age_columns(),
+    ).select(*PROFILE_COLUMNS)
 
 
 def area_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -165,11 +160,11 @@ def score_weight_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
 def market_gap_areas(spark: SparkSession, base_dir: str, min_population: int = 10000) -> DataFrame:
     """Sites with at least ``min_population`` residents and no open competitor."""
     t = Inputs(spark, base_dir)
-    biz = cut_lineage(M.businesses(t.response_pages, t.searches))
-    pop = D.population_total_of(t.sectors, t.study_areas).select("area_id", "population")
-    comp = M.competition_summary_of(biz, t.study_areas).select("area_id", "open_competitors")
-    work = M.workshop_summary_of(biz, t.study_areas).select("area_id", "open_workshops")
-    return (pop.join(comp, "area_id").join(work, "area_id")
+    sites, pop = M.site_centres(t.study_areas), D.population_total_of(t.sectors, t.study_areas)
+    stats = M.business_stats(M.businesses(t.response_pages, t.searches), sites)
+    market = sites.join(stats, "area_id", "left").select(
+        "area_id", F.coalesce("open_competitors", F.lit(0)).alias("open_competitors"), *M.workshop_columns())
+    return (pop.join(market, "area_id")
             .where((F.col("population") >= min_population) & (F.col("open_competitors") == 0))
             .select("area_id", "population", "open_workshops"))
 

@@ -54,7 +54,7 @@ def utc_hour_start(ts: str) -> F.Column:
 
 def hourly_audit(pages: DataFrame) -> DataFrame:
     """Pages and hits per hour, dataset and status of distinct archive rows (stream or batch)."""
-    parsed = R.parse_bodies(pages.withColumn("_body_hash", F.sha2(F.col("body"), 256)))
+    parsed = R.parse_bodies(pages.withColumn("_body_hash", F.sha2(F.col("body"), 256)), with_corrupt=False)
     hits = F.coalesce(F.size(F.filter("results", lambda e: e.isNotNull() & ~F.is_variant_null(e))), F.lit(0))
     rows = parsed.select(
         *ROW_KEY, R.status_label().alias("status"), hits.alias("hits"),

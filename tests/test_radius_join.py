@@ -1,12 +1,14 @@
-"""The grid radius join equals brute force, across the antimeridian, near poles and for any cell size."""
+"""The grid radius join equals brute force, across the antimeridian, near poles and for any size of circle or cell."""
 
 import math
 import random
 
 import pytest
 
-from sitescope.functions.geo import EARTH_RADIUS_M
-from sitescope.operators.radius_join import within_radius
+from pyspark.sql import functions as F
+
+from sitescope.functions.geo import EARTH_RADIUS_M, haversine_m
+from sitescope.operators.radius_join import circle_cells, point_cells, with_cells, within_radius
 
 
 def hav(lat1, lng1, lat2, lng2):
@@ -42,13 +44,18 @@ CIRCLES = [
 ]
 
 
-@pytest.mark.parametrize("cell", [0.025, 0.5, 10.0])
+@pytest.mark.parametrize("cell", [None, 0.025, 0.5, 10.0])
 def test_grid_equals_brute_force(spark, cell):
+    def square_cells(points, circles):
+        pairs = point_cells(points, "latitude", "longitude", cell).join(
+            circle_cells(circles, "centre_lat", "centre_lng", "radius", cell), ["_cell_y", "_cell_x"])
+        return pairs.where(haversine_m("latitude", "longitude", "centre_lat", "centre_lng") <= F.col("radius"))
+
     rng = random.Random(7)
     pts = make_points(rng, 2000)
     points = spark.createDataFrame(pts, "place_id string, latitude double, longitude double")
     circles = spark.createDataFrame(CIRCLES, "area_id long, centre_lat double, centre_lng double, radius int")
-    got = {(r.area_id, r.place_id) for r in within_radius(points, circles, cell_deg=cell).collect()}
+    got = {(r.area_id, r.place_id) for r in (square_cells if cell else within_radius)(points, circles).collect()}
     want = set()
     for pid, lat, lng in pts:
         if lat is None or lng is None or math.isnan(lat) or not (-90 <= lat <= 90):
@@ -68,3 +75,23 @@ def test_larger_radius_never_loses(spark):
     a = {(r.area_id, r.place_id) for r in within_radius(points, small).collect()}
     b = {(r.area_id, r.place_id) for r in within_radius(points, big).collect()}
     assert a <= b
+
+
+def test_circles_of_any_size_touch_few_cells(spark):
+    rng = random.Random(11)
+    centres = [(-23.6, -46.6), (0.0, 0.0), (89.99999, 40.0), (-89.9, -100.0), (-17.0, 179.9999), (60.0, 10.0), (-90.0, 0.0), (78.0, -179.0)]
+    circles = [(i * 10 + k, lat, lng, radius) for i, (lat, lng) in enumerate(centres)
+               for k, radius in enumerate([1.0, 2500.0, 90000.0, 1e6, 9e6, 2.1e7])]
+    points = []
+    for _, lat, lng, radius in circles:
+        for _ in range(12):  # on and around the rim
+            d, turn = math.degrees(radius * rng.uniform(0.7, 1.2) / EARTH_RADIUS_M), rng.uniform(0, 2 * math.pi)
+            y = max(-90.0, min(90.0, lat + d * math.cos(turn)))
+            x = lng + d * math.sin(turn) / max(math.cos(math.radians(lat)), 1e-7)
+            points.append((len(points), y, (x + 180) % 360 - 180))
+    frame = spark.createDataFrame(circles, "area_id long, centre_lat double, centre_lng double, radius double")
+    got = {(r.area_id, r.p) for r in within_radius(spark.createDataFrame(points, "p long, latitude double, longitude double"), frame).collect()}
+    want = {(a, p) for a, lat, lng, radius in circles for p, y, x in points if hav(y, x, lat, lng) <= radius}
+    assert got == want and len(want) > len(circles)
+    cells = with_cells(frame, "centre_lat", "centre_lng", F.col("radius")).groupBy("area_id").agg(F.count("*"), F.count_distinct("_cell")).collect()
+    assert len(cells) == len(circles) and all(n == distinct <= 64 for _, n, distinct in cells), max(cells, key=lambda r: r[1])

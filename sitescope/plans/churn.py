@@ -1,4 +1,4 @@
-"""Market churn: competitors entering and leaving each candidate site month by month.
+"""Market churn: each candidate site's competitors month by month, with entries, exits, ratings and reviews.
 
 A place's state at the end of a calendar month (UTC) is its latest directory
 snapshot taken up to then. A place is an open competitor of a site in a month
@@ -10,6 +10,8 @@ very long history adds one row per month.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,30 +31,55 @@ def utc_month(spark: SparkSession, ts: str) -> F.Column:
     return F.trunc(F.to_date(F.to_utc_timestamp(F.col(ts), tz)), "month")
 
 
-def monthly_states(spark: SparkSession, places: DataFrame) -> DataFrame:
+def monthly_states(spark: SparkSession, places: DataFrame, fields: Sequence[str] = STATE_FIELDS) -> DataFrame:
     """(place_id, month, state fields): each place's latest snapshot as of every month end,
     from its first snapshot month to the last month of the directory."""
     snaps = merge_snapshots(None, places).withColumn("month", utc_month(spark, "collected_at"))
     last_month = snaps.select(F.max("month")).scalar()
-    per_month = latest_per_key(snaps.select("place_id", "month", "collected_at", *STATE_FIELDS),
+    per_month = latest_per_key(snaps.select("place_id", "month", "collected_at", *fields),
                                ["place_id", "month"], ["collected_at"])
     months = per_month.groupBy("place_id").agg(F.min("month").alias("_first")).select(
         "place_id", F.explode(F.sequence("_first", last_month, F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    state = F.when(F.col("collected_at").isNotNull(), F.struct(*STATE_FIELDS))
+    state = F.when(F.col("collected_at").isNotNull(), F.struct(*fields))
     w = Window.partitionBy("place_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = months.join(per_month, ["place_id", "month"], "left").select(
         "place_id", "month", F.last(state, ignorenulls=True).over(w).alias("_s"))
-    return filled.select("place_id", "month", *[F.col(f"_s.{c}").alias(c) for c in STATE_FIELDS])
+    return filled.select("place_id", "month", *[F.col(f"_s.{c}").alias(c) for c in fields])
+
+
+def open_competitor_states(states: DataFrame, searches: DataFrame) -> DataFrame:
+    """Those of ``states`` that are open and match a competitor search."""
+    terms = searches.where(F.col("dataset") == "competitors").select("keyword", "place_type")
+    return (states.join(terms, F.array_contains("types", F.col("place_type"))
+                        & name_contains(F.col("name"), F.col("keyword")), "left_semi")
+            .where(is_open()))
+
+
+def site_months(spark: SparkSession, sites: DataFrame, places: DataFrame) -> DataFrame:
+    """Every site with every month from the directory's first to its last."""
+    first, last = (places.select(f(utc_month(spark, "collected_at"))).scalar() for f in (F.min, F.max))
+    return sites.select("area_id", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+
+
+def competitor_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per valid site and month: open competitors inside, their mean rating, and the reviews they gained
+    since the month before (a place first seen this month gained none)."""
+    t = Inputs(spark, base_dir)
+    states = monthly_states(spark, t.places, [*STATE_FIELDS, "rating", "user_ratings_total"])
+    before = F.lag("user_ratings_total").over(Window.partitionBy("place_id").orderBy("month"))
+    matched = open_competitor_states(states.withColumn("growth", F.col("user_ratings_total") - before), t.searches)
+    sites = valid_sites(t.study_areas)
+    per_month = within_radius(matched.select("month", "latitude", "longitude", "rating", "growth"), sites).groupBy("area_id", "month").agg(
+        F.count(F.lit(1)).alias("competitors"), F.avg("rating").alias("mean_rating"), F.sum("growth").alias("review_growth"))
+    return site_months(spark, sites, t.places).join(per_month, ["area_id", "month"], "left").select(
+        "area_id", "month", F.coalesce("competitors", F.lit(0)).cast("bigint").alias("competitors"), "mean_rating",
+        F.coalesce("review_growth", F.lit(0)).cast("bigint").alias("review_growth"))
 
 
 def competitor_entry_exit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per valid site and month: open competitors inside, and how many entered or left since the month before."""
     t = Inputs(spark, base_dir)
-    states = monthly_states(spark, t.places)
-    terms = t.searches.where(F.col("dataset") == "competitors").select("keyword", "place_type")
-    matched = (states.join(terms, F.array_contains("types", F.col("place_type"))
-                           & name_contains(F.col("name"), F.col("keyword")), "left_semi")
-               .where(is_open()))
+    matched = open_competitor_states(monthly_states(spark, t.places), t.searches)
     sites = valid_sites(t.study_areas)
     present = within_radius(matched.select("place_id", "month", "latitude", "longitude"), sites).select(
         "area_id", "place_id", "month")
@@ -76,7 +103,7 @@ def competitor_entry_exit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # DuckDB statement: the as-of state of every place at every month end by a
 # join of months with snapshots, then set differences between months.
-COMPETITOR_ENTRY_EXIT_SQL = f"""
+_MONTHLY_COMPETITORS_SQL = f"""
 WITH s AS (SELECT DISTINCT ON (place_id, collected_at) * FROM places),
 b AS (SELECT CAST(min(date_trunc('month', collected_at)) AS DATE) AS lo,
              CAST(max(date_trunc('month', collected_at)) AS DATE) AS hi FROM s),
@@ -91,7 +118,9 @@ c AS (SELECT * FROM st
 {_SITES},
 pres AS (SELECT sites.area_id, c.place_id, c.month FROM c CROSS JOIN sites
          WHERE {_PLACE_OK} AND {_HAV.format(lat1='c.latitude', lng1='c.longitude', lat2='sites.clat', lng2='sites.clng')}
-               <= sites.radius),
+               <= sites.radius)"""
+
+COMPETITOR_ENTRY_EXIT_SQL = f"""{_MONTHLY_COMPETITORS_SQL},
 prev AS (SELECT area_id, place_id, CAST(month + INTERVAL 1 MONTH AS DATE) AS month FROM pres),
 ent AS (SELECT * FROM (SELECT * FROM pres EXCEPT SELECT * FROM prev) WHERE month > (SELECT lo FROM b)),
 ex AS (SELECT * FROM (SELECT * FROM prev EXCEPT SELECT * FROM pres) WHERE month <= (SELECT hi FROM b))
@@ -101,3 +130,14 @@ SELECT sites.area_id, months.month,
        (SELECT count(*) FROM ex x WHERE x.area_id = sites.area_id AND x.month = months.month) AS exits
 FROM sites CROSS JOIN months
 """
+
+# The same states; a competitor's reviews are compared with its own state a month earlier.
+COMPETITOR_RATING_TREND_SQL = f"""{_MONTHLY_COMPETITORS_SQL},
+g AS (SELECT p.area_id, p.month, c.rating, c.user_ratings_total - o.user_ratings_total AS growth
+      FROM pres p JOIN c USING (place_id, month)
+      LEFT JOIN st o ON o.place_id = p.place_id AND o.month + INTERVAL 1 MONTH = p.month)
+SELECT sites.area_id, months.month, count(g.area_id) AS competitors, avg(g.rating) AS mean_rating,
+       CAST(coalesce(sum(g.growth), 0) AS BIGINT) AS review_growth
+FROM sites CROSS JOIN months LEFT JOIN g ON g.area_id = sites.area_id AND g.month = months.month
+GROUP BY ALL
+"""

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitescope.functions import pages as P
+from sitescope.functions.geo import valid_site
 from sitescope.functions.text import is_open
 from sitescope.operators.chains import follow_chains
 from sitescope.operators.dedup import latest_per_key, order_number, order_parts
@@ -407,6 +408,11 @@ def status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("pages"), F.countDistinct("area_id").alias("areas"))
 
 
+def failed_page() -> F.Column:
+    """A page without a JSON object, or with a status other than OK and ZERO_RESULTS."""
+    return ~F.col("is_object") | F.col("status").isNull() | ~F.col("status").isin("OK", "ZERO_RESULTS")
+
+
 def chain_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per site and search: rows, page keys, first page, reachable pages, orphans, loops, failures."""
     return chain_integrity_of(Inputs(spark, base_dir).response_pages)
@@ -420,10 +426,9 @@ def chain_integrity_of(raw: DataFrame) -> DataFrame:
         F.max(F.col("request_token").isNull()).alias("has_first_page"),
     )
     reached = reachable_pages(raw)
-    failed_page = ~F.col("is_object") | F.col("status").isNull() | ~F.col("status").isin("OK", "ZERO_RESULTS")
     reach = reached.groupBy(*SEARCH_KEY).agg(
         F.count(F.lit(1)).alias("reachable"),
-        F.max(failed_page).alias("failed"),
+        F.max(failed_page()).alias("failed"),
     )
     # A loop is a token naming a page that is already in the chain: its target
     # was reached at the same or an earlier level. A token naming the next page
@@ -446,6 +451,24 @@ def chain_integrity_of(raw: DataFrame) -> DataFrame:
     )
 
 
+def recollection_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Searches of valid sites that must be requested again, and the first page that is missing or failed."""
+    t = Inputs(spark, base_dir)
+    page = [*SEARCH_KEY, "request_token"]
+    reached = cut_lineage(reachable_pages(t.response_pages).select(
+        *page, "page_number", failed_page().alias("failed"), F.nullif("next_page_token", F.lit("")).alias("ahead")))
+    missing = (reached.where("ahead is not null").select(*SEARCH_KEY, F.col("ahead").alias("request_token"), (F.col("page_number") + 1).alias("page_number"))
+               .join(reached, page, "left_anti").select(*SEARCH_KEY, "page_number", F.lit("missing").alias("reason")))
+    bad = reached.where("failed").select(*SEARCH_KEY, "page_number", F.lit("failed").alias("reason")).unionByName(missing)
+    first_bad = bad.groupBy(*SEARCH_KEY).agg(F.min(F.struct("page_number", "reason")).alias("_b"))
+    due = t.study_areas.where(valid_site()).select("area_id").crossJoin(t.searches.select("dataset", "search_ord").distinct())
+    searched = reached.where("page_number = 1").select(*SEARCH_KEY, F.lit(True).alias("_searched"))
+    return (due.join(first_bad, SEARCH_KEY, "left").join(searched, SEARCH_KEY, "left")
+            .where("_b is not null or _searched is null")
+            .select(*SEARCH_KEY, F.coalesce("_b.reason", F.lit("missing")).alias("reason"),
+                    F.coalesce("_b.page_number", F.lit(1)).alias("page_number")))
+
+
 def competitor_trend_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unique competitors each site's searches returned per UTC day of fetching."""
     t = Inputs(spark, base_dir)
@@ -804,3 +827,23 @@ SELECT a.area_id, s.dataset, s.search_ord, CAST(a.latitude AS VARCHAR) || ',' ||
        a.radius, s.place_type, s.keyword
 FROM study_areas a CROSS JOIN searches s
 """
+
+# The first page of each due search that is failed, or named but not archived.
+RECOLLECTION_PLAN_SQL = REPLAY_CTE_SQL + """,
+r AS (SELECT c.*, k.j IS NULL OR coalesce(CASE WHEN json_type(k.j, '$.status') = 'VARCHAR' THEN json_extract_string(k.j, '$.status') END
+                                          NOT IN ('OK', 'ZERO_RESULTS'), true) AS failed
+      FROM chain c JOIN tk k ON k.area_id = c.area_id AND k.dataset = c.dataset AND k.search_ord = c.search_ord
+                             AND k.request_token IS NOT DISTINCT FROM c.request_token),
+bad AS (SELECT area_id, dataset, search_ord, page_number, 'failed' AS reason FROM r WHERE failed
+        UNION ALL
+        SELECT area_id, dataset, search_ord, page_number + 1, 'missing' FROM r
+        WHERE nxt IS NOT NULL AND NOT EXISTS (SELECT 1 FROM tk k WHERE k.area_id = r.area_id AND k.dataset = r.dataset
+                                              AND k.search_ord = r.search_ord AND k.request_token = r.nxt)
+        UNION ALL
+        SELECT a.area_id, s.dataset, s.search_ord, 1, 'missing' FROM study_areas a CROSS JOIN searches s
+        WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.area_id = a.area_id AND r.dataset = s.dataset AND r.search_ord = s.search_ord))
+SELECT area_id, dataset, search_ord, arg_min(reason, page_number) AS reason, CAST(min(page_number) AS INTEGER) AS page_number
+FROM bad WHERE area_id IN (SELECT area_id FROM study_areas WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND radius > 0)
+          AND (dataset, search_ord) IN (SELECT (dataset, search_ord) FROM searches)
+GROUP BY ALL
+"""

@@ -63,10 +63,10 @@ def area_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 SCALED_FEATURES = ("open_per_km2", "workshops_per_km2", "density", "per_person", "vehicles_per_km2", "mean_age")
 
 
-def _ranges(profile: DataFrame, features: Sequence[str] = SCALED_FEATURES) -> Column:
-    """One scalar subquery holding ``lo_<c>`` and ``hi_<c>`` of every feature across the sites."""
-    return profile.select(F.struct(*[agg(F.col(c).cast("double")).alias(f"{name}_{c}")
-                                     for c in features for name, agg in (("lo", F.min), ("hi", F.max))])).scalar()
+def _ranges(features: Sequence[str] = SCALED_FEATURES) -> Column:
+    """An aggregate holding ``lo_<c>`` and ``hi_<c>`` of every feature across the sites."""
+    return F.struct(*[agg(F.col(c).cast("double")).alias(f"{name}_{c}")
+                      for c in features for name, agg in (("lo", F.min), ("hi", F.max))])
 
 
 def _scaled(ranges: Column, c: str) -> Column:
@@ -83,16 +83,19 @@ def _mean_present(*cols: Column) -> Column:
     return F.when(n > 0, total / n)
 
 
-def dimensions(profile: DataFrame) -> DataFrame:
-    """The four score dimensions of every site, each in 0..1 or NULL."""
-    r = _ranges(profile)
-    return profile.select(
-        "area_id",
+def dimension_columns(r: Column) -> list[Column]:
+    """The four score dimensions of a site, each in 0..1 or NULL, given the ranges ``r`` of the features."""
+    return [
         (F.lit(1.0) - _scaled(r, "open_per_km2")).alias("competition"),
         _scaled(r, "workshops_per_km2").alias("related"),
         _mean_present(_scaled(r, "density"), _scaled(r, "per_person")).alias("socioeconomic"),
         _mean_present(_scaled(r, "vehicles_per_km2"), _scaled(r, "mean_age")).alias("fleet"),
-    )
+    ]
+
+
+def dimensions(profile: DataFrame) -> DataFrame:
+    """The four score dimensions of every site, scaled across all sites."""
+    return profile.select("area_id", *dimension_columns(profile.select(_ranges()).scalar()))
 
 
 def weighted_score(weights: Mapping[str, Column | float]) -> tuple[Column, Column]:
@@ -133,6 +136,28 @@ def opportunity_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     return opportunity_ranking_of(profile)
 
 
+def metro_ranking_of(profile: DataFrame, metros: DataFrame, weights: Mapping[str, float] = EQUAL_WEIGHTS) -> DataFrame:
+    """Scores and ranks among the sites of the same metro; sites without one have neither.
+
+    ``metros`` names the metro of each area_id. Each metro's ranges are aggregated
+    to one row before they meet its sites.
+    """
+    sites = profile.join(metros.dropDuplicates(["area_id"]), "area_id", "left")
+    groups = sites.where("metro_id is not null").groupBy("metro_id").agg(_ranges().alias("_r"), F.count(F.lit(1)).alias("metro_sites"))
+    scaled = sites.join(groups, "metro_id", "left").select("area_id", "metro_id", "metro_sites", *dimension_columns(F.col("_r")))
+    known = F.col("metro_id").isNotNull()
+    scaled = scaled.withColumns({d: F.when(known, F.col(d)) for d in DIMENSIONS})
+    score, used = weighted_score(weights)
+    scored = cut_lineage(scaled.withColumns({"dims_used": used.cast("int"), "score": score}))
+    return rank_desc(scored, group=["metro_id"]).select("area_id", "metro_id", "metro_sites", *DIMENSIONS, "dims_used", "score", "rank")
+
+
+def metro_opportunity_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every candidate site scored and ranked against the other sites of its own metro."""
+    t = Inputs(spark, base_dir)
+    return metro_ranking_of(cut_lineage(area_profile_of(t)), t.area_metros)
+
+
 def opportunity_topk(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` best candidate sites by opportunity score (ties by area_id)."""
     t = Inputs(spark, base_dir)

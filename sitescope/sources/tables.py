@@ -75,6 +75,21 @@ FLEET = T.StructType([
     T.StructField("vehicles", T.LongType()),
 ])
 
+AREA_METROS = T.StructType([
+    T.StructField("area_id", T.LongType()),
+    T.StructField("metro_id", T.LongType()),
+])
+
+BUSINESS_REGISTER = T.StructType([
+    T.StructField("register_id", T.LongType()),
+    T.StructField("place_id", T.StringType()),
+    T.StructField("activity", T.StringType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("opened_on", T.DateType()),
+    T.StructField("closed_on", T.DateType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "study_areas": STUDY_AREAS,
     "searches": SEARCHES,
@@ -83,6 +98,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "sectors": SECTORS,
     "sector_ages": SECTOR_AGES,
     "fleet": FLEET,
+    "area_metros": AREA_METROS,
+    "business_register": BUSINESS_REGISTER,
 }
 
 
@@ -149,3 +166,11 @@ class Inputs:
     @cached_property
     def fleet(self) -> DataFrame:
         return self.table("fleet")
+
+    @cached_property
+    def area_metros(self) -> DataFrame:
+        return self.table("area_metros")
+
+    @cached_property
+    def business_register(self) -> DataFrame:
+        return self.table("business_register")

@@ -9,7 +9,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["study_areas", "searches", "places", "response_pages", "sectors", "sector_ages", "fleet"]
+TABLES = ["study_areas", "searches", "places", "response_pages", "sectors", "sector_ages", "fleet",
+          "area_metros", "business_register"]
 
 
 def duck(base_dir: str, sql: str) -> pd.DataFrame:

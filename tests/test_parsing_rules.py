@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from sitescope.functions.text import name_contains
 from sitescope.plans.history import read_current_places, upsert_current_places
+from sitescope.plans.quality import response_page_report
 from sitescope.plans.replay import parse_bodies, plain_decimal
-from sitescope.sources.tables import PLACES
+from sitescope.sources.tables import PLACES, RESPONSE_PAGES
 
 
 def test_names_match_whatever_their_diacritics(spark):
@@ -43,3 +44,18 @@ def test_merge_never_takes_a_damaged_table_for_empty(spark, scratch):
     os.rename(os.path.join(table, "finished"), os.path.join(scratch, "lost"))
     with pytest.raises(ValueError, match="no finished version"):
         upsert_current_places(spark, second, table)
+
+
+def test_page_checks_do_not_depend_on_the_session(spark):
+    # Bodies made up for this test: a repeated key, and text after the object.
+    rows = [(1, "competitors", i, None, b, dt.datetime(2026, 1, 1)) for i, b in enumerate(
+        ['{"status":"UNKNOWN","status":"OK","results":[]}', '{"status":"OK","results":[]} trailing'])]
+    pages, name = spark.createDataFrame(rows, RESPONSE_PAGES), "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    try:
+        for setting in ("false", "true"):
+            spark.conf.set(name, setting)
+            found = {r["search_ord"]: r["problem"] for r in response_page_report(pages).collect()}
+            assert found == {0: None, 1: "not_json"} and spark.conf.get(name) == setting
+    finally:
+        spark.conf.set(name, before)

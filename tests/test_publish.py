@@ -78,3 +78,16 @@ def test_raw_layer_reads_back_as_duckdb_statement(spark, request, which, scratch
     from table_checks import assert_same_rows, duck
     base = request.getfixturevalue(which)
     assert_same_rows(pb.write_raw_csv(spark, base, f"{scratch}/raw"), duck(base, pb.RAW_CSV_LAYER_SQL))
+
+
+def test_exported_rows_equal_their_source_and_replace_earlier_ones(spark, scratch):
+    schema = "area_id bigint, name string, population bigint, score double, open boolean"
+    old = spark.createDataFrame([(i, "old", i, 1.0, True) for i in range(50)], schema)
+    new = spark.createDataFrame([(1, ' Zé "X", Peças ', 7, 0.0001, True), (2, None, None, None, None), (3, "two\nlines", -1, 1e20, False)], schema)
+    root = os.path.join(scratch, "tables")
+    assert {r.row_count for r in pb.export_tables({"t": old}, root).collect()} == {50}
+    assert {r.row_count for r in pb.export_tables({"t": new}, root).collect()} == {3}
+    csv = spark.read.schema(schema).options(header="true", escape='"', multiLine="true", ignoreLeadingWhiteSpace="false",
+                                            ignoreTrailingWhiteSpace="false").csv(f"{root}/csv/t")
+    for written in (spark.read.parquet(f"{root}/parquet/t"), csv):
+        assert rows_of(written.toPandas(), new.columns) == rows_of(new.toPandas(), new.columns)

@@ -146,9 +146,10 @@ def metro_ranking_of(profile: DataFrame, metros: DataFrame, weights: Mapping[str
     groups = sites.where("metro_id is not null").groupBy("metro_id").agg(_ranges().alias("_r"), F.count(F.lit(1)).alias("metro_sites"))
     scaled = sites.join(groups, "metro_id", "left").select("area_id", "metro_id", "metro_sites", *dimension_columns(F.col("_r")))
     known = F.col("metro_id").isNotNull()
-    scaled = scaled.withColumns({d: F.when(known, F.col(d)) for d in DIMENSIONS})
+    # Written before they are weighted: each dimension is a large expression that the score names many times.
+    scaled = cut_lineage(scaled.withColumns({d: F.when(known, F.col(d)) for d in DIMENSIONS}))
     score, used = weighted_score(weights)
-    scored = cut_lineage(scaled.withColumns({"dims_used": used.cast("int"), "score": score}))
+    scored = scaled.withColumns({"dims_used": used.cast("int"), "score": score})
     return rank_desc(scored, group=["metro_id"]).select("area_id", "metro_id", "metro_sites", *DIMENSIONS, "dims_used", "score", "rank")
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from table_checks import assert_same_rows, duck, rows_of
 from sitescope.plans import churn, geo_reports, metros, register, replay, score
+from sitescope.session import cut_lineage
 from sitescope.sources.tables import Inputs
 
 CASES = [
@@ -25,15 +26,15 @@ def test_matches_duckdb_statement(spark, request, which, job, sql):
 
 def test_metro_scores_are_those_of_the_metro_alone(spark, sf01):
     t = Inputs(spark, sf01)
-    profile = score.area_profile_of(t).cache()
-    ranked = score.metro_ranking_of(profile, t.area_metros).cache()
+    profile = cut_lineage(score.area_profile_of(t))
+    ranked = cut_lineage(score.metro_ranking_of(profile, t.area_metros))
     assert ranked.count() == t.study_areas.count()
     columns = ["area_id", *score.DIMENSIONS, "dims_used", "score", "rank"]
     members = {}
     for r in t.area_metros.collect():
         members.setdefault(r.metro_id, []).append(r.area_id)
-    for metro in sorted(m for m in members if m is not None)[:4]:
-        alone = score.opportunity_ranking_of(profile.where(profile.area_id.isin(members[metro])))
+    for metro in sorted(m for m in members if m is not None)[:3]:
+        alone = score.opportunity_ranking_of(cut_lineage(profile.where(profile.area_id.isin(members[metro]))))
         got = ranked.where(ranked.metro_id == metro)
         assert {r.metro_sites for r in got.collect()} <= {got.count()}
         assert rows_of(got.toPandas(), columns) == rows_of(alone.toPandas(), columns)

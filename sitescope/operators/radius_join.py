@@ -14,7 +14,12 @@ pair can appear twice.
 
 Spark chooses how to join: it broadcasts a side below its size threshold, and
 else shuffles both on the cell, where adaptive execution splits skewed (dense
-downtown) cells.
+downtown) cells. The points are dealt evenly over the cluster first: they take few
+bytes for the number of circles that each may meet.
+
+Candidates are compared by the straight line between point and centre, which needs
+no trigonometry. Only those within ``_SLACK`` of the rim are decided by the
+great-circle distance.
 
 ``point_cells`` and ``circle_cells`` are the same with one grid of square cells
 in degrees, for callers that need to know the size of a cell.
@@ -35,6 +40,12 @@ FINEST_LEVEL = 24
 LEAST_BAND = 0.8
 # Slack added to bounding boxes so rounding never drops a point on the rim.
 _EPS_DEG = 1e-9
+# Straight lines this close to the rim (in Earth radii, 6 micrometres) do not decide.
+_SLACK = 1e-12
+# Circles wider than this (in Earth radii) are left to the great-circle distance alone.
+_WIDEST_LINE = 1.0
+# Tasks that join points, for each core of the cluster.
+TASKS_PER_CORE = 4
 
 
 def _n_lng_cells(cell_deg: float) -> int:
@@ -125,6 +136,20 @@ def with_cells(circles: DataFrame, lat: str, lng: str, radius: Column) -> DataFr
             .drop("_level", "_dlat", "_dlng", "_band", "_cells", "_x"))
 
 
+def _with_vector(df: DataFrame, lat: str, lng: str, name: str) -> DataFrame:
+    """``df`` with the place on the unit sphere as columns ``name`` + x, y and z."""
+    phi, lam = F.radians(lat), F.radians(lng)
+    return df.withColumns({f"{name}x": F.cos(phi) * F.cos(lam), f"{name}y": F.cos(phi) * F.sin(lam), f"{name}z": F.sin(phi)})
+
+
+def _with_lines(circles: DataFrame, radius: Column) -> DataFrame:
+    """``circles`` with squared straight lines: below ``_sure`` a point is inside, above ``_most`` it is outside."""
+    delta = radius.cast("double") / EARTH_RADIUS_M
+    line = F.when(delta <= _WIDEST_LINE, 2 * F.sin(delta / 2))
+    return circles.withColumns({"_sure": F.coalesce(F.pow(F.greatest(line - _SLACK, F.lit(0.0)), F.lit(2.0)), F.lit(0.0)),
+                                "_most": F.coalesce(F.pow(line + _SLACK, F.lit(2.0)), F.lit(5.0))})
+
+
 def within_radius(
     points: DataFrame,
     circles: DataFrame,
@@ -151,11 +176,15 @@ def within_radius(
     lat, lng, level = F.col(point_lat), F.col(point_lng), F.col("_level")
     # At most one for each level, whatever the number of circles.
     levels = circles.select(F.collect_set(level_of(r))).scalar()
-    pts = (points.where(valid_point(point_lat, point_lng)).withColumn("_level", F.explode(levels))
+    tasks = TASKS_PER_CORE * points.sparkSession.sparkContext.defaultParallelism
+    pts = (_with_vector(points.where(valid_point(point_lat, point_lng)), point_lat, point_lng, "_p")
+           .withColumn("_level", F.explode(levels))
            .withColumn("_band", _band(lat, level)).withColumn("_cells", _band_cells(F.col("_band"), level))
            .withColumn("_cell", _cell(level, F.col("_band"), F.pmod(F.floor((lng + 180.0) / 360.0 * F.col("_cells")), F.col("_cells"))))
-           .drop("_level", "_band", "_cells"))
-    joined = pts.join(with_cells(circles, centre_lat, centre_lng, r), ["_cell", *on], "inner")
-    joined = joined.withColumn(distance_col, haversine_m(point_lat, point_lng, centre_lat, centre_lng))
-    predicate = keep if keep is not None else (F.col(distance_col) <= r)
-    return joined.where(predicate).drop("_cell")
+           .drop("_level", "_band", "_cells").repartition(tasks))
+    rounds = _with_lines(_with_vector(circles, centre_lat, centre_lng, "_c"), r)
+    joined = pts.join(with_cells(rounds, centre_lat, centre_lng, r), ["_cell", *on], "inner")
+    line = sum(((F.col(f"_p{x}") - F.col(f"_c{x}")) * (F.col(f"_p{x}") - F.col(f"_c{x}")) for x in "xyz"), F.lit(0.0))
+    joined = joined.where(line <= F.col("_most")).withColumn(distance_col, haversine_m(point_lat, point_lng, centre_lat, centre_lng))
+    inside = keep if keep is not None else F.when(line < F.col("_sure"), True).otherwise(F.col(distance_col) <= r)
+    return joined.where(inside).drop("_cell", "_sure", "_most", *[f"_{side}{x}" for side in "pc" for x in "xyz"])

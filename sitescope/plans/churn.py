@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitescope.functions.geo import haversine_m, valid_point
 from sitescope.functions.text import is_open, name_contains
 from sitescope.operators.dedup import latest_per_key
 from sitescope.operators.radius_join import within_radius
@@ -76,29 +77,48 @@ def competitor_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce("review_growth", F.lit(0)).cast("bigint").alias("review_growth"))
 
 
+def competitor_moves(spark: SparkSession, places: DataFrame, searches: DataFrame) -> DataFrame:
+    """(month, latitude, longitude, other_lat, other_lng, step): where an open competitor appeared or vanished.
+
+    A row with step 1 is where a competitor is from this month on, and the other point is
+    where it was the month before; step -1 is the reverse. Points are NULL while a place
+    is no open competitor. Months in which nothing changed have no rows.
+    """
+    snaps = merge_snapshots(None, places).withColumn("month", utc_month(spark, "collected_at"))
+    per_month = latest_per_key(snaps.select("place_id", "month", "collected_at", *STATE_FIELDS), ["place_id", "month"], ["collected_at"])
+    terms = searches.where(F.col("dataset") == "competitors").select("keyword", "place_type")
+    matched = per_month.join(terms, F.array_contains("types", F.col("place_type"))
+                             & name_contains(F.col("name"), F.col("keyword")), "left_semi")
+    is_there = is_open() & valid_point("latitude", "longitude")
+    where = F.when(is_there, F.struct("latitude", "longitude"))
+    found = matched.select("place_id", "month", where.alias("now"))
+    states = per_month.select("place_id", "month").join(found, ["place_id", "month"], "left")
+    before = F.lag("now").over(Window.partitionBy("place_id").orderBy("month"))
+    moved = states.withColumn("before", before).where(~F.col("now").eqNullSafe(F.col("before")))
+    sides = F.array(F.struct(F.col("now").alias("at"), F.col("before").alias("other"), F.lit(1).alias("step")),
+                    F.struct(F.col("before").alias("at"), F.col("now").alias("other"), F.lit(-1).alias("step")))
+    return moved.select("month", F.inline(sides)).where("at is not null").select(
+        "month", "at.latitude", "at.longitude", F.col("other.latitude").alias("other_lat"), F.col("other.longitude").alias("other_lng"), "step")
+
+
 def competitor_entry_exit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per valid site and month: open competitors inside, and how many entered or left since the month before."""
+    """Per valid site and month: open competitors inside, and how many entered or left since the month before.
+
+    Only competitors that appeared, vanished or moved are paired with sites. They are
+    counted by site and month right there, and the competitors inside are the sum of all
+    entries less all exits so far.
+    """
     t = Inputs(spark, base_dir)
-    matched = open_competitor_states(monthly_states(spark, t.places), t.searches)
     sites = valid_sites(t.study_areas)
-    present = within_radius(matched.select("place_id", "month", "latitude", "longitude"), sites).select(
-        "area_id", "place_id", "month")
-    snap_months = merge_snapshots(None, t.places).select(utc_month(spark, "collected_at").alias("m"))
-    bounds = snap_months.select(F.struct(F.min("m").alias("lo"), F.max("m").alias("hi"))).scalar()
-    before = present.select("area_id", "place_id", F.add_months("month", 1).alias("month"))
-    keys = ["area_id", "place_id", "month"]
-    entries = present.join(before, keys, "left_anti").where(F.col("month") > bounds["lo"])
-    exits = before.join(present, keys, "left_anti").where(F.col("month") <= bounds["hi"])
-    counts = [present.groupBy("area_id", "month").agg(F.count(F.lit(1)).alias("competitors")),
-              entries.groupBy("area_id", "month").agg(F.count(F.lit(1)).alias("entries")),
-              exits.groupBy("area_id", "month").agg(F.count(F.lit(1)).alias("exits"))]
-    grid = sites.select("area_id", F.explode(F.sequence(bounds["lo"], bounds["hi"], F.expr("INTERVAL 1 MONTH")))
-                        .alias("month"))
-    out = grid
-    for c in counts:
-        out = out.join(c, ["area_id", "month"], "left")
-    return out.select("area_id", "month", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                                            for c in ("competitors", "entries", "exits")])
+    stayed = F.coalesce(haversine_m("other_lat", "other_lng", "centre_lat", "centre_lng") <= F.col("radius"), F.lit(False))
+    changes = within_radius(competitor_moves(spark, t.places, t.searches), sites).where(~stayed).groupBy("area_id", "month").agg(
+        F.count_if(F.col("step") == 1).alias("entries"), F.count_if(F.col("step") == -1).alias("exits"))
+    grid = site_months(spark, sites, t.places).join(changes, ["area_id", "month"], "left").fillna(0, ["entries", "exits"])
+    by_month = Window.partitionBy("area_id").orderBy("month")
+    so_far = F.sum(F.col("entries") - F.col("exits")).over(by_month)
+    # Those found in the first month were there already.
+    return grid.select("area_id", "month", so_far.alias("competitors"),
+                       F.when(F.row_number().over(by_month) == 1, F.lit(0)).otherwise(F.col("entries")).cast("bigint").alias("entries"), "exits")
 
 
 # DuckDB statement: the as-of state of every place at every month end by a

@@ -38,3 +38,20 @@ def test_states_carry_forward_and_closures_exit(spark, scratch):
     got = [(r.month.month, r.competitors, r.entries, r.exits)
            for r in churn.competitor_entry_exit(spark, root).orderBy("month").collect()]
     assert got == [(1, 1, 0, 0), (2, 2, 1, 0), (3, 1, 0, 1)]
+
+
+def test_only_changes_are_paired_with_sites(spark, scratch):
+    # Made-up directory: X stays as it is for three months and moves a little in the fourth.
+    places = [("X", "Auto Peças Sul", "a", 4.0, month, "OPERATIONAL", -23.6 if month < 4 else -23.601, -46.7, ["store"],
+               dt.datetime(2026, month, 10, 12)) for month in range(1, 5)]
+    searches = spark.createDataFrame([("competitors", 0, "Auto Peças", "store")], SEARCHES)
+    moves = churn.competitor_moves(spark, spark.createDataFrame(places, PLACES), searches)
+    assert sorted((r.month.month, r.latitude, r.other_lat, r.step) for r in moves.collect()) == [
+        (1, -23.6, None, 1), (4, -23.601, -23.6, 1), (4, -23.6, -23.601, -1)]
+    root = f"{scratch}/moves"
+    spark.createDataFrame(places, PLACES).write.parquet(f"{root}/places.parquet")
+    searches.write.parquet(f"{root}/searches.parquet")
+    areas = [(7, "Both", -23.6, -46.7, 2500, dt.datetime(2026, 1, 1)), (8, "First", -23.6, -46.7, 50, dt.datetime(2026, 1, 1))]
+    spark.createDataFrame(areas, STUDY_AREAS).write.parquet(f"{root}/study_areas.parquet")
+    got = [(r.area_id, r.month.month, r.competitors, r.entries, r.exits) for r in churn.competitor_entry_exit(spark, root).orderBy("area_id", "month").collect()]
+    assert got == [*((7, m, 1, 0, 0) for m in range(1, 5)), *((8, m, 1, 0, 0) for m in range(1, 4)), (8, 4, 0, 0, 1)]

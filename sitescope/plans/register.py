@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitescope.functions.geo import valid_point
-from sitescope.operators.radius_join import within_radius
+from sitescope.operators.radius_join import point_cells, within_radius
 from sitescope.plans.quality import write_quarantine
 from sitescope.session import cut_lineage, fresh_output_dir
 from sitescope.sources.tables import Inputs
@@ -22,6 +22,8 @@ EXTRACTED_ON = dt.date(2026, 6, 30)
 RIVAL_RADIUS_M = 2500
 #: Stores are grouped by the number of rivals at their opening, from these numbers on.
 RIVAL_GROUPS = (0, 1, 10, 100)
+#: Grid cell less than RIVAL_RADIUS_M across: at most 1.7 km each way and 2.4 km diagonally.
+CROWD_CELL_DEG = 0.015
 YEARS = 10
 
 
@@ -61,20 +63,39 @@ def business_lifetimes(spark: SparkSession, base_dir: str, out_dir: str | None =
     return lifetimes_of(entries.where(usable_entry()))
 
 
+def with_crowding(stores: DataFrame, until: dt.date) -> DataFrame:
+    """``stores`` with ``crowded``: the store's own grid cell alone had enough rivals for the last group when it opened.
+
+    Every two stores of a cell are rivals, so those in business are counted by cell
+    and day, and no pairs of stores are needed where they are many.
+    """
+    placed = point_cells(stores, "latitude", "longitude", CROWD_CELL_DEG)
+    day = F.explode(F.array(F.struct(F.col("opened_on").alias("day"), F.lit(1).alias("n")), F.struct(F.col("closed_on").alias("day"), F.lit(-1).alias("n"))))
+    changes = (placed.select("_cell_y", "_cell_x", day.alias("_d")).where(F.col("_d.day") <= until)
+               .groupBy("_cell_y", "_cell_x", F.col("_d.day").alias("opened_on")).agg(F.sum("_d.n").alias("_n")))
+    in_business = F.sum("_n").over(Window.partitionBy("_cell_y", "_cell_x").orderBy("opened_on"))
+    itself = F.when(F.col("closed_on") == F.col("opened_on"), 0).otherwise(1)
+    return (placed.join(changes.withColumn("_open", in_business).drop("_n"), ["_cell_y", "_cell_x", "opened_on"])
+            .withColumn("crowded", F.col("_open") - itself >= RIVAL_GROUPS[-1]).select(*stores.columns, "crowded"))
+
+
 def survival_of(stores: DataFrame, until: dt.date = EXTRACTED_ON) -> DataFrame:
     """Kaplan-Meier survival of ``stores`` by rivals at their opening and years since.
 
     ``stores`` has lifetime_id, latitude, longitude, opened_on and closed_on. Ages are
     counted before the estimate, so it works on days, not on stores.
     """
-    known = cut_lineage(stores.where(valid_point("latitude", "longitude") & (F.col("opened_on") <= until)))
+    known = cut_lineage(with_crowding(stores.where(valid_point("latitude", "longitude") & (F.col("opened_on") <= until)), until))
+    # A store meets its rivals in the year in which it opened.
     others = known.select(F.col("lifetime_id").alias("_id"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lng"),
-                          F.col("opened_on").alias("_opened"), F.col("closed_on").alias("_closed"))
+                          F.col("opened_on").alias("_opened"), F.col("closed_on").alias("_closed"),
+                          F.explode(F.sequence(F.year("opened_on"), F.year(F.least("closed_on", F.lit(until))))).alias("_year"))
     there = ((F.col("distance_m") <= RIVAL_RADIUS_M) & (F.col("_id") != F.col("lifetime_id")) & (F.col("_opened") <= F.col("opened_on"))
              & (F.col("_closed").isNull() | (F.col("_closed") > F.col("opened_on"))))
-    rivals = within_radius(others, known, point_lat="_lat", point_lng="_lng", centre_lat="latitude", centre_lng="longitude",
-                           radius=F.lit(RIVAL_RADIUS_M), keep=there).groupBy("lifetime_id").agg(F.count(F.lit(1)).alias("rivals"))
-    group = F.greatest(*[F.when(F.coalesce("rivals", F.lit(0)) >= n, n) for n in RIVAL_GROUPS], F.lit(0))
+    counted = within_radius(others, known.where(~F.col("crowded")).withColumn("_year", F.year("opened_on")), point_lat="_lat", point_lng="_lng",
+                            centre_lat="latitude", centre_lng="longitude", radius=F.lit(RIVAL_RADIUS_M), keep=there, on=("_year",))
+    rivals = counted.groupBy("lifetime_id").agg(F.count(F.lit(1)).alias("rivals"))
+    group = F.greatest(*[F.when(F.col("crowded") | (F.coalesce("rivals", F.lit(0)) >= n), n) for n in RIVAL_GROUPS], F.lit(0))
     has_closed = F.coalesce(F.col("closed_on") <= until, F.lit(False))
     ages = known.join(rivals, "lifetime_id", "left").groupBy(
         group.alias("rivals_from"), F.datediff(F.when(has_closed, F.col("closed_on")).otherwise(until), "opened_on").alias("age")).agg(

@@ -4,11 +4,13 @@ import bisect
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import duck
 from sitescope.plans import approx as a
 from sitescope.plans import models
 from sitescope.plans.directory import WITHIN_RADIUS_PLACES_SQL
+from sitescope.sources.tables import PLACES
 
 RATED_SQL = f"""
 WITH pairs AS ({WITHIN_RADIUS_PLACES_SQL}),
@@ -64,3 +66,18 @@ def test_closure_model_scores_operating_competitors(spark, sf01):
     assert out.select("place_id").distinct().count() == len(rows)
     again = {r.place_id: r.p_close for r in models.closure_risk_model(spark, sf01).collect()}
     assert all(abs(again[r.place_id] - r.p_close) < 1e-9 for r in rows)
+
+
+def test_rating_quantiles_of_many_places_have_exact_ranks(spark, scratch):
+    # Made-up directory: 30,001 places at one spot, each with a rating of its own.
+    n, now = 30_001, F.lit("2026-01-01").cast("timestamp")
+    blank = {f.name: F.lit(None).cast(f.dataType) for f in PLACES.fields}
+    places = spark.range(n).select(*[x.alias(k) for k, x in (blank | {
+        "place_id": F.col("id").cast("string"), "name": F.lit("x"), "address": F.lit("x"), "rating": F.col("id") / 10_000,
+        "latitude": F.lit(-23.6), "longitude": F.lit(-46.7), "collected_at": now}).items()])
+    places.write.parquet(f"{scratch}/places.parquet")
+    areas = spark.range(7, 8).select(F.col("id").alias("area_id"), F.lit("Centro").alias("label"), F.lit(-23.6).alias("latitude"),
+                                     F.lit(-46.7).alias("longitude"), F.lit(2500).alias("radius"), now.alias("created_at"))
+    areas.write.parquet(f"{scratch}/study_areas.parquet")
+    ranks = [math.ceil(q * n) for q in (0.25, 0.5, 0.9)]
+    assert [tuple(r) for r in a.approx_rating_quantiles(spark, scratch).collect()] == [(7, n, *((r - 1) / 10_000 for r in ranks))]

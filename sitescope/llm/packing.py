@@ -6,8 +6,9 @@
    length, however many documents there are, and is all that the driver sees.
 3. Solve the configuration linear program over the histogram: a configuration
    is a multiset of lengths that fits in a sequence, and every length must be
-   covered. Multiplicative weights price the lengths; the best configuration for
-   the prices is a knapsack, solved by dynamic programming.
+   covered. The best configurations for given prices of the lengths are knapsacks,
+   solved by dynamic programming. Prices also bound the number of sequences from
+   below, and are corrected until the solution is close to that bound.
 4. Round down to whole numbers of sequences, and fill what is left over largest
    first, each time with the longest length that still fits.
 5. Give the pieces their places. A configuration used many times owns a range of
@@ -42,8 +43,10 @@ from sitescope.session import cut_lineage
 
 SEQUENCE_LENGTH = 2048
 END = (0).to_bytes(4, "little")
-#: Rounds of multiplicative weights; each prices one configuration.
-ROUNDS = 100
+#: Times that the lengths are priced anew, at most.
+ROUNDS = 5
+#: The linear program is solved when it needs no more than this share of sequences above its lower bound.
+TOLERANCE = 0.001
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long"
 
@@ -53,8 +56,9 @@ def encoder(path: str):
     """A function from text to its token ids as little-endian unsigned 32-bit numbers.
 
     The split pattern of a byte-level vocabulary always breaks where white space
-    follows another character, so a text is encoded word by word, each with the
-    white space before it. A worker remembers frequent words from task to task.
+    follows another character, and where a punctuation mark other than an apostrophe
+    follows a letter. So a text is encoded word by word, each with the white space before
+    it and mostly without the marks behind it. A worker remembers frequent words from task to task.
     """
     from tokenizers import Tokenizer
 
@@ -64,7 +68,8 @@ def encoder(path: str):
         return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     # Python takes the characters 1C to 1F for white space, which the vocabulary does not.
-    words, chunk, odd = Remembered(ids), re.compile(r"\s*\S+|\s+"), "\x1c\x1d\x1e\x1f"
+    words, odd = Remembered(ids), "\x1c\x1d\x1e\x1f"
+    chunk = re.compile(r"""\s*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,;:!?%*)"\s])|\s*\S+|\s+""")
 
     def encode(text: str) -> bytes:
         return ids(text) if any(x in text for x in odd) else b"".join(map(words.__getitem__, chunk.findall(text)))
@@ -92,41 +97,69 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_LE
     return docs.select("doc_id", "text").mapInPandas(pieces, PIECES)
 
 
-def best_configuration(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> dict[int, int]:
-    """The multiset of lengths of highest total price that fits: {position in lengths: copies}."""
-    best, taken = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+def best_fillings(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every room up to ``capacity`` the highest total price of lengths that fit in it, and one length of such a filling (0: none)."""
+    worth = np.full(capacity + 1, -1.0)
+    worth[lengths] = prices
+    best, taken = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
     for room in range(1, capacity + 1):
-        fits = int(np.searchsorted(lengths, room, "right"))
-        best[room] = best[room - 1]
-        if fits:
-            values = best[room - lengths[:fits]] + prices[:fits]
-            top = int(values.argmax())
-            if values[top] > best[room]:
-                best[room], taken[room] = values[top], top
-    out, room = defaultdict(int), capacity
-    while room > 0:
-        if taken[room] < 0:
-            room -= 1
-        else:
-            out[int(taken[room])] += 1
-            room -= int(lengths[taken[room]])
-    return dict(out)
+        values = worth[1:room + 1] + best[room - 1::-1][:room]
+        top = int(values.argmax())
+        best[room], taken[room] = (values[top], top + 1) if values[top] > best[room - 1] else (best[room - 1], taken[room - 1])
+    return best, taken
+
+
+def covering(lengths: np.ndarray, counts: np.ndarray, prices: np.ndarray, capacity: int) -> list[tuple[dict[int, int], float]]:
+    """Configurations and how often to use each, so that every length is covered by exactly its count.
+
+    Each round prices the lengths that are not covered yet, and uses the best configuration
+    and all that are nearly as good as often as their lengths last. A round covers one
+    length at least.
+    """
+    left, position, out = counts.astype(float), np.zeros(capacity + 1, np.int64), []
+    position[lengths] = np.arange(len(lengths))
+    while (live := np.flatnonzero(left)).size:
+        best, taken = best_fillings(lengths[live], prices[live], capacity)
+        values = prices[live] + best[capacity - lengths[live]]
+        good = np.flatnonzero(values >= (1 - TOLERANCE) * values.max())
+        for first in live[good[np.lexsort((-lengths[live[good]], -values[good]))]]:
+            chosen, room = defaultdict(int, {int(first): 1}), capacity - int(lengths[first])
+            while taken[room]:
+                chosen[int(position[taken[room]])] += 1
+                room -= int(taken[room])
+            at, copies = np.fromiter(chosen, int), np.fromiter(chosen.values(), float)
+            times = (left[at] / copies).min()
+            if times > 0:
+                times = np.floor(times) or times
+                out.append((dict(chosen), float(times)))
+                left[at] -= times * copies
+                left[at[left[at] < 1e-9]] = 0
+    return out
 
 
 def fractional_configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int,
-                              rounds: int = ROUNDS, rate: float = 0.1) -> list[tuple[dict[int, int], float]]:
-    """Configurations and how often to use each, so that every length is about covered."""
-    prices, amount, covered = 1.0 / counts, defaultdict(float), np.zeros(len(lengths))
+                              rounds: int = ROUNDS) -> list[tuple[dict[int, int], float]]:
+    """Configurations and how often to use each: a solution of the linear program that covers every length.
+
+    Prices under which no configuration is worth more than one sequence prove how few
+    sequences can do. They start in proportion to the lengths. While the solution needs
+    more than that by over ``TOLERANCE``, each length is priced anew by its share of the sequences it is in.
+    """
+    prices, solved, least, fewest = lengths / capacity, [], 0.0, np.inf
     for _ in range(rounds):
-        chosen = best_configuration(lengths, prices, capacity)
-        at, copies = np.fromiter(chosen, int), np.fromiter(chosen.values(), float)
-        step = (counts[at] / copies).min()
-        amount[tuple(sorted(chosen.items()))] += step
-        covered[at] += step * copies / counts[at]
-        prices[at] *= np.exp(-rate * step * copies / counts[at] * 10)
-        prices /= prices.max()
-    scale = max(1.0, float(np.average(covered, weights=lengths * counts)))
-    return [(dict(items), x / scale) for items, x in amount.items()]
+        # Among equal fillings the one with the longest pieces: short ones are easier to place later.
+        found = covering(lengths, counts, prices * (1 + lengths / capacity ** 2), capacity)
+        least = max(least, float(counts @ prices) / best_fillings(lengths, prices, capacity)[0][capacity])
+        if (needed := sum(times for _, times in found)) < fewest:
+            solved, fewest = found, needed
+        if fewest <= max((1 + TOLERANCE) * least, np.ceil(least - 1e-6)):
+            break
+        shares = np.zeros(len(lengths))
+        for chosen, times in found:
+            at, copies = np.fromiter(chosen, int), np.fromiter(chosen.values(), float)
+            shares[at] += times * copies * lengths[at] / (lengths[at] @ copies)
+        prices = (prices + shares / counts) / 2
+    return solved
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int = SEQUENCE_LENGTH,
@@ -140,11 +173,8 @@ def plan_sequences(histogram: dict[int, int], capacity: int = SEQUENCE_LENGTH,
         return plan
     lengths = np.array(sorted(left))
     counts = np.array([left[x] for x in lengths])
-    solved = fractional_configurations(lengths, counts.astype(float), capacity, rounds)
-    for chosen, amount in sorted(solved, key=lambda x: -x[1]):
-        used = int(lengths[list(chosen)] @ np.fromiter(chosen.values(), int))
-        times = min([int(amount) or int(used == capacity), *(int(counts[i]) // n for i, n in chosen.items())])
-        if times:
+    for chosen, amount in fractional_configurations(lengths, counts, capacity, rounds):
+        if times := int(amount):
             plan.append(([int(lengths[i]) for i, n in chosen.items() for _ in range(n)], times))
             for i, n in chosen.items():
                 counts[i] -= n * times

@@ -79,10 +79,23 @@ def test_packing_keeps_every_token_once(docs):
     assert packed["sequence_id"].nunique() <= 1.02 * packed["length"].sum() / 128 + 1
     from tokenizers import Tokenizer
     plain, encode = Tokenizer.from_file(path), packing.encoder(path)
-    for text in ["It's  two\n\n spaces ", "plain words, no more", "a\nb c", " x y　z", " lead", *filter(None, ODD_TEXTS)]:
+    for text in ["It's  two\n\n spaces ", "Well, \"so\"... it's,and été, (too)! 5% of A1, x", "plain words, no more", "a\nb c", " x y　z", " lead", *filter(None, ODD_TEXTS)]:
         assert encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def test_linear_program_covers_every_length():
+    lengths, counts = np.unique(np.random.default_rng(1).integers(1, 256, 3000), return_counts=True)
+    solved = packing.fractional_configurations(lengths, counts, 256)
+    covered = np.zeros(len(lengths))
+    for chosen, times in solved:
+        assert sum(lengths[i] * n for i, n in chosen.items()) <= 256
+        covered[list(chosen)] += times * np.fromiter(chosen.values(), float)
+    assert covered == pytest.approx(counts)
+    plan = packing.plan_sequences(dict(zip(lengths.tolist(), counts.tolist(), strict=True)), 256)
+    assert sum(int(times) for _, times in solved) >= 0.9 * sum(n for _, n in plan)
+    assert sum(n for _, n in plan) <= 1.02 * (lengths @ counts) / 256 + 1
+
+
 def test_languages(docs):
     models = language.fit_languages(docs)
     got = {r["doc_id"]: r for r in language.predict_languages(docs, models).collect()}

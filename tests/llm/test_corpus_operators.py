@@ -104,6 +104,16 @@ def test_languages(docs):
     assert language.predict_languages(docs, language.fit_languages(docs.where("lang = 'xx'"))).where("lang_pred != 'und'").isEmpty()
 
 
+def test_mixer_learns_from_every_training_word(spark, monkeypatch):
+    """More words than one part holds, and one that is not for training; all made up for the test."""
+    learned, sums = [f"w{i * i}x" for i in range(30_000)], []
+    rows = [(w.encode(), 1, i % 3) for i, w in enumerate(learned)] + [(b"heldout", 0, 0)]
+    monkeypatch.setattr(bit_mixing.BitMixer, "of_sums", classmethod(lambda cls, x: sums.append(x)))
+    bit_mixing.fit_mixer(spark.createDataFrame(rows, "word binary, trained long, part long"), 1)
+    decisions = sums[0][-bit_mixing.GATES * bit_mixing.BINS:].sum()
+    assert decisions == 8 * sum(len(w) + 1 for w in learned)
+
+
 def test_scores_prefer_known_language(docs):
     scored = bit_mixing.score_texts(docs.withColumn("held_out", F.coalesce(F.col("doc_id") % 7 == 2, F.lit(False))))
     rows = {r["doc_id"]: r for r in scored.collect()}

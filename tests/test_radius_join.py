@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitescope.functions.geo import EARTH_RADIUS_M, haversine_m
+from sitescope.operators import radius_join
 from sitescope.operators.radius_join import circle_cells, point_cells, with_cells, within_radius
 
 
@@ -95,3 +96,14 @@ def test_circles_of_any_size_touch_few_cells(spark):
     assert got == want and len(want) > len(circles)
     cells = with_cells(frame, "centre_lat", "centre_lng", F.col("radius")).groupBy("area_id").agg(F.count("*"), F.count_distinct("_cell")).collect()
     assert len(cells) == len(circles) and all(n == distinct <= 64 for _, n, distinct in cells), max(cells, key=lambda r: r[1])
+
+
+def test_circles_are_counted_by_cell(spark):
+    """Made-up points and circles: counts and nearest circles equal those of all pairs."""
+    pick = random.Random(5)
+    near = lambda: (pick.uniform(-0.03, 0.03), (179.99 + pick.uniform(-0.03, 0.03) + 180) % 360 - 180)
+    points = spark.createDataFrame([(i, *near()) for i in range(3000)], "id int, latitude double, longitude double").cache()
+    circles = spark.createDataFrame([(i, *near(), 2000 + i) for i in range(40)], "circle int, centre_lat double, centre_lng double, radius int").cache()
+    pairs = within_radius(points, circles).groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("distance_m", "circle")).alias("first")).collect()
+    got = {r["id"]: (r["circles"], r["nearest"], pytest.approx(r["distance_m"])) for r in radius_join.circles_around(points, circles, "id", "circle").collect()}
+    assert got == {r["id"]: (r["n"], r["first"]["circle"], r["first"]["distance_m"]) for r in pairs}

@@ -107,3 +107,15 @@ def test_circles_are_counted_by_cell(spark):
     pairs = within_radius(points, circles).groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("distance_m", "circle")).alias("first")).collect()
     got = {r["id"]: (r["circles"], r["nearest"], pytest.approx(r["distance_m"])) for r in radius_join.circles_around(points, circles, "id", "circle").collect()}
     assert got == {r["id"]: (r["n"], r["first"]["circle"], r["first"]["distance_m"]) for r in pairs}
+
+
+def test_circles_shrink_to_their_nearest_points(spark):
+    """Made-up points: a smaller circle still holds the three nearest, and one with too few points keeps its radius."""
+    pick = random.Random(6)
+    points = spark.createDataFrame([(pick.uniform(0, 0.05), pick.uniform(0, 0.05)) for _ in range(5000)], "latitude double, longitude double").cache()
+    circles = spark.createDataFrame([(0, 0.025, 0.025, 2500), (1, 0.001, 0.049, 2500), (2, 40.0, 0.0, 900)],
+                                    "circle int, centre_lat double, centre_lng double, radius int")
+    smaller = radius_join.nearest_only(points, circles, 3).cache()
+    radii = {r["circle"]: r["radius"] for r in smaller.collect()}
+    held = {r["circle"]: r["count"] for r in within_radius(points, smaller).groupBy("circle").count().collect()}
+    assert radii[2] == 900 and max(radii[0], radii[1]) < 1000 and min(held[0], held[1]) >= 3

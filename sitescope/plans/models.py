@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitescope.functions.text import fold
-from sitescope.operators.radius_join import within_radius
+from sitescope.operators.radius_join import circles_around
 from sitescope.plans.directory import current_places, search_matches, valid_sites
 from sitescope.sources.tables import Inputs
 
@@ -121,9 +121,7 @@ def closure_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     ])
     model = pipe.fit(known)
     operating = feats.where(F.col("business_status") == "OPERATIONAL")
-    sites = within_radius(operating.select("place_id", "latitude", "longitude"), valid_sites(t.study_areas))
-    nearest = sites.groupBy("place_id").agg(F.min(F.struct("distance_m", "area_id")).alias("_n")).select(
-        "place_id", F.col("_n.area_id").alias("area_id"))
+    nearest = circles_around(operating, valid_sites(t.study_areas), "place_id", "area_id").select("place_id", F.col("nearest").alias("area_id"))
     scored = model.transform(operating.join(nearest, "place_id"))
     return scored.select(
         "area_id", "place_id", "name", "rating", "user_ratings_total", "local_competitors",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sitescope.functions.geo import EARTH_RADIUS_M, haversine_m, valid_point
 from sitescope.functions.text import fold
+from sitescope.operators.circle_sums import sums_within
 from sitescope.operators.components import connected_components
 from sitescope.operators.radius_join import circle_cells, point_cells, within_radius
 from sitescope.plans.directory import current_places, distinct_sectors, sector_pairs, valid_sites
@@ -30,29 +31,34 @@ POLAR_MARGIN_DEG = 1.0
 def greedy_site_selection(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Pick up to ``k`` sites, each covering the most population not yet covered.
 
-    Each step is one distributed aggregation of uncovered population per
-    site; only the winning site's id returns to the driver.
+    Sites keep their gain, the uncovered population inside. When a site is chosen, the others
+    lose what its new sectors gave them, so every sector is added and taken away once at most.
     """
     t = Inputs(spark, base_dir)
-    pairs = cut_lineage(sector_pairs(t.sectors, t.study_areas).select("area_id", "sector_id", "population"))
-    covered = None
-    chosen: list[int] = []
-    steps = []
+    sites = valid_sites(t.study_areas)
+
+    def inside(sectors: DataFrame) -> DataFrame:
+        return sums_within(sectors, sites, "area_id", F.array("radius"), ["population"]).select("area_id", "population")
+
+    left = cut_lineage(distinct_sectors(t.sectors).select("sector_id", "latitude", "longitude", "population"))
+    gains = cut_lineage(inside(left))
+    chosen, steps = [], []
     total = 0
     for step in range(1, k + 1):
-        open_pairs = pairs if covered is None else pairs.join(covered, "sector_id", "left_anti")
-        if chosen:
-            open_pairs = open_pairs.where(~F.col("area_id").isin(chosen))
-        best = (open_pairs.groupBy("area_id").agg(F.sum("population").alias("gain"))
-                .orderBy(F.desc("gain"), "area_id").limit(1).collect())
-        if not best or best[0]["gain"] is None or best[0]["gain"] <= 0:
+        best = gains.orderBy(F.desc("population"), "area_id").first()
+        if best is None or best["population"] <= 0:
             break
-        area, gain = best[0]["area_id"], int(best[0]["gain"])
+        area, gain = best
         total += gain
         chosen.append(area)
         steps.append((step, area, gain, total))
-        new = pairs.where(F.col("area_id") == area).select("sector_id")
-        covered = cut_lineage(new if covered is None else covered.unionByName(new).distinct())
+        if step == k:
+            break
+        new = cut_lineage(sector_pairs(left, t.study_areas.where(F.col("area_id") == area)).select("sector_id").distinct())
+        lost = inside(left.join(new, "sector_id", "left_semi")).withColumn("population", -F.col("population"))
+        gains = cut_lineage(gains.unionByName(lost).where(~F.col("area_id").isin(chosen))
+                            .groupBy("area_id").agg(F.sum("population").alias("population")))
+        left = cut_lineage(left.join(new, "sector_id", "left_anti"))
     return spark.createDataFrame(steps, "step int, area_id bigint, gain bigint, covered_population bigint")
 
 

@@ -100,3 +100,19 @@ def test_clusters_near_a_pole_and_across_the_antimeridian(spark, scratch):
     spark.createDataFrame(rows, PLACES).write.parquet(f"{path}/places.parquet")
     got = {r.place_id: (r.cluster_id, r.cluster_size) for r in c.place_entity_clusters(spark, path).collect()}
     assert got == {"P1": ("P1", 2), "P2": ("P1", 2), "A1": ("A1", 2), "A2": ("A1", 2)}
+
+
+def test_greedy_selection_lists_no_pairs_of_all_sites(spark, scratch, monkeypatch):
+    """Made-up sites around the same sectors: only the chosen site's sectors are listed one by one."""
+    import datetime as dt
+    from sitescope.sources.tables import SECTORS, STUDY_AREAS
+    t0 = dt.datetime(2026, 1, 1)
+    filled = {"latitude": -23.5, "longitude": -46.6, "area_m2": 1, "zone_id": 1}
+    sectors = [{**filled, "sector_id": i, "latitude": -23.5 + i / 1000, "population": 10 + i} for i in range(20)]
+    spark.createDataFrame([tuple(s.get(f.name) for f in SECTORS.fields) for s in sectors], SECTORS).write.parquet(f"{scratch}/sectors.parquet")
+    spark.createDataFrame([(i, "x", -23.5 + i / 1000, -46.6, 600, t0) for i in range(20)], STUDY_AREAS).write.parquet(f"{scratch}/study_areas.parquet")
+    listed, pairs = [], c.sector_pairs
+    monkeypatch.setattr(c, "sector_pairs", lambda s, a: listed.append(a.count()) or pairs(s, a))
+    got = [(r.area_id, r.gain) for r in c.greedy_site_selection(spark, scratch, 2).orderBy("step").collect()]
+    assert got == [(14, sum(10 + i for i in range(9, 20))), (3, sum(10 + i for i in range(0, 9)))]
+    assert listed == [1]

@@ -17,7 +17,8 @@ from sitescope.functions.geo import haversine_m, per_km2, valid_point
 from sitescope.functions.text import is_open, squash_space
 from sitescope.operators.dedup import order_number, order_parts
 from sitescope.plans import replay as R
-from sitescope.plans.directory import NEARBY_COMPETITORS_SQL, nearby_search
+from sitescope.plans.directory import NEARBY_COMPETITORS_SQL, current_places, nearby_search, search_matches, valid_sites
+from sitescope.session import cut_lineage
 from sitescope.sources.tables import Inputs
 
 COMPETITORS = ("competitors",)
@@ -184,20 +185,22 @@ def rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def replay_vs_directory_diff(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Competitors found only by replaying the archive, or only in the directory, per site."""
+    """Competitors found only by replaying the archive, or only in the directory, per site.
+
+    Each replayed pair of a site and a place is looked up in the directory by its place, so the
+    directory's pairs are never gathered to be compared.
+    """
     t = Inputs(spark, base_dir)
-    area_ids = t.study_areas.select("area_id")
     replayed = (businesses(t.response_pages, t.searches, COMPETITORS)
-                .select("area_id", "place_id").join(area_ids, "area_id", "left_semi")
-                .withColumn("_r", F.lit(True)))
-    directory = (nearby_search(t.places, t.study_areas, t.searches, "competitors", "keyword", "keyword_used")
-                 .select("area_id", "place_id").join(area_ids, "area_id", "left_semi")
-                 .withColumn("_d", F.lit(True)))
-    both = replayed.join(directory, ["area_id", "place_id"], "full_outer")
-    return both.where(F.col("_r").isNull() | F.col("_d").isNull()).select(
-        "area_id", "place_id",
-        F.when(F.col("_d").isNull(), F.lit("replay_only")).otherwise(F.lit("directory_only")).alias("side"),
-    )
+                .select("area_id", "place_id").join(t.study_areas.select("area_id"), "area_id", "left_semi"))
+    listed = search_matches(current_places(t.places), t.searches, "competitors", "keyword").where(
+        valid_point("latitude", "longitude")).select("place_id", "latitude", "longitude")
+    distance = haversine_m("latitude", "longitude", "centre_lat", "centre_lng")
+    found = cut_lineage(replayed.join(listed, "place_id", "left").join(valid_sites(t.study_areas), "area_id", "left").select(
+        "area_id", "place_id", F.coalesce(distance <= F.col("radius"), F.lit(False)).alias("in_directory")))
+    rest = nearby_search(t.places, t.study_areas, t.searches, "competitors", "keyword", "keyword_used", known=found.where("in_directory"))
+    return found.where("not in_directory").select("area_id", "place_id", F.lit("replay_only").alias("side")).unionByName(
+        rest.select("area_id", "place_id", F.lit("directory_only").alias("side")))
 
 
 # DuckDB statements of the clean businesses table and the per-site summaries,

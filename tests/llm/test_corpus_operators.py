@@ -63,6 +63,21 @@ def test_near_copies_equal_all_pairs(docs):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_large_groups_of_near_copies_need_few_comparisons(spark, monkeypatch):
+    """Made-up texts: one text with another word changed in each copy, so that most copies link directly."""
+    words, compared, linked = [f"w{i}" for i in range(300)], [], jaccard_join.linked
+    rows = [(i, " ".join([*words[:i], f"changed{i}", *words[i + 1:]])) for i in range(300)]
+
+    def counted(docs, nodes, pairs, size, percent):
+        compared.append(pairs.count())
+        return linked(docs, nodes, pairs, size, percent)
+
+    monkeypatch.setattr(jaccard_join, "linked", counted)
+    found = jaccard_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 80).collect()
+    assert len(found) == 300 and {r["component_id"] for r in found} == {0}
+    assert sum(compared) <= 2 * len(rows)
+
+
 def test_lines_stay_in_the_last_document(spark):
     common = "A line that is long enough to count as repeated text"
     texts = [(i, f"own {i}\n {common.upper() if i % 2 else common}\t\nshort") for i in range(6)] + [(9, None), (10, "")]

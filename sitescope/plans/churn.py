competitor_rating_trend: pair states with sites before spreading them over months

Symptom: The monthly rating trend shuffled many times the bytes it read, growing with the number of months.
Evidence: Each place was copied to every month first, so a join, two windows and the radius join moved and compared 1.8 million rows made from 424 thousand.
Fix: A state is one row with its first and last month until it has been paired with sites, and is counted in each month only then; the join that filled the gaps is gone.
Effect: at 1 GB of input CPU 1109 -> 846 s, shuffle 2.77 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.21 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 26859 -> 15776 s, shuffle 16.92 -> 8.59 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.28 GB, longest task 653 -> 386 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 844 -> 786 s, shuffle 2.94 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.21 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -4,8 +4,8 @@ A place's state at the end of a calendar month (UTC) is its latest directory
 snapshot taken up to then. A place is an open competitor of a site in a month
 when that state matches a competitor search, is open and lies inside the
 site's circle. Each place's snapshots are first reduced to one per month, so
-the forward fill runs over months, not over snapshots, and a place with a
-very long history adds one row per month.
+a place with a very long history adds one row per month, and a state that
+stays the same for many months is one row until it has been paired with sites.
 """
 
 from __future__ import annotations
@@ -33,19 +33,17 @@ def utc_month(spark: SparkSession, ts: str) -> F.Column:
 
 
 def monthly_states(spark: SparkSession, places: DataFrame, fields: Sequence[str] = STATE_FIELDS) -> DataFrame:
-    """(place_id, month, state fields): each place's latest snapshot as of every month end,
-    from its first snapshot month to the last month of the directory."""
-    snaps = merge_snapshots(None, places).withColumn("month", utc_month(spark, "collected_at"))
-    last_month = snaps.select(F.max("month")).scalar()
+    """(place_id, month, until, state fields): each place's latest snapshot as of every month end.
+
+    A row stands for all months from ``month`` to ``until``, in which the place has no newer
+    snapshot. The last one of each place reaches to the last month of the directory.
+    """
+    last_month = places.select(F.max(utc_month(spark, "collected_at"))).scalar()
+    snaps = merge_snapshots(None, places).withColumn("month", utc_month(spark, "collected_at")).where("place_id is not null and month is not null")
     per_month = latest_per_key(snaps.select("place_id", "month", "collected_at", *fields),
                                ["place_id", "month"], ["collected_at"])
-    months = per_month.groupBy("place_id").agg(F.min("month").alias("_first")).select(
-        "place_id", F.explode(F.sequence("_first", last_month, F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    state = F.when(F.col("collected_at").isNotNull(), F.struct(*fields))
-    w = Window.partitionBy("place_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = months.join(per_month, ["place_id", "month"], "left").select(
-        "place_id", "month", F.last(state, ignorenulls=True).over(w).alias("_s"))
-    return filled.select("place_id", "month", *[F.col(f"_s.{c}").alias(c) for c in fields])
+    following = F.lead("month").over(Window.partitionBy("place_id").orderBy("month"))
+    return per_month.select("place_id", "month", F.coalesce(F.add_months(following, -1), last_month).alias("until"), *fields)
 
 
 def open_competitor_states(states: DataFrame, searches: DataFrame) -> DataFrame:
@@ -64,14 +62,21 @@ def site_months(spark: SparkSession, sites: DataFrame, places: DataFrame) -> Dat
 
 def competitor_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per valid site and month: open competitors inside, their mean rating, and the reviews they gained
-    since the month before (a place first seen this month gained none)."""
+    since the month before (a place first seen this month gained none).
+
+    States are paired with sites first and then counted in each of their months.
+    """
     t = Inputs(spark, base_dir)
     states = monthly_states(spark, t.places, [*STATE_FIELDS, "rating", "user_ratings_total"])
     before = F.lag("user_ratings_total").over(Window.partitionBy("place_id").orderBy("month"))
     matched = open_competitor_states(states.withColumn("growth", F.col("user_ratings_total") - before), t.searches)
     sites = valid_sites(t.study_areas)
-    per_month = within_radius(matched.select("month", "latitude", "longitude", "rating", "growth"), sites).groupBy("area_id", "month").agg(
-        F.count(F.lit(1)).alias("competitors"), F.avg("rating").alias("mean_rating"), F.sum("growth").alias("review_growth"))
+    inside = within_radius(matched.select(F.col("month").alias("since"), "until", "latitude", "longitude", "rating", "growth"), sites)
+    months = inside.select("area_id", "since", "rating", "growth", F.explode(F.sequence("since", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    # Reviews were gained in the month of the snapshot, none in those it is carried on to.
+    per_month = months.groupBy("area_id", "month").agg(
+        F.count(F.lit(1)).alias("competitors"), F.avg("rating").alias("mean_rating"),
+        F.sum(F.when(F.col("month") == F.col("since"), F.col("growth"))).alias("review_growth"))
     return site_months(spark, sites, t.places).join(per_month, ["area_id", "month"], "left").select(
         "area_id", "month", F.coalesce("competitors", F.lit(0)).cast("bigint").alias("competitors"), "mean_rating",
         F.coalesce("review_growth", F.lit(0)).cast("bigint").alias("review_growth"))

op6_nearest_neighbours: score queries together and probe fewer index values

Symptom: The vector search used far more CPU than its input size called for, nearly all of it in Python.
Evidence: Each query copied the vectors it had retrieved to multiply them, sorted all products to keep 20, and probed values in the last three indexes that the first makes needless.
Fix: Sixteen queries are multiplied at a time with the vectors that any of them retrieved, only products near the 20th best are sorted, and three of the four indexes are probed for one differing bit less.
Effect: at 0.6 GB of input CPU 201 -> 233 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 8927 -> 3441 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 457 -> 175 s, peak JVM execution memory of a task 160 -> 160 MB; with hot keys, at 0.6 GB of input CPU 234 -> 193 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 56 -> 22 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -4,9 +4,11 @@ Vectors are turned by a learned rotation and cut to one bit per dimension, so
 that near vectors have codes at a small Hamming distance. The codes are split
 into substrings, each with its own index. If two codes differ in at most
 ``radius`` bits, then by the pigeonhole principle one of their substrings differs
-in at most ``radius / SUBSTRINGS`` bits. Probing those values in each index
-retrieves every code within the radius, and the vectors behind them are ranked
-by their exact inner products.
+in at most ``radius / SUBSTRINGS`` bits; the last substrings need one bit less, as
+codes that differ more in all others are further apart already. Probing those values
+in each index retrieves every code within the radius, and the vectors behind them are
+ranked by their exact inner products. A few queries at a time are multiplied with the
+vectors that any of them retrieved, which reads each vector once for all of them.
 
 Rotation and radius are learned from at most ``SAMPLE`` vectors, drawn by a hash of
 their id; all vectors are indexed. The radius is the distance within which the
@@ -26,7 +28,6 @@ the smaller id. An empty table gives an empty result. Further columns are ignore
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,8 @@ BITS = 64
 SUBSTRINGS = 4
 BLOCK = 1 << 16
 QUERY_BLOCK = 1 << 13
+#: Queries whose inner products are computed together.
+TOGETHER = 16
 
 
 class Codes:
@@ -84,21 +87,22 @@ class MultiIndex:
     def __init__(self, codes: np.ndarray, radius: int):
         self.codes, self.radius = codes, radius
         width = BITS // SUBSTRINGS
-        flips = [sum(1 << i for i in at) for n in range(min(radius // SUBSTRINGS, width) + 1) for at in combinations(range(width), n)]
-        self.flips = np.array(flips, np.uint64)
+        flips = np.arange(1 << width)
         self.shifts = np.arange(0, BITS, width, dtype=np.uint64)
         self.mask = np.uint64((1 << width) - 1)
         self.tables = []
-        for shift in self.shifts:
+        for place, shift in enumerate(self.shifts):
             values = (codes >> shift) & self.mask
             order = np.argsort(values, kind="stable")
-            self.tables.append((order, np.searchsorted(values[order], np.arange((1 << width) + 1, dtype=np.uint64))))
+            most = radius // SUBSTRINGS - (place > radius % SUBSTRINGS)
+            self.tables.append((flips[np.bitwise_count(flips) <= most], order,
+                                np.searchsorted(values[order], np.arange((1 << width) + 1, dtype=np.uint64))))
 
     def within(self, code: np.uint64) -> np.ndarray:
         """Places of all codes within the radius of ``code``."""
         seen = np.zeros(len(self.codes), bool)
-        for shift, (order, starts) in zip(self.shifts, self.tables, strict=True):
-            probes = (((code >> shift) & self.mask) ^ self.flips).astype(np.int64)
+        for shift, (flips, order, starts) in zip(self.shifts, self.tables, strict=True):
+            probes = int((code >> shift) & self.mask) ^ flips
             low, sizes = starts[probes], starts[probes + 1] - starts[probes]
             at = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
             seen[order[at]] = True
@@ -106,6 +110,19 @@ class MultiIndex:
         return found[np.bitwise_count(self.codes[found] ^ code) <= self.radius]
 
 
+def best_of(places: np.ndarray, scores: np.ndarray, x: np.ndarray, query: np.ndarray, nearest: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """The ``nearest`` of ``places`` in ``x`` by inner product, and the products; the first of equal ones come first.
+
+    ``scores`` are the products up to ``slack``. Those that may be among the best are computed
+    again one by one, so that equal vectors get equal products wherever they stand.
+    """
+    if len(places) > nearest:
+        places = places[scores >= np.partition(scores, -nearest)[-nearest] - slack]
+    scores = (x[places] * query).sum(axis=1)
+    best = np.argsort(-scores, kind="stable")[:nearest]
+    return places[best], scores[best]
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """One row (vec_id, embedding) for each id whose vector can be compared."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
@@ -132,16 +149,23 @@ def nearest_vectors(vectors: DataFrame, is_query, nearest: int = 20) -> DataFram
         there = there.sort_values("vec_id")
         ids, x = there["vec_id"].to_numpy(), np.stack(there["embedding"]).astype(float)
         asked = np.stack(queries["embedding"]).astype(float)
-        index, out = MultiIndex(codes.value.of(x), codes.value.radius), []
-        for own, q, code in zip(queries["vec_id"], asked, codes.value.of(asked, True), strict=True):
-            at = index.within(code)
-            if len(at) <= nearest:
-                at = np.arange(len(ids))
-            at = at[ids[at] != own]
-            score = x[at] @ q
-            best = np.argsort(-score, kind="stable")[:nearest]
-            out.append(pd.DataFrame({"query_id": own, "vec_id": ids[at[best]], "score": score[best]}))
-        return pd.concat(out)
+        index, own, out = MultiIndex(codes.value.of(x), codes.value.radius), queries["vec_id"].to_numpy(), []
+        asked_codes, slack = codes.value.of(asked, True), 1e-12 * codes.value.longest ** 2
+        for first in range(0, len(asked), TOGETHER):
+            some, retrieved = range(first, min(first + TOGETHER, len(asked))), []
+            for i in some:
+                at = index.within(asked_codes[i])
+                if len(at) <= nearest:
+                    at = np.arange(len(ids))
+                retrieved.append(at[ids[at] != own[i]])
+            any_of = np.zeros(len(ids), bool)
+            for at in retrieved:
+                any_of[at] = True
+            scores, row = asked[some] @ x[any_of].T, np.cumsum(any_of) - 1
+            for i, at, score in zip(some, retrieved, scores, strict=True):
+                best, products = best_of(at, score[row[at]], x, asked[i], nearest, slack)
+                out.append((np.full(len(best), own[i]), ids[best], products))
+        return pd.DataFrame(dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*out, strict=True)), strict=True)))
 
     blocks, query_blocks = -(-rows // BLOCK), max(1, -(-asked // QUERY_BLOCK))
     number = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n))

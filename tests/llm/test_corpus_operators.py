@@ -140,6 +140,25 @@ def test_scores_prefer_known_language(docs):
     assert rows[9]["score"] / rows[9]["n_tokens"] > -3 and rows[9]["bits_per_byte"] < 3
 
 
+def test_index_finds_all_codes_within_the_radius_with_fewer_probes():
+    random = np.random.default_rng(3)
+    codes = random.integers(0, 1 << 63, 3000, dtype=np.uint64)
+    # Near codes as well as unrelated ones.
+    codes[::2] = codes[0] ^ np.bitwise_or.reduce(np.uint64(1) << random.integers(0, 64, (1500, 20), dtype=np.uint64), axis=1)
+    for radius in (0, 3, 14, 27, 32):
+        index = code_search.MultiIndex(codes, radius)
+        assert index.within(codes[0]).tolist() == np.flatnonzero(np.bitwise_count(codes ^ codes[0]) <= radius).tolist()
+    # 32 bits over four substrings: one of them differs in up to 8 bits, or else another in up to 7.
+    assert [len(flips) for flips, *_ in index.tables] == [39203, 26333, 26333, 26333]
+
+
+def test_equal_vectors_come_in_order_whatever_rounding_does():
+    x = np.array([[1.0, 2.0], [3.0, 1.0], [1.0, 2.0], [1.0, 2.0], [0.0, 1.0]])
+    rough = np.array([5.0, 5.0 - 1e-15, 5.0 + 1e-15, 5.0, 2.0])
+    places, scores = code_search.best_of(np.arange(5), rough, x, np.array([1.0, 2.0]), 2, 1e-12)
+    assert (places.tolist(), scores.tolist()) == ([0, 1], [5.0, 5.0])
+
+
 def test_nearest_vectors_against_brute_force(spark):
     x = np.random.default_rng(0).normal(size=(600, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(700, None), (720, [0.0] * 16), (740, [float("nan")] * 16), (760, [1.0, None] * 8)]

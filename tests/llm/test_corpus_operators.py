@@ -78,6 +78,20 @@ def test_large_groups_of_near_copies_need_few_comparisons(spark, monkeypatch):
     assert sum(compared) <= 2 * len(rows)
 
 
+def test_nearest_pair_of_a_large_component_is_found_before_the_shuffle(spark):
+    # Component 1 has nearly all pairs; the nearest come last, equal ones in the order of their nodes.
+    rows = [(i, 1000 + i, i % 3 + 10, 1, 50 - i // 10) for i in range(400)] + [(500, 1500, 10, 2, 99), (501, 1501, 13, 2, 99)]
+    pairs = spark.createDataFrame(rows, "a long, b long, of_a long, of_b long, apart int").repartition(4)
+    found = jaccard_join.nearest_pairs(pairs)
+    first = {}
+    for a, b, of_a, of_b, apart in rows:
+        for side in (("a", of_a), ("b", of_b)):
+            first[side] = min(first.get(side, (apart, a, b)), (apart, a, b))
+    assert sorted(map(tuple, found.collect())) == sorted({pair[1:] for pair in first.values()})
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min(struct(" in plan and "Window" not in plan
+
+
 def test_lines_stay_in_the_last_document(spark):
     common = "A line that is long enough to count as repeated text"
     texts = [(i, f"own {i}\n {common.upper() if i % 2 else common}\t\nshort") for i in range(6)] + [(9, None), (10, "")]
